@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.operators import fraud
+from cardwatch.operators import history as hist
 from cardwatch.plans import params as P
+from cardwatch.plans.history import history_or_empty, load_history
+from cardwatch.plans.store import VersionedTable
+from cardwatch.session import scratch_path
 from cardwatch.sources.bank import BankInputs
 
 
@@ -113,3 +117,71 @@ def fraud_rule_overlap(spark: SparkSession, root: str) -> DataFrame:
 def orphan_account_hits(spark: SparkSession, root: str) -> DataFrame:
     b = BankInputs(spark, root)
     return fraud.orphan_account_hits(b.transactions(), b.cards(), b.accounts(), b.clients(), P.AS_OF)
+
+
+# ---------------------------------------------------------------- terminal history
+
+
+def _snapshot(b: BankInputs, day) -> DataFrame:
+    snaps = b.terminal_snapshots()
+    return snaps.where(snaps["snapshot_date"] == day).drop("snapshot_date")
+
+
+def terminals_new(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return hist.new_rows(_snapshot(b, P.NEW_SNAPSHOT), _snapshot(b, P.OLD_SNAPSHOT))
+
+
+def terminals_deleted(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return hist.deleted_rows(_snapshot(b, P.NEW_SNAPSHOT), _snapshot(b, P.OLD_SNAPSHOT))
+
+
+def terminals_changed(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return hist.changed_rows(_snapshot(b, P.NEW_SNAPSHOT), _snapshot(b, P.OLD_SNAPSHOT))
+
+
+def terminals_changed_null_safe(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return hist.changed_rows(_snapshot(b, P.NEW_SNAPSHOT), _snapshot(b, P.OLD_SNAPSHOT), null_safe=True)
+
+
+def parse_terminal_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return BankInputs(spark, root).terminal_snapshots()
+
+
+def terminal_snapshot_checks(spark: SparkSession, root: str) -> DataFrame:
+    return hist.snapshot_checks(BankInputs(spark, root).terminal_snapshots())
+
+
+def build_terminal_history(spark: SparkSession, root: str, null_safe: bool = False) -> DataFrame:
+    """Replay every snapshot into a fresh versioned history table; return its last version."""
+    table = VersionedTable(spark, scratch_path(spark, "terminals_hist"))
+    load_history(table, BankInputs(spark, root).terminal_snapshots(), null_safe=null_safe)
+    return history_or_empty(table)
+
+
+def load_terminal_history(spark: SparkSession, root: str) -> DataFrame:
+    return build_terminal_history(spark, root)
+
+
+def terminals_history_null_safe(spark: SparkSession, root: str) -> DataFrame:
+    return build_terminal_history(spark, root, null_safe=True)
+
+
+def terminals_current(spark: SparkSession, root: str) -> DataFrame:
+    return hist.current(build_terminal_history(spark, root))
+
+
+def terminals_as_of(spark: SparkSession, root: str) -> DataFrame:
+    return hist.as_of(build_terminal_history(spark, root), P.TERMINALS_AT)
+
+
+def terminal_history_profile(spark: SparkSession, root: str) -> DataFrame:
+    return hist.profile(build_terminal_history(spark, root))
+
+
+def transactions_with_terminal(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return hist.version_in_force(b.transactions(), build_terminal_history(spark, root))
