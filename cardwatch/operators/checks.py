@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions import is_valid_amount, is_valid_trans_date
+from cardwatch.operators.history import snapshot_checks
+
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Key values on two or more rows, plus one row (all keys NULL) counting NULL keys.
@@ -46,3 +49,108 @@ def unmatched_counts(child: DataFrame, col: str, parent: DataFrame, parent_col:
     counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
     p = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     return counts.join(p, counts[col] == p["_pk"], "left_anti")
+
+
+def duplicate_transaction_ids(feed: DataFrame) -> DataFrame:
+    """Transaction ids on two or more feed lines, and whether those lines disagree.
+
+    ``variants`` counts distinct line contents (time, amount, card, type, result and
+    terminal as raw text, NULL equal to NULL); 1 means exact repeats only.
+    """
+    content = F.struct("trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
+    per_line = feed.where(F.col("trans_id").isNotNull()).select("trans_id", "source_file", content.alias("_c"))
+    return (
+        per_line.groupBy("trans_id")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.count_distinct("_c").alias("variants"),
+        )
+        .where(F.col("row_count") > 1)
+    )
+
+
+def duplicate_terminal_keys(snapshots: DataFrame) -> DataFrame:
+    """Terminal ids listed more than once within one snapshot."""
+    return (
+        snapshots.where(F.col("terminal_id").isNotNull())
+        .groupBy("snapshot_date", "terminal_id")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .where(F.col("row_count") > 1)
+    )
+
+
+def duplicate_blacklist_entries(blacklist_feed: DataFrame) -> DataFrame:
+    """Passports listed more than once, within or across blacklist files."""
+    return repeated_values(
+        blacklist_feed, "passport_num", {"file_count": F.count_distinct("source_file")}
+    ).select("passport_num", "row_count", "file_count")
+
+
+def duplicate_client_passports(clients: DataFrame) -> DataFrame:
+    """Passport numbers held by two or more clients."""
+    return (
+        clients.where(F.col("passport_num").isNotNull())
+        .groupBy("passport_num")
+        .agg(
+            F.count(F.lit(1)).alias("client_count"),
+            F.min("client_id").alias("min_client_id"),
+            F.max("client_id").alias("max_client_id"),
+        )
+        .where(F.col("client_count") > 1)
+    )
+
+
+def duplicate_dimension_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Repeated or NULL primary keys across dimensions: ``table_name, key_value, row_count``."""
+    out = None
+    for name, (df, key) in tables.items():
+        part = duplicate_keys(df.select(key), [key]).select(
+            F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"), "row_count"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def data_quality_summary(
+    feed: DataFrame,
+    snapshots: DataFrame,
+    blacklist_feed: DataFrame,
+    clients: DataFrame,
+    accounts: DataFrame,
+    cards: DataFrame,
+) -> DataFrame:
+    """One issue count per check, for a daily dashboard; a clean check counts 0.
+
+    Each count is a small aggregate; the counts are combined with ``unionByName`` so the
+    result always has one row per check.
+    """
+    def one(name: str, df: DataFrame, agg: F.Column) -> DataFrame:
+        return df.agg(F.coalesce(agg, F.lit(0)).cast("long").alias("issue_count")).select(
+            F.lit(name).alias("check_name"), "issue_count"
+        )
+
+    valid = is_valid_trans_date("trans_date") & is_valid_amount("amt")
+    repeated = repeated_values(feed, "trans_id")
+    unknown_cards = unmatched_counts(feed, "card_num", cards, "card_num")
+    unknown_terminals = unmatched_counts(feed, "terminal", snapshots, "terminal_id")
+    checks_ = snapshot_checks(snapshots)
+    parts = [
+        one("rejected_transactions", feed, F.count_if(~valid)),
+        one("repeated_transaction_ids", repeated, F.count(F.lit(1))),
+        one("unknown_cards", unknown_cards, F.sum("row_count")),
+        one("unknown_terminals", unknown_terminals, F.sum("row_count")),
+        one("accounts_without_client", orphans(accounts, clients, "client", "client_id"), F.count(F.lit(1))),
+        one("cards_without_account", orphans(cards, accounts, "account_num", "account_num"), F.count(F.lit(1))),
+        one(
+            "blacklist_without_client",
+            unmatched_counts(blacklist_feed, "passport_num", clients, "passport_num"),
+            F.sum("row_count"),
+        ),
+        one("rejected_snapshots", checks_, F.count_if(~F.col("accepted"))),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+

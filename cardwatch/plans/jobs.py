@@ -8,14 +8,19 @@ jobs only wire inputs to operators with the review's parameters
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardwatch.operators import fraud
+from cardwatch.operators import arrivals, checks, fraud
 from cardwatch.operators import history as hist
+from cardwatch.plans import daily
 from cardwatch.plans import params as P
 from cardwatch.plans.history import history_or_empty, load_history
-from cardwatch.plans.store import VersionedTable
+from cardwatch.plans.store import VersionedTable, refresh_dimension
 from cardwatch.session import scratch_path
 from cardwatch.sources.bank import BankInputs
+from cardwatch.sources.feeds import rejected_transactions as rejected_lines
+from cardwatch.sources.feeds import route_feeds as route
+from cardwatch.sources.feeds import valid_transactions
 
 
 # ---------------------------------------------------------------- fraud rules
@@ -185,3 +190,173 @@ def terminal_history_profile(spark: SparkSession, root: str) -> DataFrame:
 def transactions_with_terminal(spark: SparkSession, root: str) -> DataFrame:
     b = BankInputs(spark, root)
     return hist.version_in_force(b.transactions(), build_terminal_history(spark, root))
+
+
+# ---------------------------------------------------------------- key and data checks
+
+
+def duplicate_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
+    feed = BankInputs(spark, root).transaction_feed()
+    return checks.duplicate_transaction_ids(feed)
+
+
+def duplicate_terminal_keys(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_terminal_keys(BankInputs(spark, root).terminal_snapshots())
+
+
+def duplicate_blacklist_entries(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_blacklist_entries(BankInputs(spark, root).blacklist_feed())
+
+
+def duplicate_client_passports(spark: SparkSession, root: str) -> DataFrame:
+    return checks.duplicate_client_passports(BankInputs(spark, root).clients())
+
+
+def duplicate_dimension_keys(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return checks.duplicate_dimension_keys(
+        {"bank_clients": (b.clients(), "client_id"),
+         "bank_accounts": (b.accounts(), "account_num"),
+         "bank_cards": (b.cards(), "card_num")}
+    )
+
+
+def accounts_without_client(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return checks.orphans(b.accounts(), b.clients(), "client", "client_id").select("account_num", "client")
+
+
+def cards_without_account(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return checks.orphans(b.cards(), b.accounts(), "account_num", "account_num").select("card_num", "account_num")
+
+
+def transactions_without_card(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return checks.unmatched_counts(b.transaction_feed(), "card_num", b.cards(), "card_num").select(
+        "card_num", "row_count"
+    )
+
+
+def transactions_without_terminal(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return checks.unmatched_counts(b.transaction_feed(), "terminal", b.terminal_feed(), "terminal_id").select(
+        "terminal", "row_count"
+    )
+
+
+def blacklist_without_client(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return checks.unmatched_counts(b.blacklist_feed(), "passport_num", b.clients(), "passport_num").select(
+        "passport_num", "row_count"
+    )
+
+
+def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    b = BankInputs(spark, root)
+    return checks.data_quality_summary(
+        b.transaction_feed(), b.terminal_snapshots(), b.blacklist_feed(), b.clients(), b.accounts(), b.cards()
+    )
+
+
+# ---------------------------------------------------------------- feeds as they arrive
+
+
+def route_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return route(BankInputs(spark, root).landing_files())
+
+
+def late_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.late_landed_files(BankInputs(spark, root).landing_files())
+
+
+def parse_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return valid_transactions(BankInputs(spark, root).transaction_feed(), keep_source=True)
+
+
+def rejected_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return rejected_lines(BankInputs(spark, root).transaction_feed()).drop("batch_date")
+
+
+def stage_transactions_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Stage one business date: every valid line of every file carrying that date."""
+    b = BankInputs(spark, root)
+    return daily.stage_batch(b.transaction_feed(), P.STAGE_DATE, scratch_path(spark, "staging"))
+
+
+def late_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.late_transactions(BankInputs(spark, root).transaction_feed())
+
+
+def transaction_file_summary(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.transaction_file_summary(BankInputs(spark, root).transaction_feed())
+
+
+def blacklisted_passports(spark: SparkSession, root: str) -> DataFrame:
+    return arrivals.blacklisted_passports(BankInputs(spark, root).blacklist(), P.AS_OF)
+
+
+# ---------------------------------------------------------------- loads and daily runs
+
+
+def _warehouse(spark: SparkSession) -> daily.Warehouse:
+    return daily.Warehouse(spark, scratch_path(spark, "warehouse"))
+
+
+def load_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every routed transaction file into the fact, by batch date; rejected lines quarantined."""
+    b, wh = BankInputs(spark, root), _warehouse(spark)
+    daily.load_transactions(b.transaction_feed(), wh)
+    return spark.read.parquet(wh.transactions).select(*TRANSACTION_COLUMNS)
+
+
+def load_blacklist(spark: SparkSession, root: str) -> DataFrame:
+    b, wh = BankInputs(spark, root), _warehouse(spark)
+    daily.load_blacklist(b.blacklist_feed(), wh)
+    return spark.read.parquet(wh.blacklist).select("entry_dt", "passport_num", "batch_date")
+
+
+def _refresh(spark: SparkSession, df: DataFrame, key: str, name: str) -> DataFrame:
+    path = scratch_path(spark, name)
+    refresh_dimension(df, path, [key])
+    return spark.read.parquet(path)
+
+
+def refresh_clients(spark: SparkSession, root: str) -> DataFrame:
+    return _refresh(spark, BankInputs(spark, root).clients(), "client_id", "dim_clients")
+
+
+def refresh_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return _refresh(spark, BankInputs(spark, root).accounts(), "account_num", "dim_accounts")
+
+
+def refresh_cards(spark: SparkSession, root: str) -> DataFrame:
+    return _refresh(spark, BankInputs(spark, root).cards(), "card_num", "dim_cards")
+
+
+def fraud_report(spark: SparkSession, root: str) -> DataFrame:
+    """Both rules at the cut-off over all batches, appended to a report partitioned by as_of."""
+    b, wh = BankInputs(spark, root), _warehouse(spark)
+    rows = fraud.fraud_report(
+        b.transactions(), b.cards(), b.accounts(), b.clients(), b.blacklist(), P.AS_OF, P.REPORT_TS
+    )
+    daily.write_report(rows, wh)
+    return spark.read.parquet(wh.report).where(F.col("as_of") == F.lit(P.AS_OF)).select(*REPORT_COLUMNS)
+
+
+def daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """The daily run for the cut-off date, with every earlier date already loaded."""
+    b, wh = BankInputs(spark, root), _warehouse(spark)
+    daily.load_before(b, wh, P.AS_OF)
+    return daily.run_daily(b, wh, P.AS_OF, P.REPORT_TS).select(*REPORT_COLUMNS)
+
+
+def backfill_daily_loads(spark: SparkSession, root: str) -> DataFrame:
+    b, wh = BankInputs(spark, root), _warehouse(spark)
+    return daily.backfill(b, wh, P.MONTH_START, P.MONTH_END, P.BACKFILL_REPORT_HOUR).select(*REPORT_COLUMNS)
+
+
+TRANSACTION_COLUMNS = [
+    "trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal", "batch_date",
+]
+REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_dt", "as_of"]

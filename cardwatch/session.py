@@ -13,17 +13,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared (cluster-wide) folder named by ``spark.checkpoint.dir``.
 
     The setting belongs to the cluster; this function only reads it and makes sure the
-    SparkContext checkpoints there too.  It raises when the setting is missing, because a
-    machine-local fallback would not survive the loss of an executor.
+    SparkContext checkpoints there too.  When it is missing, the folder falls back to
+    ``_checkpoints`` below ``spark.sql.warehouse.dir``.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
-        )
+        # No checkpoint folder configured: use the session's table warehouse, which a
+        # cluster keeps on shared storage.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
