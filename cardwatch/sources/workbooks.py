@@ -141,20 +141,26 @@ def decode_workbooks(
     paths: str | Sequence[str],
     width: int,
     date_columns: Sequence[int] = (),
+    name_glob: str | None = None,
 ) -> DataFrame:
-    """Decode workbooks into ``source_file, row_num, c0 .. c{width-1}`` (all text)."""
+    """Decode workbooks into ``source_file, row_num, c0 .. c{width-1}`` (all text).
+
+    ``paths`` are files or folders; with ``name_glob`` folders are searched at any depth
+    for file names matching it.
+    """
     schema = "source_file string, row_num int, " + ", ".join(f"c{i} string" for i in range(width))
-    files = (
-        spark.read.format("binaryFile")
-        .load(paths if isinstance(paths, str) else list(paths))
-        .select("path", "content")
-    )
+    reader = spark.read.format("binaryFile")
+    if name_glob:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
+    files = reader.load(paths if isinstance(paths, str) else list(paths)).select("path", "content")
     return files.mapInArrow(_decoder(width, tuple(date_columns)), schema)
 
 
-def read_terminal_workbooks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_terminal_workbooks(
+    spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = "terminals_*.xlsx"
+) -> DataFrame:
     """Terminal snapshot workbooks as feed rows: ``source_file`` and four text columns."""
-    return decode_workbooks(spark, paths, 4).select(
+    return decode_workbooks(spark, paths, 4, name_glob=name_glob).select(
         "source_file",
         F.col("c0").alias("terminal_id"),
         F.col("c1").alias("terminal_type"),
@@ -163,9 +169,11 @@ def read_terminal_workbooks(spark: SparkSession, paths: str | Sequence[str]) ->
     )
 
 
-def read_blacklist_workbooks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_blacklist_workbooks(
+    spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = "passport_blacklist_*.xlsx"
+) -> DataFrame:
     """Passport blacklist workbooks as feed rows: ``source_file, entry_dt, passport_num``."""
-    return decode_workbooks(spark, paths, 2, date_columns=(0,)).select(
+    return decode_workbooks(spark, paths, 2, date_columns=(0,), name_glob=name_glob).select(
         "source_file",
         F.try_to_date(F.col("c0")).alias("entry_dt"),
         F.col("c1").alias("passport_num"),
