@@ -100,20 +100,17 @@ def expired(valid_to: str | Column, as_of: dt.date) -> Column:
     return F.lit(as_of) > _col(valid_to)
 
 
-def differs(
-    old_prefix: str, new_prefix: str, attrs: Iterable[str], null_safe: bool = False
-) -> Column:
-    """OR of per-attribute inequality between two aliased rows.
-
-    With ``null_safe=False`` a comparison involving NULL is never a difference (SQL
-    ``<>``); with ``null_safe=True`` NULL against a value differs and NULL against NULL
-    does not.
+def differs(old: str, new: str, attrs: Iterable[str], null_safe: bool = False) -> Column:
+    """OR of per-attribute inequality between two rows' columns.
+
+    ``old`` and ``new`` are name patterns with ``{}`` for the attribute, such as
+    ``"c.{}"`` for an aliased frame or ``"o_{}"`` for prefixed columns.  With
+    ``null_safe=False`` a comparison involving NULL is never a difference (SQL ``<>``);
+    with ``null_safe=True`` NULL against a value differs and NULL against NULL does not.
     """
-    terms = []
+    out = None
     for a in attrs:
-        o, n = F.col(f"{old_prefix}.{a}"), F.col(f"{new_prefix}.{a}")
-        terms.append(~o.eqNullSafe(n) if null_safe else F.coalesce(o != n, F.lit(False)))
-    out = terms[0]
-    for t in terms[1:]:
-        out = out | t
+        o, n = F.col(old.format(a)), F.col(new.format(a))
+        term = ~o.eqNullSafe(n) if null_safe else F.coalesce(o != n, F.lit(False))
+        out = term if out is None else out | term
     return out

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from cardwatch.functions import differs
 from cardwatch.operators.ids import number_rows
 from cardwatch.schemas import OPEN_END, TERMINAL_ATTRS, TERMINALS_HIST
-from cardwatch.session import materialize
 
 KEY = "terminal_id"
 COLS = [KEY, *TERMINAL_ATTRS]
@@ -81,7 +80,7 @@ def changed_rows(snapshot: DataFrame, current: DataFrame, null_safe: bool = Fals
     """Snapshot rows (new values) whose id is in ``current`` with a different attribute."""
     s = snapshot.select(*COLS).alias("s")
     c = current.select(*COLS).alias("c")
-    cond = (F.col(f"s.{KEY}") == F.col(f"c.{KEY}")) & differs("c", "s", TERMINAL_ATTRS, null_safe)
+    cond = (F.col(f"s.{KEY}") == F.col(f"c.{KEY}")) & differs("c.{}", "s.{}", TERMINAL_ATTRS, null_safe)
     return s.join(c, cond, "inner").select(*[F.col(f"s.{a}").alias(a) for a in COLS])
 
 
@@ -91,16 +90,19 @@ def merge_snapshot(
     load_ts: dt.datetime,
     null_safe: bool = False,
     next_id: int | None = None,
-) -> DataFrame:
-    """Apply one full snapshot (``terminal_id`` + attributes, ids unique) at ``load_ts``."""
+) -> tuple[DataFrame, int]:
+    """Apply one full snapshot (``terminal_id`` + attributes, ids unique) at ``load_ts``.
+
+    Returns the merged history and the first id free for the next merge.
+    """
     close_ts = load_ts - dt.timedelta(seconds=1)
     hist = history.select(*TERMINALS_HIST.names)
-    opened = hist.where(is_open()).alias("o")
+    opened = hist.where(is_open()).select(*[F.col(c).alias(f"o_{c}") for c in TERMINALS_HIST.names])
     closed = hist.where(~is_open())
-    snap = snapshot.select(*COLS).alias("s")
-    j = opened.join(snap, F.col(f"o.{KEY}") == F.col(f"s.{KEY}"), "full_outer")
-    in_o, in_s = F.col(f"o.{KEY}").isNotNull(), F.col(f"s.{KEY}").isNotNull()
-    change = in_o & in_s & differs("o", "s", TERMINAL_ATTRS, null_safe)
+    snap = snapshot.select(*[F.col(c).alias(f"s_{c}") for c in COLS])
+    j = opened.join(snap, F.col(f"o_{KEY}") == F.col(f"s_{KEY}"), "full_outer")
+    in_o, in_s = F.col(f"o_{KEY}").isNotNull(), F.col(f"s_{KEY}").isNotNull()
+    change = in_o & in_s & differs("o_{}", "s_{}", TERMINAL_ATTRS, null_safe)
     j = j.withColumn(
         "_action",
         F.when(in_o & ~in_s, F.lit("delete"))
@@ -108,34 +110,34 @@ def merge_snapshot(
         .when(change, F.lit("change"))
         .otherwise(F.lit("keep")),
     )
-    j = materialize(j)
     kept = j.where(F.col("_action") != "new").select(
-        F.col("o.id").alias("id"),
-        *[F.col(f"o.{a}").alias(a) for a in COLS],
-        F.col("o.effective_from").alias("effective_from"),
-        F.when(F.col("_action") == "keep", F.col("o.effective_to"))
+        F.col("o_id").alias("id"),
+        *[F.col(f"o_{a}").alias(a) for a in COLS],
+        F.col("o_effective_from").alias("effective_from"),
+        F.when(F.col("_action") == "keep", F.col("o_effective_to"))
         .otherwise(_ts(close_ts))
         .alias("effective_to"),
         F.when(F.col("_action") == "delete", F.lit(1))
-        .otherwise(F.col("o.deleted_flg"))
+        .otherwise(F.col("o_deleted_flg"))
         .cast("int")
         .alias("deleted_flg"),
     )
     inserted = j.where(F.col("_action").isin("new", "change")).select(
-        *[F.col(f"s.{a}").alias(a) for a in COLS],
+        *[F.col(f"s_{a}").alias(a) for a in COLS],
         F.when(F.col("_action") == "new", F.lit(0)).otherwise(F.lit(1)).alias("_kind"),
     )
     if next_id is None:
         top = history.agg(F.max("id")).first()[0]
         next_id = (top or 0) + 1
-    numbered = number_rows(inserted, ["_kind", KEY], next_id).select(
+    numbered, count = number_rows(inserted, ["_kind", KEY], next_id)
+    numbered = numbered.select(
         "id",
         *COLS,
         _ts(load_ts).alias("effective_from"),
         _ts(OPEN_END).alias("effective_to"),
         F.lit(0).cast("int").alias("deleted_flg"),
     )
-    return closed.unionByName(kept).unionByName(numbered)
+    return closed.unionByName(kept).unionByName(numbered), next_id + count
 
 
 def as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:

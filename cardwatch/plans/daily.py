@@ -152,10 +152,17 @@ def finished_days(wh: Warehouse) -> set[dt.date]:
     return set() if runs is None else {r["day"] for r in runs.select("day").distinct().collect()}
 
 
-def run_daily(inputs, wh: Warehouse, day: dt.date, report_ts: dt.datetime) -> DataFrame:
-    """The run for business date ``day``; returns that day's report rows."""
+def run_daily(
+    inputs, wh: Warehouse, day: dt.date, report_ts: dt.datetime, refresh_dims: bool = True
+) -> DataFrame:
+    """The run for business date ``day``; returns that day's report rows.
+
+    ``refresh_dims=False`` keeps the dimensions already in the warehouse (a backfill
+    refreshes them once from a single extract).
+    """
     on_day = F.col("batch_date") == F.lit(day)
-    refresh_dimensions(inputs, wh)
+    if refresh_dims:
+        refresh_dimensions(inputs, wh)
     load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, on_day, inputs.transaction_feed()), wh)
     load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, on_day, inputs.blacklist_feed()), wh)
     snapshot = _lines(inputs, schemas.FEED_TERMINALS, on_day, inputs.terminal_feed())
@@ -196,9 +203,11 @@ def backfill(
     dates are recorded, so a stopped backfill picks up at the first unfinished date.
     """
     done = finished_days(wh)
+    refresh_dimensions(inputs, wh)
     day = start
     while day <= end:
         if day not in done:
-            run_daily(inputs, wh, day, dt.datetime(day.year, day.month, day.day, report_hour))
+            ts = dt.datetime(day.year, day.month, day.day, report_hour)
+            run_daily(inputs, wh, day, ts, refresh_dims=False)
         day += dt.timedelta(days=1)
     return wh.spark.read.parquet(wh.report)

@@ -26,9 +26,15 @@ from cardwatch.operators.checks import duplicate_keys
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Write ``df`` replacing exactly the partitions it contains (dynamic overwrite)."""
+    """Write ``df`` replacing exactly the partitions it contains (dynamic overwrite).
+
+    The ``rebalance`` hint clusters rows by partition value so each partition gets few
+    files, while adaptive execution still splits a partition value too large for one
+    task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -58,6 +64,7 @@ _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version_ts", T.TimestampNTZType()),
         T.StructField("path", T.StringType()),
+        T.StructField("next_id", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
     ]
 )
@@ -74,23 +81,26 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def latest(self) -> tuple[dt.datetime, str] | None:
+    def latest(self) -> tuple[dt.datetime, str, int] | None:
+        """``(version_ts, path, next_id)`` of the last committed version, or None."""
         log = read_or_none(self.spark, self.log_path)
         if log is None:
             return None
         row = log.orderBy(F.col("version_ts").desc(), F.col("committed_at").desc()).first()
-        return (row["version_ts"], row["path"]) if row else None
+        return (row["version_ts"], row["path"], row["next_id"]) if row else None
 
     def read_latest(self) -> DataFrame | None:
         last = self.latest()
         return self.spark.read.parquet(last[1]) if last else None
 
-    def commit(self, df: DataFrame, version_ts: dt.datetime) -> str:
-        """Write ``df`` as a new version stamped ``version_ts`` and record it in the log."""
+    def commit(self, df: DataFrame, version_ts: dt.datetime, next_id: int = 1) -> str:
+        """Write ``df`` as a new version stamped ``version_ts`` and record it in the log.
+
+        ``next_id`` is the first surrogate id the next version may use.
+        """
         path = f"{self.root}/v_{version_ts:%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version_ts, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
-        )
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(version_ts, path, next_id, now)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return path

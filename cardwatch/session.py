@@ -34,10 +34,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the reliable checkpoint folder (eagerly)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Cut lineage: write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    A written table is computed once (an RDD checkpoint computes its input a second time
+    unless cached), survives the loss of executors, and its row count comes from the
+    Parquet footers.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, f"materialized/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 BROADCAST_ROWS_CONF = "cardwatch.broadcast.maxRows"
@@ -55,7 +62,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     spark = df.sparkSession
     if max_rows is None:
         max_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    done = materialize(df)
+    done = materialize(df, "broadcast_candidate")
     if done.count() <= max_rows:
         from pyspark.sql.functions import broadcast
 
