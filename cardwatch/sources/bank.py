@@ -27,6 +27,19 @@ BLACKLIST_FEED = "blacklist_feed"
 LANDING_FILES = "landing_files"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that splits into fewer tasks than the cluster has cores.
+
+    A feed stored as one large Parquet row group scans in a single task; the line
+    parsing that follows is CPU-bound, so the rows are dealt out round-robin first.  A
+    scan that already has enough splits is returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass
 class BankInputs:
     spark: SparkSession
@@ -42,7 +55,7 @@ class BankInputs:
         return read_dimension(self.spark, self.root, CARDS_TABLE, "cards")
 
     def transaction_feed(self) -> DataFrame:
-        return read_table(self.spark, self.root, TRANSACTION_FEED)
+        return spread(read_table(self.spark, self.root, TRANSACTION_FEED))
 
     def terminal_feed(self) -> DataFrame:
         return read_table(self.spark, self.root, TERMINAL_FEED)
