@@ -3,7 +3,7 @@ WITH listed AS (SELECT DISTINCT passport_num FROM blacklist_feed WHERE passport_
 SELECT client_id, passport_num, passport_valid_to,
        last_name || ' ' || first_name || ' ' || patronymic AS fio, phone,
        coalesce(DATE '2024-03-20' > passport_valid_to, false) AS expired,
-       passport_num IN (SELECT passport_num FROM listed) AS blacklisted
+       coalesce(passport_num IN (SELECT passport_num FROM listed), false) AS blacklisted
 FROM bank_clients
 WHERE coalesce(DATE '2024-03-20' > passport_valid_to, false)
    OR passport_num IN (SELECT passport_num FROM listed)
