@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwatch.schemas import NAME_DATE_FORMAT
 
 # A transaction time as the feed writes it: yyyy-MM-dd HH:mm:ss, nothing else.
-TRANS_DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+TRANS_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # An amount after ',' is read as '.': optional minus, digits, at most two decimals.
 AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 # The business-date token of a file name: text between the last '_' and the next '.'.
@@ -30,18 +30,11 @@ def trans_ts_of(text: str | Column) -> Column:
     """Parse a feed transaction time to ``timestamp_ntz``; NULL unless it is a real time.
 
     The text is trimmed of spaces and must match ``yyyy-MM-dd HH:mm:ss`` exactly; the
-    parts are assembled with ``try_make_timestamp_ntz`` so no session time zone is involved
-    and impossible dates such as February 30 give NULL.
+    cast to ``timestamp_ntz`` involves no session time zone, and ``try_cast`` turns
+    impossible values such as February 30 or hour 24 into NULL.
     """
     t = F.trim(_col(text))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TRANS_DATE_PATTERN, i).cast("int")
-
-    return F.when(
-        t.rlike(TRANS_DATE_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    return F.when(t.rlike(TRANS_DATE_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def amount_of(text: str | Column) -> Column:

@@ -58,9 +58,18 @@ def cards_of_expired_accounts(
 
 
 def _hits(transactions: DataFrame, flagged_cards: DataFrame) -> DataFrame:
-    """Every transaction on a flagged card, as ``event_dt, passport, fio, phone``."""
+    """Every transaction on a flagged card, as ``event_dt, passport, fio, phone``.
+
+    The flagged cards (a filtered slice of the dimensions) are written once and
+    broadcast when their row count is under the bound, so the transaction fact streams
+    through a hash join without being shuffled - also for a card holding a large share
+    of all transactions.  Above the bound the join falls back to a shuffle join, where
+    adaptive execution splits a skewed card's partition.
+    """
     tx = transactions.select("card_num", F.col("trans_date").alias("event_dt"))
-    cards = flagged_cards.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone")
+    cards = broadcast_if_small(
+        flagged_cards.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone")
+    )
     return tx.join(cards, "card_num").select("event_dt", "passport", "fio", "phone")
 
 
@@ -287,7 +296,7 @@ def orphan_account_hits(
     acc = accounts.where(expired("valid_to", as_of)).select("account_num", "client")
     known = clients.select(F.col("client_id").alias("client"))
     orphans = acc.join(known, "client", "left_anti")
-    on_cards = cards.select("card_num", "account_num").join(orphans, "account_num")
+    on_cards = broadcast_if_small(cards.select("card_num", "account_num").join(orphans, "account_num"))
     tx = transactions.select("card_num", "trans_date")
     return (
         tx.join(on_cards, "card_num")

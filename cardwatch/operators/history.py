@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import differs
 from cardwatch.operators.ids import number_rows
+from cardwatch.session import broadcast_if_small
 from cardwatch.schemas import OPEN_END, TERMINAL_ATTRS, TERMINALS_HIST
 
 KEY = "terminal_id"
@@ -165,16 +166,16 @@ def version_in_force(transactions: DataFrame, history: DataFrame) -> DataFrame:
 
     Versions of one terminal never overlap, so at most one matches.  The join is an
     equi-join on the terminal id with a range condition on the time; the history is a
-    dimension-sized table.
+    dimension-sized table, broadcast when its row count is under the bound.
     """
-    h = history.select(
+    h = broadcast_if_small(history.select(
         F.col(KEY).alias("_tid"),
         F.col("id").alias("terminal_version_id"),
         "terminal_type",
         "terminal_city",
         "effective_from",
         "effective_to",
-    )
+    ))
     cond = (
         (F.col("terminal") == F.col("_tid"))
         & (F.col("trans_date") >= F.col("effective_from"))

@@ -25,6 +25,7 @@ from cardwatch import schemas
 from cardwatch.functions import batch_date_of, expired, full_name
 from cardwatch.plans.history import APPLIED, REJECTED, SKIPPED, apply_snapshot
 from cardwatch.plans.store import VersionedTable, read_or_none, write_partitions
+from cardwatch.session import broadcast_if_small
 from cardwatch.sources.feeds import valid_transactions
 from cardwatch.streaming.ingest import terminal_rows_stream, transaction_lines_stream
 
@@ -157,7 +158,7 @@ class AccountAlertStream:
     def __init__(self, spark: SparkSession, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
                  as_of: dt.date, state_root: str):
         self.spark = spark
-        self.flagged = flagged_cards(cards, accounts, clients, as_of)
+        self.flagged = broadcast_if_small(flagged_cards(cards, accounts, clients, as_of))
         self.state_root = state_root
         self.log = f"{state_root}/_commits"
 
