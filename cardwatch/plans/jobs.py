@@ -163,7 +163,8 @@ def terminal_snapshot_checks(spark: SparkSession, root: str) -> DataFrame:
 def build_terminal_history(spark: SparkSession, root: str, null_safe: bool = False) -> DataFrame:
     """Replay every snapshot into a fresh versioned history table; return its last version."""
     table = VersionedTable(spark, scratch_path(spark, "terminals_hist"))
-    load_history(table, BankInputs(spark, root).terminal_snapshots(), null_safe=null_safe)
+    rejected = scratch_path(spark, "rejected_terminal_snapshots")
+    load_history(table, BankInputs(spark, root).terminal_snapshots(), null_safe=null_safe, rejected_path=rejected)
     return history_or_empty(table)
 
 
