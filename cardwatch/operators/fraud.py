@@ -303,3 +303,83 @@ def orphan_account_hits(
         .groupBy("account_num", "client")
         .agg(F.count(F.lit(1)).alias("hit_count"), F.min("trans_date").alias("first_event_dt"))
     )
+
+
+# ---------------------------------------------------------------- per-card first times
+#
+# A passport's first hit is the earliest first hit of its flagged cards, and which cards are
+# flagged depends on the cut-off date but a card's own earliest transaction does not.  So a
+# table with one row per card - its earliest transaction time and how many transactions share
+# that time - can be kept day by day (fold in one batch, never rescan the history), and both
+# rules' reports follow from it and the flagged cards of the day.
+
+
+def card_firsts(transactions: DataFrame) -> DataFrame:
+    """``card_num, first_dt, n``: each card's earliest transaction time and its multiplicity.
+
+    Two partial aggregates (per card and time, then the least (time, count) per card), so a
+    card holding a large share of the rows is combined map-side.
+    """
+    per_time = (
+        transactions.where(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
+        .groupBy("card_num", F.col("trans_date").alias("first_dt"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return _least_per_card(per_time)
+
+
+def _least_per_card(per_time: DataFrame) -> DataFrame:
+    best = per_time.groupBy("card_num").agg(F.min(F.struct("first_dt", "n")).alias("m"))
+    return best.select("card_num", F.col("m.first_dt").alias("first_dt"), F.col("m.n").alias("n"))
+
+
+def combine_card_firsts(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Fold two per-card tables: the earlier time wins, equal times add their counts."""
+    both = older.select("card_num", "first_dt", "n").unionByName(newer.select("card_num", "first_dt", "n"))
+    return _least_per_card(both.groupBy("card_num", "first_dt").agg(F.sum("n").alias("n")))
+
+
+def report_from_card_firsts(
+    firsts: DataFrame, flagged_cards: DataFrame, event_type: str, report_ts: dt.datetime
+) -> DataFrame:
+    """First hits per passport from per-card first times and the day's flagged cards.
+
+    Every flagged card whose first time equals its passport's earliest contributes ``n``
+    identical report rows, exactly the hits at that time.
+    """
+    cards = flagged_cards.where(F.col("passport_num").isNotNull()).select(
+        "card_num", F.col("passport_num").alias("passport"), "fio", "phone"
+    )
+    per_card = firsts.join(cards, "card_num")
+    least = per_card.groupBy(F.col("passport").alias("_p")).agg(F.min("first_dt").alias("_first"))
+    at_first = per_card.join(
+        least, (F.col("passport") == F.col("_p")) & (F.col("first_dt") == F.col("_first")), "left_semi"
+    )
+    return at_first.select(
+        F.col("first_dt").alias("event_dt"),
+        "passport",
+        "fio",
+        "phone",
+        F.lit(event_type).alias("event_type"),
+        F.lit(report_ts).cast("timestamp_ntz").alias("report_dt"),
+        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
+    ).drop("_copy")
+
+
+def fraud_report_from_card_firsts(
+    firsts: DataFrame,
+    cards: DataFrame,
+    accounts: DataFrame,
+    clients: DataFrame,
+    blacklist: DataFrame,
+    as_of: dt.date,
+    report_ts: dt.datetime,
+) -> DataFrame:
+    """Both rules for ``as_of`` from per-card first times over the batches up to ``as_of``."""
+    acc = report_from_card_firsts(
+        firsts, cards_of_expired_accounts(cards, accounts, clients, as_of), ACCOUNT_RULE, report_ts
+    )
+    pas = report_from_card_firsts(
+        firsts, cards_of_invalid_clients(cards, accounts, clients, blacklist, as_of), PASSPORT_RULE, report_ts
+    )
+    return acc.unionByName(pas).withColumn("as_of", F.lit(as_of))

@@ -67,6 +67,10 @@ class Warehouse:
     def report(self) -> str:
         return self.path("rep_fraud")
 
+    @property
+    def card_firsts(self) -> str:
+        return self.path("state_card_firsts")
+
     @property
     def runs(self) -> str:
         return self.path("_daily_runs")
@@ -125,15 +129,42 @@ def load_blacklist(rows: DataFrame, wh: Warehouse) -> None:
     write_partitions(out.where(F.col("batch_date").isNotNull()), wh.blacklist, ["batch_date"])
 
 
+def card_firsts_for(wh: Warehouse, day: dt.date) -> DataFrame:
+    """Per-card first transaction times over every batch up to ``day``, kept by day.
+
+    The state of the latest earlier day is folded with ``day``'s batch only; without an
+    earlier state it is built once from the facts.  The result is written as partition
+    ``as_of = day`` (a rerun replaces it) and read back.
+    """
+    spark = wh.spark
+    tx = wh.read(wh.transactions, schemas.TRANSACTIONS)
+    state = read_or_none(spark, wh.card_firsts)
+    prev_day = None
+    if state is not None:
+        prev_day = state.where(F.col("as_of") < F.lit(day)).agg(F.max("as_of")).first()[0]
+    if prev_day is None:
+        firsts = fraud.card_firsts(tx.where(F.col("batch_date") <= F.lit(day)))
+    else:
+        older = state.where(F.col("as_of") == F.lit(prev_day)).drop("as_of")
+        batch = tx.where((F.col("batch_date") > F.lit(prev_day)) & (F.col("batch_date") <= F.lit(day)))
+        firsts = fraud.combine_card_firsts(older, fraud.card_firsts(batch))
+    write_partitions(firsts.withColumn("as_of", F.lit(day)), wh.card_firsts, ["as_of"])
+    return spark.read.parquet(wh.card_firsts).where(F.col("as_of") == F.lit(day)).drop("as_of")
+
+
 def report_for(wh: Warehouse, as_of: dt.date, report_ts: dt.datetime) -> DataFrame:
-    """Both rules over every loaded batch up to ``as_of`` (partition-pruned reads)."""
+    """Both rules over every loaded batch up to ``as_of``.
+
+    Only the day's batch is read from the transaction fact; earlier batches enter through
+    the per-card state of the previous day.
+    """
     spark = wh.spark
-    tx = wh.read(wh.transactions, schemas.TRANSACTIONS).where(F.col("batch_date") <= F.lit(as_of))
     bl = wh.read(wh.blacklist, schemas.BLACKLIST).where(F.col("batch_date") <= F.lit(as_of))
     clients = spark.read.parquet(wh.clients)
     accounts = spark.read.parquet(wh.accounts)
     cards = spark.read.parquet(wh.cards)
-    return fraud.fraud_report(tx, cards, accounts, clients, bl, as_of, report_ts)
+    firsts = card_firsts_for(wh, as_of)
+    return fraud.fraud_report_from_card_firsts(firsts, cards, accounts, clients, bl, as_of, report_ts)
 
 
 def write_report(report: DataFrame, wh: Warehouse) -> None:
