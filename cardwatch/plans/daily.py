@@ -94,8 +94,16 @@ def _routed(inputs, feed: str, days: F.Column) -> DataFrame:
     return r.where((F.col("feed") == feed) & days).select(F.col("path").alias("source_file"))
 
 
-def _lines(inputs, feed: str, days: F.Column, rows: DataFrame) -> DataFrame:
-    return rows.join(_routed(inputs, feed, days), "source_file", "left_semi")
+def _lines(inputs, feed: str, days: F.Column, rows) -> DataFrame:
+    """Rows of the routed ``feed`` files whose date satisfies ``days``.
+
+    Inputs that can read a list of files (a landing folder) read only those files; stored
+    feed tables (``rows`` returns one) are narrowed with a semi join on ``source_file``.
+    """
+    routed = _routed(inputs, feed, days)
+    if hasattr(inputs, "read_files"):
+        return inputs.read_files(feed, routed)
+    return rows().join(routed, "source_file", "left_semi")
 
 
 def refresh_dimensions(inputs, wh: Warehouse) -> None:
@@ -194,9 +202,9 @@ def run_daily(
     on_day = F.col("batch_date") == F.lit(day)
     if refresh_dims:
         refresh_dimensions(inputs, wh)
-    load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, on_day, inputs.transaction_feed()), wh)
-    load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, on_day, inputs.blacklist_feed()), wh)
-    snapshot = _lines(inputs, schemas.FEED_TERMINALS, on_day, inputs.terminal_feed())
+    load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, on_day, inputs.transaction_feed), wh)
+    load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, on_day, inputs.blacklist_feed), wh)
+    snapshot = _lines(inputs, schemas.FEED_TERMINALS, on_day, inputs.terminal_feed)
     if snapshot.limit(1).count():
         apply_snapshot(
             wh.terminals_hist,
@@ -217,9 +225,9 @@ def load_before(inputs, wh: Warehouse, day: dt.date) -> None:
     """
     before = F.col("batch_date") < F.lit(day)
     refresh_dimensions(inputs, wh)
-    load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, before, inputs.transaction_feed()), wh)
-    load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, before, inputs.blacklist_feed()), wh)
-    snaps = _lines(inputs, schemas.FEED_TERMINALS, before, inputs.terminal_feed()).select(
+    load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, before, inputs.transaction_feed), wh)
+    load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, before, inputs.blacklist_feed), wh)
+    snaps = _lines(inputs, schemas.FEED_TERMINALS, before, inputs.terminal_feed).select(
         batch_date_of("source_file").alias("snapshot_date"), "terminal_id", *schemas.TERMINAL_ATTRS
     )
     load_history(wh.terminals_hist, snaps, rejected_path=wh.rejected_snapshots)

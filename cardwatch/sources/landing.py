@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.sources.bank import ACCOUNTS_TABLE, CARDS_TABLE, CLIENTS_TABLE
-from cardwatch.sources.feeds import list_landing
+from cardwatch.sources.feeds import list_landing, read_transaction_files
 from cardwatch.sources.tables import read_dimension
 from cardwatch.sources.workbooks import read_blacklist_workbooks, read_terminal_workbooks
 
@@ -37,6 +37,20 @@ class LandingInputs:
     def landing_files(self) -> DataFrame:
         return list_landing(self.spark, self.landing)
 
+    def read_files(self, feed: str, routed: DataFrame) -> DataFrame:
+        """Rows of just the routed files (``source_file`` column of ``routed``).
+
+        Only the file paths reach the driver - a day's files, not their contents - so a run
+        reads that day's files instead of the whole landing history.
+        """
+        paths = [r["source_file"] for r in routed.select("source_file").collect()]
+        if feed == schemas.FEED_TRANSACTIONS:
+            return self.transaction_feed() if not paths else read_transaction_files(self.spark, paths)
+        reader = read_terminal_workbooks if feed == schemas.FEED_TERMINALS else read_blacklist_workbooks
+        if not paths:
+            return reader(self.spark, self.landing).limit(0)
+        return reader(self.spark, paths, name_glob=None)
+
     def transaction_feed(self) -> DataFrame:
         """Lines of every ``*.txt`` file at any depth, header skipped, bound by position."""
         return (
