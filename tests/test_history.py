@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cardwatch.operators import history as H
 from cardwatch.plans.history import REJECTED, SKIPPED, apply_snapshot, load_history
