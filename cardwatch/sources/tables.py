@@ -14,15 +14,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, cast to their types; missing ones become NULL."""
+def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """Insert by column list: the schema's columns by name, cast to their types.
+
+    A column the frame lacks takes its value from ``defaults`` (a literal or a Column),
+    else NULL.
+    """
     have = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    defaults = defaults or {}
+
+    def value(name: str):
+        if name in have:
+            return F.col(name)
+        d = defaults.get(name)
+        return d if isinstance(d, F.Column) else F.lit(d)
+
+    return df.select(*[value(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 _DIMENSIONS = {
