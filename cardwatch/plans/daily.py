@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ from cardwatch.functions import batch_date_of
 from cardwatch.operators import fraud
 from cardwatch.plans.history import apply_snapshot, load_history
 from cardwatch.plans.store import VersionedTable, read_or_none, refresh_dimension, write_partitions
-from cardwatch.sources.feeds import rejected_transactions, route_feeds, valid_transactions
+from cardwatch.sources.feeds import parse_lines, rejected_transactions, route_feeds, valid_transactions
 
 
 @dataclass
@@ -124,11 +125,15 @@ def load_transactions(lines: DataFrame, wh: Warehouse) -> None:
     """Write typed lines to the fact and rejected ones to quarantine, by ``batch_date``.
 
     Only the dates present in ``lines`` are replaced; lines whose file carries no date are
-    left out of both (they cannot be placed in a partition).
+    left out of both (they cannot be placed in a partition).  The lines are parsed once and
+    kept (memory, spilling to disk) for the two writes.
     """
-    dated = lines.where(batch_date_of("source_file").isNotNull())
-    write_partitions(valid_transactions(dated), wh.transactions, ["batch_date"])
-    write_partitions(rejected_transactions(dated), wh.rejected, ["batch_date"])
+    dated = parse_lines(lines.where(batch_date_of("source_file").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitions(valid_transactions(dated, parsed=True), wh.transactions, ["batch_date"])
+        write_partitions(rejected_transactions(dated, parsed=True), wh.rejected, ["batch_date"])
+    finally:
+        dated.unpersist()
 
 
 def load_blacklist(rows: DataFrame, wh: Warehouse) -> None:

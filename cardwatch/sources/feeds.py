@@ -92,11 +92,12 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_transactions(raw: DataFrame, keep_source: bool = False) -> DataFrame:
+def valid_transactions(raw: DataFrame, keep_source: bool = False, parsed: bool = False) -> DataFrame:
     """Typed transactions: lines whose time and amount both parse.
 
     Identifiers and codes are copied verbatim (case, spaces, leading zeros and NULLs
-    kept); ``trans_date`` and ``amt`` are the parsed values.
+    kept); ``trans_date`` and ``amt`` are the parsed values.  ``parsed=True`` says ``raw``
+    already went through ``parse_lines``.
     """
     cols = [
         "trans_id",
@@ -110,20 +111,17 @@ def valid_transactions(raw: DataFrame, keep_source: bool = False) -> DataFrame:
     ]
     if keep_source:
         cols = ["source_file"] + cols
-    return (
-        parse_lines(raw)
-        .where(F.col("ts").isNotNull() & F.col("amount").isNotNull())
-        .select(*cols)
-    )
+    lines = raw if parsed else parse_lines(raw)
+    return lines.where(F.col("ts").isNotNull() & F.col("amount").isNotNull()).select(*cols)
 
 
-def rejected_transactions(raw: DataFrame) -> DataFrame:
+def rejected_transactions(raw: DataFrame, parsed: bool = False) -> DataFrame:
     """Lines that cannot be typed, with their raw text and the reason.
 
     ``bad_date`` when the time is NULL or invalid, otherwise ``bad_amount``.
     """
     return (
-        parse_lines(raw)
+        (raw if parsed else parse_lines(raw))
         .where(F.col("ts").isNull() | F.col("amount").isNull())
         .select(
             "source_file",
