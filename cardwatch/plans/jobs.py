@@ -361,3 +361,13 @@ TRANSACTION_COLUMNS = [
     "trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal", "batch_date",
 ]
 REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_dt", "as_of"]
+
+
+def card_first_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Each card's earliest valid transaction time and how many transactions share it.
+
+    This is the per-card state the daily run folds forward one batch at a time.
+    """
+    return fraud.card_firsts(BankInputs(spark, root).transactions()).select(
+        "card_num", F.col("first_dt").alias("first_trans_date"), F.col("n").alias("transactions_at_first")
+    )
