@@ -1,4 +1,4 @@
-"""A plain-Python model of the type-2 terminal history, used as the tests' oracle."""
+"""A plain-Python model of the type-2 terminal history, that gives the tests their expected results."""
 
 from __future__ import annotations
 
