@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import is_valid_amount, is_valid_trans_date
 from cardwatch.operators.history import snapshot_checks
+from cardwatch.session import materialize
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -39,6 +40,13 @@ def repeated_values(df: DataFrame, col: str, extra: dict[str, F.Column] | None =
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(*aggs).where(F.col("row_count") > 1)
 
 
+def _unmatched(counts: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """Rows of ``counts`` whose non-NULL ``col`` matches no parent value."""
+    p = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    c = counts.where(F.col(col).isNotNull())
+    return c.join(p, c[col] == p["_pk"], "left_anti")
+
+
 def unmatched_counts(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Per distinct non-NULL ``col`` value matching no parent value: how many rows carry it.
 
@@ -47,8 +55,7 @@ def unmatched_counts(child: DataFrame, col: str, parent: DataFrame, parent_col:
     the parent.
     """
     counts = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("row_count"))
-    p = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    return counts.join(p, counts[col] == p["_pk"], "left_anti")
+    return _unmatched(counts, col, parent, parent_col)
 
 
 def duplicate_transaction_ids(feed: DataFrame) -> DataFrame:
@@ -122,8 +129,9 @@ def data_quality_summary(
 ) -> DataFrame:
     """One issue count per check, for a daily dashboard; a clean check counts 0.
 
-    Each count is a small aggregate; the counts are combined with ``unionByName`` so the
-    result always has one row per check.
+    The transaction feed is read twice: once for the per-card / per-terminal / overall
+    profile and once for repeated ids (which needs its own shuffle by id).  Each count is a
+    small aggregate; ``unionByName`` gives one row per check.
     """
     def one(name: str, df: DataFrame, agg: F.Column) -> DataFrame:
         return df.agg(F.coalesce(agg, F.lit(0)).cast("long").alias("issue_count")).select(
@@ -131,12 +139,25 @@ def data_quality_summary(
         )
 
     valid = is_valid_trans_date("trans_date") & is_valid_amount("amt")
+    # One pass over the feed: per card, per terminal and overall line counts (grouping
+    # sets), written once; it is small (distinct cards and terminals plus one row).
+    profile = materialize(
+        feed.groupingSets([["card_num"], ["terminal"], []], "card_num", "terminal").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count_if(~valid).alias("rejected"),
+            F.grouping_id().alias("gid"),
+        ),
+        "feed_profile",
+    )
+    per_card = profile.where(F.col("gid") == 1).select("card_num", "row_count")
+    per_terminal = profile.where(F.col("gid") == 2).select("terminal", "row_count")
+    overall = profile.where(F.col("gid") == 3)
     repeated = repeated_values(feed, "trans_id")
-    unknown_cards = unmatched_counts(feed, "card_num", cards, "card_num")
-    unknown_terminals = unmatched_counts(feed, "terminal", snapshots, "terminal_id")
+    unknown_cards = _unmatched(per_card, "card_num", cards, "card_num")
+    unknown_terminals = _unmatched(per_terminal, "terminal", snapshots, "terminal_id")
     checks_ = snapshot_checks(snapshots)
     parts = [
-        one("rejected_transactions", feed, F.count_if(~valid)),
+        one("rejected_transactions", overall, F.sum("rejected")),
         one("repeated_transaction_ids", repeated, F.count(F.lit(1))),
         one("unknown_cards", unknown_cards, F.sum("row_count")),
         one("unknown_terminals", unknown_terminals, F.sum("row_count")),
