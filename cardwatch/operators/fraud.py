@@ -340,12 +340,13 @@ def combine_card_firsts(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def report_from_card_firsts(
-    firsts: DataFrame, flagged_cards: DataFrame, event_type: str, report_ts: dt.datetime
+    firsts: DataFrame, flagged_cards: DataFrame, event_type: str, report_ts: dt.datetime | None
 ) -> DataFrame:
     """First hits per passport from per-card first times and the day's flagged cards.
 
     Every flagged card whose first time equals its passport's earliest contributes ``n``
-    identical report rows, exactly the hits at that time.
+    identical report rows, exactly the hits at that time.  ``report_ts=None`` leaves out
+    the ``report_dt`` column.
     """
     cards = flagged_cards.where(F.col("passport_num").isNotNull()).select(
         "card_num", F.col("passport_num").alias("passport"), "fio", "phone"
@@ -355,13 +356,14 @@ def report_from_card_firsts(
     at_first = per_card.join(
         least, (F.col("passport") == F.col("_p")) & (F.col("first_dt") == F.col("_first")), "left_semi"
     )
+    stamp = [] if report_ts is None else [F.lit(report_ts).cast("timestamp_ntz").alias("report_dt")]
     return at_first.select(
         F.col("first_dt").alias("event_dt"),
         "passport",
         "fio",
         "phone",
         F.lit(event_type).alias("event_type"),
-        F.lit(report_ts).cast("timestamp_ntz").alias("report_dt"),
+        *stamp,
         F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
     ).drop("_copy")
 

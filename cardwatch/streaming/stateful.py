@@ -8,9 +8,9 @@ idempotent and a restart neither loses nor repeats input.
 * Terminal history: landed snapshot rows wait in a pending table; a date is applied once
   a file of a later date has arrived (files land in date order), and ``drain`` applies
   what is left when the landing folder has been read to the end.
-* Account alerts: per (passport, name, phone) the earliest hit time and the number of
-  hits at that time.  A micro-batch is reduced with partial aggregates before it meets
-  the state, so a hot card or passport never reaches one task whole.
+* Account alerts: per card the earliest transaction time and the number of lines at that
+  time.  A micro-batch is reduced with partial aggregates before it meets the state, so
+  a hot card never reaches one task whole.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch import schemas
-from cardwatch.functions import batch_date_of, expired, full_name
+from cardwatch.functions import batch_date_of
+from cardwatch.operators import fraud
 from cardwatch.plans.history import APPLIED, REJECTED, SKIPPED, apply_snapshot
 from cardwatch.plans.store import VersionedTable, read_or_none, write_partitions
 from cardwatch.session import broadcast_if_small
@@ -101,59 +102,17 @@ class TerminalHistoryStream:
 
 def flagged_cards(cards: DataFrame, accounts: DataFrame, clients: DataFrame, as_of: dt.date) -> DataFrame:
     """Cards of accounts expired at ``as_of`` with the owner's passport, name and phone."""
-    acc = accounts.where(expired("valid_to", as_of)).select("account_num", "client")
-    owners = clients.select(
-        "client_id",
-        F.col("passport_num").alias("passport"),
-        full_name("last_name", "first_name", "patronymic").alias("fio"),
-        "phone",
-    )
-    acc = acc.join(owners, acc["client"] == owners["client_id"], "left").drop("client", "client_id")
-    return cards.select("card_num", "account_num").join(acc, "account_num").drop("account_num")
+    return fraud.cards_of_expired_accounts(cards, accounts, clients, as_of)
 
 
-KEYS = ["passport", "fio", "phone"]
-
-
-def reduce_hits(hits: DataFrame) -> DataFrame:
-    """Per (passport, fio, phone): earliest ``event_dt`` and how many hits share it.
+class AccountAlertStream:
+    """Keeps each passport's first transaction on a card of an expired account.
 
-    Two partial aggregates: first per exact time, then the least (time, count) pair.
+    The state is one row per card: its earliest valid transaction time and how many lines
+    share it (``fraud.card_firsts``).  It does not depend on the cut-off date, so each
+    micro-batch is reduced on its own (partial aggregates) and folded into the previous
+    state; the alerts join the state with the flagged cards when they are read.
     """
-    per_time = hits.groupBy(*KEYS, "event_dt").agg(F.count(F.lit(1)).alias("n"))
-    first = per_time.groupBy(*KEYS).agg(F.min(F.struct("event_dt", "n")).alias("m"))
-    return first.select(*KEYS, F.col("m.event_dt").alias("event_dt"), F.col("m.n").alias("n"))
-
-
-def combine(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Merge two reduced tables: keep the earlier time, add the counts of equal times."""
-    both = state.unionByName(update)
-    return reduce_hits_weighted(both)
-
-
-def reduce_hits_weighted(rows: DataFrame) -> DataFrame:
-    per_time = rows.groupBy(*KEYS, "event_dt").agg(F.sum("n").alias("n"))
-    first = per_time.groupBy(*KEYS).agg(F.min(F.struct("event_dt", "n")).alias("m"))
-    return first.select(*KEYS, F.col("m.event_dt").alias("event_dt"), F.col("m.n").alias("n"))
-
-
-def alerts_from_state(state: DataFrame) -> DataFrame:
-    """Report rows: for each passport, every hit at its earliest time (ties expanded)."""
-    firsts = state.groupBy(F.col("passport").alias("_p")).agg(F.min("event_dt").alias("_first"))
-    cond = (F.col("passport") == F.col("_p")) & (F.col("event_dt") == F.col("_first"))
-    at_first = state.join(firsts, cond, "left_semi")
-    return at_first.select(
-        "event_dt",
-        "passport",
-        "fio",
-        "phone",
-        F.lit(schemas.ACCOUNT_RULE).alias("event_type"),
-        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
-    ).drop("_copy")
-
-
-class AccountAlertStream:
-    """Keeps each passport's first transaction on a card of an expired account."""
 
     def __init__(self, spark: SparkSession, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
                  as_of: dt.date, state_root: str):
@@ -172,15 +131,9 @@ class AccountAlertStream:
         return self.spark.read.parquet(row["path"]) if row else None
 
     def _batch(self, batch: DataFrame, epoch_id: int) -> None:
-        tx = valid_transactions(batch)
-        hits = (
-            tx.select("card_num", F.col("trans_date").alias("event_dt"))
-            .join(self.flagged, "card_num")
-            .where(F.col("passport").isNotNull())
-        )
-        update = reduce_hits(hits)
+        update = fraud.card_firsts(valid_transactions(batch))
         prev = self._latest(before=epoch_id)
-        state = update if prev is None else combine(prev, update)
+        state = update if prev is None else fraud.combine_card_firsts(prev, update)
         path = f"{self.state_root}/epoch={epoch_id:012d}"
         state.write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([(epoch_id, path)], "epoch long, path string").coalesce(1).write.mode(
@@ -191,9 +144,10 @@ class AccountAlertStream:
         return _start(transaction_lines_stream(self.spark, landing, max_files), self._batch, checkpoint, once)
 
     def alerts(self) -> DataFrame:
+        """Each passport's hits at its earliest time (all ties), as of the last committed batch."""
         state = self._latest()
         if state is None:
             return self.spark.createDataFrame(
                 [], "event_dt timestamp_ntz, passport string, fio string, phone string, event_type string"
             )
-        return alerts_from_state(state)
+        return fraud.report_from_card_firsts(state, self.flagged, schemas.ACCOUNT_RULE, None)
