@@ -113,3 +113,25 @@ def test_first_events_does_not_shuffle_hits_by_passport(bank):
     plan = fraud.account_fraud_report(tx, cards, accounts, clients, AS_OF, RUN)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_card_firsts_fold_equals_one_pass(spark):
+    # made-up transactions over two batches, with ties and a late row in the second batch
+    rows = [("c1", t(1, 3, 9)), ("c1", t(1, 3, 9)), ("c2", t(1, 4, 8)), ("c1", t(1, 5, 7)),
+            ("c2", t(1, 2, 8)), ("c1", t(1, 3, 9)), ("c3", t(1, 6, 6)), (None, t(1, 1, 1))]
+    tx = spark.createDataFrame(
+        [(f"{i:011d}", ts, None, card, "P", "S", "T", d(1, 3) if i < 4 else d(1, 6)) for i, (card, ts) in enumerate(rows)],
+        schemas.TRANSACTIONS,
+    )
+    whole = sorted(tuple(r) for r in fraud.card_firsts(tx).collect())
+    first, second = tx.where("batch_date = date'2024-01-03'"), tx.where("batch_date = date'2024-01-06'")
+    folded = fraud.combine_card_firsts(fraud.card_firsts(first), fraud.card_firsts(second))
+    assert sorted(tuple(r) for r in folded.collect()) == whole == [
+        ("c1", t(1, 3, 9), 3), ("c2", t(1, 2, 8), 1), ("c3", t(1, 6, 6), 1)]
+
+
+def test_report_from_card_firsts_equals_report_from_hits(bank):
+    tx, cards, accounts, clients, blacklist = bank
+    direct = fraud.fraud_report(tx, cards, accounts, clients, blacklist, AS_OF, RUN)
+    via_state = fraud.fraud_report_from_card_firsts(fraud.card_firsts(tx), cards, accounts, clients, blacklist, AS_OF, RUN)
+    assert sorted(tuple(r) for r in direct.collect()) == sorted(tuple(r) for r in via_state.collect())
