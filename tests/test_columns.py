@@ -14,6 +14,7 @@ def _one(spark, expr, values, schema="v string"):
 
 
 def test_transaction_times(spark):
+    # made-up feed text, deliberately malformed in the ways landed files are
     values = ["2024-03-05 01:02:03", " 2024-03-05 01:02:03 ", "2024-02-30 10:00:00",
               "31.03.2024 10:15:00", "n/a", "  ", None, "2024-3-05 01:02:03", "2024-03-05 24:00:00",
               "2024-03-1O 09:00:00", "2024-02-29 23:59:59"]
@@ -23,6 +24,7 @@ def test_transaction_times(spark):
 
 
 def test_amounts(spark):
+    # made-up amounts, including deliberately malformed ones
     values = ["1046,40", "1046.40", " 12.5 ", "-3", "n/a", "12,5,0", "1 200,00", "12.345,67", "-",
               "123456789,00", "99999999.99", "1.234", None, ""]
     got = _one(spark, amount_of(F.col("v")), values)
@@ -32,6 +34,7 @@ def test_amounts(spark):
 
 
 def test_batch_dates(spark):
+    # made-up landing paths
     values = ["landing/branch_0003/transactions_15032024.txt", "x/passport_blacklist_08032024.xlsx",
               "x/terminals_x.txt", "x/transactions_30022024.txt", "a_b/readme.md",
               "x/archive/transactions_29022024.txt.backup", "x/TRANSACTIONS_07032024.TXT", "noname"]

@@ -25,6 +25,8 @@ def _hist(spark, tmp_dir, rows, null_safe=False):
     return table
 
 
+# Made-up terminals over three daily snapshots: T1 moves city, T2 disappears and comes back,
+# T3's city goes from NULL to a value, T4 appears on day 2.
 CASE = [
     (D1, "T1", "ATM", "X", "a"), (D1, "T2", "ATM", "X", "a"), (D1, "T3", "ATM", None, "a"),
     (D2, "T1", "ATM", "Y", "a"), (D2, "T3", "ATM", "Z", "a"), (D2, "T4", "ATM", "X", "a"),
