@@ -140,11 +140,13 @@ def data_quality_summary(
 
     valid = is_valid_trans_date("trans_date") & is_valid_amount("amt")
     # One pass over the feed: per card, per terminal and overall line counts (grouping
-    # sets), written once; it is small (distinct cards and terminals plus one row).
+    # sets), written once; it is small (distinct cards and terminals plus one row).  The
+    # validity flag is computed before the grouping sets expand each line.
+    flagged = feed.select("card_num", "terminal", valid.alias("_valid"))
     profile = materialize(
-        feed.groupingSets([["card_num"], ["terminal"], []], "card_num", "terminal").agg(
+        flagged.groupingSets([["card_num"], ["terminal"], []], "card_num", "terminal").agg(
             F.count(F.lit(1)).alias("row_count"),
-            F.count_if(~valid).alias("rejected"),
+            F.count_if(~F.col("_valid")).alias("rejected"),
             F.grouping_id().alias("gid"),
         ),
         "feed_profile",
