@@ -208,9 +208,10 @@ def run_daily(
     if refresh_dims:
         refresh_dimensions(inputs, wh)
     load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, on_day, inputs.transaction_feed), wh)
-    load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, on_day, inputs.blacklist_feed), wh)
-    snapshot = _lines(inputs, schemas.FEED_TERMINALS, on_day, inputs.terminal_feed)
-    if snapshot.limit(1).count():
+    if _routed(inputs, schemas.FEED_BLACKLIST, on_day).limit(1).count():
+        load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, on_day, inputs.blacklist_feed), wh)
+    if _routed(inputs, schemas.FEED_TERMINALS, on_day).limit(1).count():
+        snapshot = _lines(inputs, schemas.FEED_TERMINALS, on_day, inputs.terminal_feed)
         apply_snapshot(
             wh.terminals_hist,
             snapshot.select("terminal_id", *schemas.TERMINAL_ATTRS),
