@@ -47,3 +47,17 @@ def test_backfill_resumes_from_first_unfinished_day(spark, tmp_dir):
     per_day = {r["as_of"]: r["report_dt"] for r in report.select("as_of", "report_dt").distinct().collect()}
     assert all(ts == dt.datetime(d.year, d.month, d.day, 23) for d, ts in per_day.items())
     assert report.where(F.col("as_of") > stop).count() == 0
+
+
+def test_daily_report_reads_state_not_fact_history(spark, tmp_dir):
+    inputs = BankInputs(spark, os.path.join(data_root(), "sf0.001"))
+    wh = daily.Warehouse(spark, tmp_dir + "/wh")
+    first, second = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
+    daily.load_before(inputs, wh, first)
+    daily.run_daily(inputs, wh, first, RUN)
+    daily.run_daily(inputs, wh, second, RUN)
+    state_days = {r["as_of"] for r in spark.read.parquet(wh.card_firsts).select("as_of").distinct().collect()}
+    assert state_days == {first, second}
+    plan = daily.report_for(wh, second, RUN)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "FileScan" in line and "fact_transactions" in line]
+    assert [line for line in plan.splitlines() if "FileScan" in line and "state_card_firsts" in line]
