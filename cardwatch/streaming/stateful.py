@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch import schemas
 from cardwatch.functions import batch_date_of
 from cardwatch.operators import fraud
-from cardwatch.plans.history import APPLIED, REJECTED, SKIPPED, apply_snapshot
+from cardwatch.plans.history import APPLIED, REJECTED, SKIPPED, apply_snapshot, history_or_empty
 from cardwatch.plans.store import VersionedTable, read_or_none, write_partitions
 from cardwatch.session import broadcast_if_small
 from cardwatch.sources.feeds import valid_transactions
@@ -93,8 +93,9 @@ class TerminalHistoryStream:
         """Apply every pending date (call when the landing folder has been read to the end)."""
         self._apply_ready(through=None)
 
-    def history(self) -> DataFrame | None:
-        return self.table.read_latest()
+    def history(self) -> DataFrame:
+        """The latest committed history; empty while no snapshot has been applied."""
+        return history_or_empty(self.table)
 
 
 # ---------------------------------------------------------------- account alerts
