@@ -30,6 +30,18 @@ from cardwatch.plans.store import VersionedTable, read_or_none, refresh_dimensio
 from cardwatch.sources.feeds import parse_lines, rejected_transactions, route_feeds, valid_transactions
 
 
+# Stored report rows (partitioned by ``as_of``) and the per-card first-time state.
+REPORT = T.StructType(schemas.FRAUD_REPORT.fields + [T.StructField("as_of", T.DateType())])
+CARD_FIRSTS = T.StructType(
+    [
+        T.StructField("card_num", T.StringType()),
+        T.StructField("first_dt", T.TimestampNTZType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("as_of", T.DateType()),
+    ]
+)
+
+
 @dataclass
 class Warehouse:
     """Folder layout of the warehouse the daily run maintains."""
@@ -162,7 +174,7 @@ def card_firsts_for(wh: Warehouse, day: dt.date) -> DataFrame:
         batch = tx.where((F.col("batch_date") > F.lit(prev_day)) & (F.col("batch_date") <= F.lit(day)))
         firsts = fraud.combine_card_firsts(older, fraud.card_firsts(batch))
     write_partitions(firsts.withColumn("as_of", F.lit(day)), wh.card_firsts, ["as_of"])
-    return spark.read.parquet(wh.card_firsts).where(F.col("as_of") == F.lit(day)).drop("as_of")
+    return wh.read(wh.card_firsts, CARD_FIRSTS).where(F.col("as_of") == F.lit(day)).drop("as_of")
 
 
 def report_for(wh: Warehouse, as_of: dt.date, report_ts: dt.datetime) -> DataFrame:
@@ -220,7 +232,7 @@ def run_daily(
         )
     write_report(report_for(wh, day, report_ts), wh)
     _mark_done(wh, day)
-    return wh.spark.read.parquet(wh.report).where(F.col("as_of") == F.lit(day))
+    return wh.read(wh.report, REPORT).where(F.col("as_of") == F.lit(day))
 
 
 def load_before(inputs, wh: Warehouse, day: dt.date) -> None:
@@ -255,4 +267,4 @@ def backfill(
             ts = dt.datetime(day.year, day.month, day.day, report_hour)
             run_daily(inputs, wh, day, ts, refresh_dims=False)
         day += dt.timedelta(days=1)
-    return wh.spark.read.parquet(wh.report)
+    return wh.read(wh.report, REPORT)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch import schemas
 from cardwatch.operators import arrivals, checks, fraud
 from cardwatch.operators import history as hist
 from cardwatch.plans import daily
@@ -308,13 +309,13 @@ def load_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Every routed transaction file into the fact, by batch date; rejected lines quarantined."""
     b, wh = BankInputs(spark, root), _warehouse(spark)
     daily.load_transactions(b.transaction_feed(), wh)
-    return spark.read.parquet(wh.transactions).select(*TRANSACTION_COLUMNS)
+    return wh.read(wh.transactions, schemas.TRANSACTIONS).select(*TRANSACTION_COLUMNS)
 
 
 def load_blacklist(spark: SparkSession, root: str) -> DataFrame:
     b, wh = BankInputs(spark, root), _warehouse(spark)
     daily.load_blacklist(b.blacklist_feed(), wh)
-    return spark.read.parquet(wh.blacklist).select("entry_dt", "passport_num", "batch_date")
+    return wh.read(wh.blacklist, schemas.BLACKLIST).select("entry_dt", "passport_num", "batch_date")
 
 
 def _refresh(spark: SparkSession, df: DataFrame, key: str, name: str) -> DataFrame:
@@ -342,7 +343,7 @@ def fraud_report(spark: SparkSession, root: str) -> DataFrame:
         b.transactions(), b.cards(), b.accounts(), b.clients(), b.blacklist(), P.AS_OF, P.REPORT_TS
     )
     daily.write_report(rows, wh)
-    return spark.read.parquet(wh.report).where(F.col("as_of") == F.lit(P.AS_OF)).select(*REPORT_COLUMNS)
+    return wh.read(wh.report, daily.REPORT).where(F.col("as_of") == F.lit(P.AS_OF)).select(*REPORT_COLUMNS)
 
 
 def daily_load(spark: SparkSession, root: str) -> DataFrame:
