@@ -61,3 +61,13 @@ def test_daily_report_reads_state_not_fact_history(spark, tmp_dir):
     plan = daily.report_for(wh, second, RUN)._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "FileScan" in line and "fact_transactions" in line]
     assert [line for line in plan.splitlines() if "FileScan" in line and "state_card_firsts" in line]
+
+
+def test_day_without_files_gives_an_empty_report(spark, tmp_dir):
+    inputs = BankInputs(spark, os.path.join(data_root(), "sf0.001"))
+    wh = daily.Warehouse(spark, tmp_dir + "/wh")
+    day = dt.date(2023, 1, 1)
+    out = daily.run_daily(inputs, wh, day, dt.datetime(2023, 1, 2))
+    assert out.count() == 0
+    assert out.columns == ["event_dt", "passport", "fio", "phone", "event_type", "report_dt", "as_of"]
+    assert daily.finished_days(wh) == {day}
