@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.bpe import Vocabulary, is_stable_cut
+from cardwatch.llm.shared import Shared
 
 LEAF_CHARS = 16_384
 WINDOW_CHARS = 32
@@ -73,7 +74,7 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray, leaf: int = LEAF_CHARS)
 
 def encoded(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column:
     """Column expression: the ids of ``text`` packed as little-endian unsigned 32-bit integers."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = Shared(spark, vocabulary)
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -85,7 +86,7 @@ def encoded(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column
 
 def decoded(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     """Column expression: the bytes that packed ``ids`` stand for (NULL gives none)."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = Shared(spark, vocabulary)
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe_codec
+from cardwatch.llm import bpe_codec, language_id, secret_scan, simhash_dedup, toxicity
 from cardwatch.llm import token_counts as counts
 from cardwatch.llm.bpe import Vocabulary
 
@@ -20,6 +20,46 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _remainder(id_col: str, parts: int):
+    """Which of ``parts`` folds a row belongs to, by the checksum of its id."""
+    return F.crc32(F.col(id_col).cast("string")) % parts
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them; ``held_out`` marks the rest."""
+    docs = _table(spark, folder, "documents")
+    held_out = _remainder("doc_id", 3) == 1
+    model = language_id.train(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def secrets_in_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Secrets of every document: how many of each known form, where, and a digest of those places."""
+    vocabulary = Vocabulary.from_tiktoken(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    found = secret_scan.scan_secrets(_table(spark, folder, "documents"), vocabulary)
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *(of_kind(k) for k in ("assign", "access", "hex")),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels; ``held_out`` marks the rest."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    lexicon = toxicity.learn_lexicon(docs, labels.where(_remainder("doc_id", 5) != 0))
+    scored = toxicity.score_toxicity(docs, lexicon)
+    return scored.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Tokens of every document, and whether it is longer than 512 tokens."""
     vocabulary = Vocabulary.from_tokenizer_json(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
@@ -38,3 +78,9 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("content", 256).alias("decoded_sha256"),
     )
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the smallest id among its near duplicates."""
+    groups = simhash_dedup.near_duplicates(_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.bpe import Vocabulary, is_stable_cut
+from cardwatch.llm.shared import Shared
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
@@ -58,7 +59,7 @@ def count_tokens(vocabulary: Vocabulary, text: str, chunk: int = CHUNK_CHARS, ov
 
 def token_count(spark: SparkSession, text: Column, vocabulary: Vocabulary, chunk: int = CHUNK_CHARS) -> Column:
     """Column expression: tokens in ``text`` (NULL counts as empty, so 0)."""
-    shared = spark.sparkContext.broadcast(vocabulary)
+    shared = Shared(spark, vocabulary)
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
