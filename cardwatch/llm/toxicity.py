@@ -197,7 +197,7 @@ def learn_lexicon(
     return lexicon
 
 
-def _fit_curve(sample: DataFrame, lexicon: Lexicon, steps: int = 50, penalty: float = 1e-3) -> tuple[float, float]:
+def _fit_curve(sample: DataFrame, lexicon: Lexicon, steps: int = 50, penalty: float = 1e-5) -> tuple[float, float]:
     """Slope and offset of a logistic curve over the sample's densities, both classes weighing the same."""
     density = F.arrow_udf(
         lambda texts: pa.array([lexicon.density(t.as_py()) for t in texts], pa.float64()), "double"
