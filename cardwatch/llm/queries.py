@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe_codec, language_id, secret_scan, simhash_dedup, toxicity
+from cardwatch.llm import bpe_codec, decontamination, language_id, secret_scan, simhash_dedup, toxicity
 from cardwatch.llm import token_counts as counts
 from cardwatch.llm.bpe import Vocabulary
 
@@ -84,3 +84,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates."""
     groups = simhash_dedup.near_duplicates(_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the items and how much of them is there."""
+    return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
