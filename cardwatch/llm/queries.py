@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe_codec, decontamination, language_id, secret_scan, simhash_dedup, toxicity
+from cardwatch.llm import bpe_codec, decontamination, language_id, secret_scan, simhash_dedup, toxicity, vector_dedup
 from cardwatch.llm import token_counts as counts
 from cardwatch.llm.bpe import Vocabulary
 
@@ -89,3 +89,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold items of the benchmark, with the items and how much of them is there."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links of every embedding at a cosine of 0.9 or more, and the smallest id among those it is tied to."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
