@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe_codec, decontamination, language_id, secret_scan, simhash_dedup, toxicity, vector_dedup
+from cardwatch.llm import bpe_codec, chat_windows, decontamination, language_id, secret_scan, simhash_dedup, toxicity, vector_dedup
 from cardwatch.llm import token_counts as counts
 from cardwatch.llm.bpe import Vocabulary
 
@@ -94,3 +94,36 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links of every embedding at a cosine of 0.9 or more, and the smallest id among those it is tied to."""
     return vector_dedup.near_duplicate_vectors(_table(spark, folder, "embeddings"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What the formatted windows of each conversation hold, read back from them.
+
+    Per conversation: its turns and a digest of them, the learned code points and a digest of the
+    learned text, and the length of all windows.
+    """
+    windows = chat_windows.chat_windows(turns)
+    read = windows.select(
+        "conv_id",
+        F.struct(
+            "window",
+            chat_windows.new_turns(windows).alias("turns"),
+            chat_windows.learned_text(windows).alias("learned"),
+            F.length("formatted").cast("long").alias("chars"),
+        ).alias("part"),
+    )
+    parts = read.groupBy("conv_id").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    turn_list = F.flatten(F.transform("parts", lambda p: p["turns"]))
+    lines = F.transform("turn_list", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (
+        parts.withColumn("turn_list", turn_list)
+        .withColumn("learned", F.array_join(F.transform("parts", lambda p: p["learned"]), ""))
+        .select(
+            "conv_id",
+            F.size("turn_list").cast("long").alias("n_turns"),
+            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+            F.length("learned").cast("long").alias("loss_chars"),
+            F.sha2("learned", 256).alias("loss_sha256"),
+            F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["chars"]).alias("formatted_chars"),
+        )
+    )
