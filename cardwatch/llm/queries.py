@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe_codec, chat_windows, decontamination, language_id, secret_scan, simhash_dedup, toxicity, vector_dedup
+from cardwatch.llm import bpe_codec, chat_windows, decontamination, language_id, secret_scan, sharding, simhash_dedup, toxicity, vector_dedup
 from cardwatch.llm import token_counts as counts
 from cardwatch.llm.bpe import Vocabulary
 
@@ -127,3 +127,18 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
             F.aggregate("parts", F.lit(0).cast("long"), lambda n, p: n + p["chars"]).alias("formatted_chars"),
         )
     )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of eight shards of equal row counts, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.md5(text).alias("text_md5"),
+    )
+    return sharding.balanced_shards(docs, "doc_id", "text_md5").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
