@@ -12,13 +12,15 @@ the driver sees counts per pair of shards only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.operators.ids import number_rows
 from cardwatch.session import materialize
 
-ROUNDS = 6
+ROUNDS = 10
 
 
 def _counts(rows: DataFrame, shards: int) -> list[int]:
@@ -44,7 +46,8 @@ def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Dat
     shards = len(quotas)
     for turn in range(rounds):
         placed = _counts(linked, shards)
-        room = [max(0, quota - n) for quota, n in zip(quotas, placed)]
+        # A shard counts as full from 95 % on; single documents take the rest.
+        room = [quota - n if n < 0.95 * quota else 0 for quota, n in zip(quotas, placed)]
         if not any(placed) or not any(room):
             break
         cells = materialize(linked.groupBy("group", "shard").agg(F.count("*").alias("here")), "shard_cells")
@@ -64,8 +67,13 @@ def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Dat
         wanted = {r["target"]: r["n"] for r in wish.groupBy("target").agg(F.sum("here").alias("n")).collect()}
         if not wanted:
             break
-        accepted = [min(1.0, room[s] / wanted[s]) if s in wanted else 0.0 for s in range(shards)]
-        # Where not all may come, small groups come as a whole or not at all, large ones in part.
+        # Chance decides who comes where not all may; one deviation less seldom overfills.
+        accepted = [0.0] * shards
+        for s, n in wanted.items():
+            accepted[s] = 1.0 if n <= room[s] else max(0.0, room[s] - math.sqrt(room[s])) / n
+        if not any(accepted):
+            break
+        # Small groups then come as a whole or not at all, large ones in part.
         share = _by_number(accepted, F.col("target"))
         large = F.col("here") * 16 > _by_number(room, F.col("target"))
         chance = F.when(large, _share_of_hash(F.col("id"), F.lit(turn))).otherwise(
