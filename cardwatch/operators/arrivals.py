@@ -37,7 +37,7 @@ def transaction_file_summary(raw: DataFrame) -> DataFrame:
 
 def late_landed_files(listing: DataFrame) -> DataFrame:
     """Routed files modified after the end of the day following their business date."""
-    routed = route_feeds(listing).join(listing.select("path", "modified_ts"), "path")
+    routed = route_feeds(listing, keep=("modified_ts",))
     deadline = F.date_add(F.col("batch_date"), 2).cast("timestamp_ntz")
     return routed.where(
         F.col("batch_date").isNotNull() & (F.col("modified_ts").cast("timestamp_ntz") > deadline)

@@ -65,15 +65,13 @@ def duplicate_transaction_ids(feed: DataFrame) -> DataFrame:
     terminal as raw text, NULL equal to NULL); 1 means exact repeats only.
     """
     content = F.struct("trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
-    per_line = feed.where(F.col("trans_id").isNotNull()).select("trans_id", "source_file", content.alias("_c"))
-    return (
-        per_line.groupBy("trans_id")
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct("source_file").alias("file_count"),
-            F.count_distinct("_c").alias("variants"),
-        )
-        .where(F.col("row_count") > 1)
+    repeated = feed.where(F.col("trans_id").isNotNull()).groupBy("trans_id").count().where("count > 1")
+    # Only the lines of repeated ids take part in the distinct counts, which copy each line.
+    lines = feed.join(materialize(repeated.select("trans_id"), "repeated_ids"), "trans_id", "left_semi")
+    return lines.select("trans_id", "source_file", content.alias("_c")).groupBy("trans_id").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("source_file").alias("file_count"),
+        F.count_distinct("_c").alias("variants"),
     )
 
 

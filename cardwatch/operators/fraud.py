@@ -4,24 +4,23 @@ Account rule: every transaction on a card of an account that has expired at the
 date.  Passport rule: every transaction by a client whose passport has expired or is on
 the blacklist.  The report keeps, per passport, the hits at its earliest time (all ties).
 
-Plan shape: the dimensions are filtered and joined first (they are small next to the
-transaction fact, and the planner broadcasts them when their stored size is under the
-broadcast threshold); the fact is scanned with only ``card_num`` and ``trans_date``
-and meets the flagged cards in one join.  The first hit per passport is found with a
-partial (map-side) ``min`` aggregate, never a window over a passport's hits, so a
-passport holding a large share of all transactions cannot pile up in one task.
+Plan shape: the dimensions are filtered and joined first, and the flagged cards are written once,
+so that Spark knows their size and chooses how to join them with the transaction fact.  The fact
+is scanned once, with only ``card_num`` and ``trans_date``.  The first hits per passport are those
+of rank 1; Spark applies that limit within each task before the shuffle, so a passport that holds
+a large share of all transactions reaches its task with its earliest hits only.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions import expired, full_name
 from cardwatch.schemas import ACCOUNT_RULE, PASSPORT_RULE
-from cardwatch.session import broadcast_if_small
+from cardwatch.session import materialize
 
 
 def client_details(clients: DataFrame) -> DataFrame:
@@ -57,20 +56,16 @@ def cards_of_expired_accounts(
     )
 
 
-def _hits(transactions: DataFrame, flagged_cards: DataFrame) -> DataFrame:
-    """Every transaction on a flagged card, as ``event_dt, passport, fio, phone``.
+HIT = ("event_dt", "passport", "fio", "phone")
 
-    The flagged cards (a filtered slice of the dimensions) are written once and
-    broadcast when their row count is under the bound, so the transaction fact streams
-    through a hash join without being shuffled - also for a card holding a large share
-    of all transactions.  Above the bound the join falls back to a shuffle join, where
-    adaptive execution splits a skewed card's partition.
-    """
+
+def _hits(transactions: DataFrame, flagged_cards: DataFrame, *more: str) -> DataFrame:
+    """Every transaction on a flagged card, as ``event_dt, passport, fio, phone`` and columns ``more``."""
     tx = transactions.select("card_num", F.col("trans_date").alias("event_dt"))
-    cards = broadcast_if_small(
-        flagged_cards.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone")
+    cards = materialize(
+        flagged_cards.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone", *more), "flagged_cards"
     )
-    return tx.join(cards, "card_num").select("event_dt", "passport", "fio", "phone")
+    return tx.join(cards, "card_num").select(*HIT, *more)
 
 
 def account_hits(
@@ -93,30 +88,20 @@ def first_times(hits: DataFrame, key: str = "passport", ts: str = "event_dt") ->
     )
 
 
-def first_events(hits: DataFrame, key: str = "passport", ts: str = "event_dt") -> DataFrame:
-    """Whole hit rows at their key's earliest time; every tie stays, identical rows too.
+def first_events(hits: DataFrame, *keys: str, ts: str = "event_dt") -> DataFrame:
+    """Whole hit rows at the earliest ``ts`` of their keys; every tie stays, identical rows too.
 
-    The minimum per key is a partial aggregate; the table of minima (one row per key) is
-    materialized and broadcast when its row count is under the broadcast bound, so the
-    hits are never shuffled by key.
+    Rows with a NULL key or time are left out.
     """
-    firsts = broadcast_if_small(
-        first_times(hits, key, ts).select(F.col(key).alias("_key"), F.col(f"first_{ts}").alias("_first"))
-    )
-    h = hits.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    cond = (F.col(key) == F.col("_key")) & (F.col(ts) == F.col("_first"))
-    return h.join(firsts, cond, "left_semi")
+    known = hits.dropna(subset=[*keys, ts])
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(ts))
+    return known.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def report_rows(hits: DataFrame, event_type: str, report_ts: dt.datetime) -> DataFrame:
-    """First hits per passport labelled with the rule and the run time."""
-    return first_events(hits).select(
-        "event_dt",
-        "passport",
-        "fio",
-        "phone",
-        F.lit(event_type).alias("event_type"),
-        F.lit(report_ts).cast("timestamp_ntz").alias("report_dt"),
+def report_rows(hits: DataFrame, report_ts: dt.datetime) -> DataFrame:
+    """First hits per rule (``event_type``) and passport, with the run time."""
+    return first_events(hits, "event_type", "passport").select(
+        *HIT, "event_type", F.lit(report_ts).cast("timestamp_ntz").alias("report_dt")
     )
 
 
@@ -128,7 +113,8 @@ def account_fraud_report(
     as_of: dt.date,
     report_ts: dt.datetime,
 ) -> DataFrame:
-    return report_rows(account_hits(transactions, cards, accounts, clients, as_of), ACCOUNT_RULE, report_ts)
+    hits = account_hits(transactions, cards, accounts, clients, as_of)
+    return report_rows(hits.withColumn("event_type", F.lit(ACCOUNT_RULE)), report_ts)
 
 
 def first_hit_time(
@@ -250,7 +236,27 @@ def passport_fraud_report(
     include_open_ended: bool = False,
 ) -> DataFrame:
     hits = passport_hits(transactions, cards, accounts, clients, blacklist, as_of, include_open_ended)
-    return report_rows(hits, PASSPORT_RULE, report_ts)
+    return report_rows(hits.withColumn("event_type", F.lit(PASSPORT_RULE)), report_ts)
+
+
+def flagged_cards(
+    cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Cards that either rule flags, once for each rule (``event_type``)."""
+    columns = ("card_num", "passport_num", "fio", "phone")
+    by_account = cards_of_expired_accounts(cards, accounts, clients, as_of).select(*columns)
+    by_passport = cards_of_invalid_clients(cards, accounts, clients, blacklist, as_of).select(*columns)
+    return by_account.withColumn("event_type", F.lit(ACCOUNT_RULE)).unionByName(
+        by_passport.withColumn("event_type", F.lit(PASSPORT_RULE))
+    )
+
+
+def rule_hits(
+    transactions: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame,
+    as_of: dt.date,
+) -> DataFrame:
+    """The hits of both rules from one scan of the transactions, labelled with ``event_type``."""
+    return _hits(transactions, flagged_cards(cards, accounts, clients, blacklist, as_of), "event_type")
 
 
 def fraud_report(
@@ -262,13 +268,12 @@ def fraud_report(
     as_of: dt.date,
     report_ts: dt.datetime,
 ) -> DataFrame:
-    """Both rules for one cut-off date, account rule first, with ``as_of`` added.
+    """Both rules for one cut-off date, with ``as_of`` added.
 
     Each rule takes its own first hits, so one passport may appear under both labels.
     """
-    acc = account_fraud_report(transactions, cards, accounts, clients, as_of, report_ts)
-    pas = passport_fraud_report(transactions, cards, accounts, clients, blacklist, as_of, report_ts)
-    return acc.unionByName(pas).withColumn("as_of", F.lit(as_of))
+    hits = rule_hits(transactions, cards, accounts, clients, blacklist, as_of)
+    return report_rows(hits, report_ts).withColumn("as_of", F.lit(as_of))
 
 
 def fraud_rule_overlap(
@@ -280,13 +285,12 @@ def fraud_rule_overlap(
     as_of: dt.date,
 ) -> DataFrame:
     """Passports both rules report, with each rule's first hit time."""
-    a = first_times(account_hits(transactions, cards, accounts, clients, as_of)).withColumnRenamed(
-        "first_event_dt", "account_first_dt"
-    )
-    p = first_times(passport_hits(transactions, cards, accounts, clients, blacklist, as_of)).withColumnRenamed(
-        "first_event_dt", "passport_first_dt"
-    )
-    return a.join(p, "passport").select("passport", "account_first_dt", "passport_first_dt")
+
+    def first(rule: str) -> F.Column:
+        return F.min(F.when(F.col("event_type") == rule, F.col("event_dt"))).alias(f"{rule}_first_dt")
+
+    hits = rule_hits(transactions, cards, accounts, clients, blacklist, as_of)
+    return hits.dropna(subset=["passport"]).groupBy("passport").agg(first(ACCOUNT_RULE), first(PASSPORT_RULE)).dropna()
 
 
 def orphan_account_hits(
@@ -296,7 +300,7 @@ def orphan_account_hits(
     acc = accounts.where(expired("valid_to", as_of)).select("account_num", "client")
     known = clients.select(F.col("client_id").alias("client"))
     orphans = acc.join(known, "client", "left_anti")
-    on_cards = broadcast_if_small(cards.select("card_num", "account_num").join(orphans, "account_num"))
+    on_cards = materialize(cards.select("card_num", "account_num").join(orphans, "account_num"), "orphan_cards")
     tx = transactions.select("card_num", "trans_date")
     return (
         tx.join(on_cards, "card_num")
@@ -307,64 +311,42 @@ def orphan_account_hits(
 
 # ---------------------------------------------------------------- per-card first times
 #
-# A passport's first hit is the earliest first hit of its flagged cards, and which cards are
-# flagged depends on the cut-off date but a card's own earliest transaction does not.  So a
-# table with one row per card - its earliest transaction time and how many transactions share
-# that time - can be kept day by day (fold in one batch, never rescan the history), and both
-# rules' reports follow from it and the flagged cards of the day.
+# A passport's first hit is the earliest first hit of its flagged cards.  Which cards are flagged
+# depends on the cut-off date, but a card's own earliest transaction in a batch does not.  So a
+# table of each batch's earliest times per card stands in for the transaction history.
 
 
-def card_firsts(transactions: DataFrame) -> DataFrame:
-    """``card_num, first_dt, n``: each card's earliest transaction time and its multiplicity.
+def card_firsts(transactions: DataFrame, *by: str) -> DataFrame:
+    """``card_num, first_dt, n``: each card's earliest transaction time and how many share it.
 
-    Two partial aggregates (per card and time, then the least (time, count) per card), so a
-    card holding a large share of the rows is combined map-side.
+    ``by`` names columns to keep apart, such as the batch.
     """
-    per_time = (
-        transactions.where(F.col("card_num").isNotNull() & F.col("trans_date").isNotNull())
-        .groupBy("card_num", F.col("trans_date").alias("first_dt"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return _least_per_card(per_time)
+    first = first_events(transactions.select(*by, "card_num", "trans_date"), *by, "card_num", ts="trans_date")
+    return first.groupBy(*by, "card_num", F.col("trans_date").alias("first_dt")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _least_per_card(per_time: DataFrame) -> DataFrame:
+def fold_card_firsts(parts: DataFrame) -> DataFrame:
+    """One row per card from several: the earliest time wins, equal times add their counts."""
+    per_time = parts.groupBy("card_num", "first_dt").agg(F.sum("n").alias("n"))
     best = per_time.groupBy("card_num").agg(F.min(F.struct("first_dt", "n")).alias("m"))
     return best.select("card_num", F.col("m.first_dt").alias("first_dt"), F.col("m.n").alias("n"))
 
 
 def combine_card_firsts(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Fold two per-card tables: the earlier time wins, equal times add their counts."""
-    both = older.select("card_num", "first_dt", "n").unionByName(newer.select("card_num", "first_dt", "n"))
-    return _least_per_card(both.groupBy("card_num", "first_dt").agg(F.sum("n").alias("n")))
+    """Fold two per-card tables into one."""
+    return fold_card_firsts(older.select("card_num", "first_dt", "n").unionByName(newer.select("card_num", "first_dt", "n")))
 
 
-def report_from_card_firsts(
-    firsts: DataFrame, flagged_cards: DataFrame, event_type: str, report_ts: dt.datetime | None
-) -> DataFrame:
-    """First hits per passport from per-card first times and the day's flagged cards.
+def report_from_card_firsts(firsts: DataFrame, flagged: DataFrame) -> DataFrame:
+    """First hits per rule and passport, from per-card first times and flagged cards.
 
-    Every flagged card whose first time equals its passport's earliest contributes ``n``
-    identical report rows, exactly the hits at that time.  ``report_ts=None`` leaves out
-    the ``report_dt`` column.
+    ``flagged`` is as ``flagged_cards`` returns it.  Every flagged card whose first time is its
+    passport's earliest gives ``n`` identical rows, exactly the hits at that time.
     """
-    cards = flagged_cards.where(F.col("passport_num").isNotNull()).select(
-        "card_num", F.col("passport_num").alias("passport"), "fio", "phone"
-    )
-    per_card = firsts.join(cards, "card_num")
-    least = per_card.groupBy(F.col("passport").alias("_p")).agg(F.min("first_dt").alias("_first"))
-    at_first = per_card.join(
-        least, (F.col("passport") == F.col("_p")) & (F.col("first_dt") == F.col("_first")), "left_semi"
-    )
-    stamp = [] if report_ts is None else [F.lit(report_ts).cast("timestamp_ntz").alias("report_dt")]
-    return at_first.select(
-        F.col("first_dt").alias("event_dt"),
-        "passport",
-        "fio",
-        "phone",
-        F.lit(event_type).alias("event_type"),
-        *stamp,
-        F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy"),
+    cards = flagged.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone", "event_type")
+    per_card = firsts.join(cards, "card_num").withColumnRenamed("first_dt", "event_dt")
+    return first_events(per_card, "event_type", "passport").select(
+        *HIT, "event_type", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
     ).drop("_copy")
 
 
@@ -378,10 +360,7 @@ def fraud_report_from_card_firsts(
     report_ts: dt.datetime,
 ) -> DataFrame:
     """Both rules for ``as_of`` from per-card first times over the batches up to ``as_of``."""
-    acc = report_from_card_firsts(
-        firsts, cards_of_expired_accounts(cards, accounts, clients, as_of), ACCOUNT_RULE, report_ts
-    )
-    pas = report_from_card_firsts(
-        firsts, cards_of_invalid_clients(cards, accounts, clients, blacklist, as_of), PASSPORT_RULE, report_ts
+    rows = report_from_card_firsts(firsts, flagged_cards(cards, accounts, clients, blacklist, as_of))
+    return rows.select(
+        "*", F.lit(report_ts).cast("timestamp_ntz").alias("report_dt"), F.lit(as_of).alias("as_of")
     )
-    return acc.unionByName(pas).withColumn("as_of", F.lit(as_of))

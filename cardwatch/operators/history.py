@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions import differs
 from cardwatch.operators.ids import number_rows
-from cardwatch.session import broadcast_if_small
 from cardwatch.schemas import OPEN_END, TERMINAL_ATTRS, TERMINALS_HIST
+from cardwatch.session import materialize
 
 KEY = "terminal_id"
 COLS = [KEY, *TERMINAL_ATTRS]
@@ -111,6 +111,7 @@ def merge_snapshot(
         .when(change, F.lit("change"))
         .otherwise(F.lit("keep")),
     )
+    j = materialize(j, "snapshot_diff")
     kept = j.where(F.col("_action") != "new").select(
         F.col("o_id").alias("id"),
         *[F.col(f"o_{a}").alias(a) for a in COLS],
@@ -165,17 +166,17 @@ def version_in_force(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Each transaction with the terminal version in force at its time (NULLs when none).
 
     Versions of one terminal never overlap, so at most one matches.  The join is an
-    equi-join on the terminal id with a range condition on the time; the history is a
-    dimension-sized table, broadcast when its row count is under the bound.
+    equi-join on the terminal id with a range condition on the time; the history is written
+    first, so that Spark knows its size when it chooses the join.
     """
-    h = broadcast_if_small(history.select(
+    h = materialize(history.select(
         F.col(KEY).alias("_tid"),
         F.col("id").alias("terminal_version_id"),
         "terminal_type",
         "terminal_city",
         "effective_from",
         "effective_to",
-    ))
+    ), "terminal_versions")
     cond = (
         (F.col("terminal") == F.col("_tid"))
         & (F.col("trans_date") >= F.col("effective_from"))

@@ -1,10 +1,14 @@
 """The daily run and its backfill.
 
-For one business date D the run routes the landed files, loads D's transaction and
-blacklist files into date-partitioned facts (rejected lines to a quarantine table),
-merges D's terminal snapshot into the versioned history when there is one, runs both
-fraud rules over every batch up to D and writes the report partition ``as_of = D``.
-Every write replaces exactly D's partitions, so running D again changes nothing.
+For one business date D the run routes the landed files, loads D's transaction and blacklist
+files into date-partitioned facts (rejected lines to a quarantine table), merges D's terminal
+snapshot into the versioned history when there is one, runs both fraud rules over every batch up
+to D and writes the report partition ``as_of = D``.  Every write replaces exactly D's partitions,
+so running D again changes nothing, and running it with corrected files leaves nothing behind.
+
+Beside the facts, each batch keeps its cards' earliest transaction times.  Reports fold those of
+all batches up to their date, so a report needs no scan of the transaction history and always
+reflects the batches as they were last loaded.
 
 Inputs are anything that offers ``landing_files()``, ``transaction_feed()``,
 ``terminal_feed()``, ``blacklist_feed()`` and the three dimensions - the stored tables
@@ -15,9 +19,9 @@ Inputs are anything that offers ``landing_files()``, ``transaction_feed()``,
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,19 +29,19 @@ from pyspark.sql import types as T
 from cardwatch import schemas
 from cardwatch.functions import batch_date_of
 from cardwatch.operators import fraud
-from cardwatch.plans.history import apply_snapshot, load_history
-from cardwatch.plans.store import VersionedTable, read_or_none, refresh_dimension, write_partitions
-from cardwatch.sources.feeds import parse_lines, rejected_transactions, route_feeds, valid_transactions
+from cardwatch.plans.history import SKIPPED, UNREADABLE, apply_snapshot, load_history
+from cardwatch.plans.store import VersionedTable, read_or_none, refresh_dimension, replace_partitions
+from cardwatch.sources.feeds import rejected_transactions, route_feeds, valid_transactions
 
 
-# Stored report rows (partitioned by ``as_of``) and the per-card first-time state.
+# Stored report rows (partitioned by ``as_of``), quarantined lines and each batch's first times per card.
 REPORT = T.StructType(schemas.FRAUD_REPORT.fields + [T.StructField("as_of", T.DateType())])
 CARD_FIRSTS = T.StructType(
     [
         T.StructField("card_num", T.StringType()),
         T.StructField("first_dt", T.TimestampNTZType()),
         T.StructField("n", T.LongType()),
-        T.StructField("as_of", T.DateType()),
+        T.StructField("batch_date", T.DateType()),
     ]
 )
 
@@ -53,16 +57,16 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def clients(self) -> str:
-        return self.path("dim_clients")
+    def clients(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("dim_clients"))
 
     @property
-    def accounts(self) -> str:
-        return self.path("dim_accounts")
+    def accounts(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("dim_accounts"))
 
     @property
-    def cards(self) -> str:
-        return self.path("dim_cards")
+    def cards(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path("dim_cards"))
 
     @property
     def transactions(self) -> str:
@@ -97,7 +101,7 @@ class Warehouse:
         return VersionedTable(self.spark, self.path("dim_terminals_hist"))
 
     def read(self, path: str, schema: T.StructType) -> DataFrame:
-        df = read_or_none(self.spark, path)
+        df = read_or_none(self.spark, path, schema)
         return df if df is not None else self.spark.createDataFrame([], schema)
 
 
@@ -133,68 +137,50 @@ def stage_batch(feed_rows: DataFrame, day: dt.date, staging_path: str) -> DataFr
     return feed_rows.sparkSession.read.parquet(staging_path)
 
 
-def load_transactions(lines: DataFrame, wh: Warehouse) -> None:
+def load_transactions(lines: DataFrame, wh: Warehouse, days: Sequence[dt.date] = ()) -> None:
     """Write typed lines to the fact and rejected ones to quarantine, by ``batch_date``.
 
-    Only the dates present in ``lines`` are replaced; lines whose file carries no date are
-    left out of both (they cannot be placed in a partition).  The lines are parsed once and
-    kept (memory, spilling to disk) for the two writes.
+    ``days`` are the dates being loaded: their partitions end up with these lines only, even
+    without any.  Lines whose file carries no date have a NULL ``batch_date``.
     """
-    dated = parse_lines(lines.where(batch_date_of("source_file").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitions(valid_transactions(dated, parsed=True), wh.transactions, ["batch_date"])
-        write_partitions(rejected_transactions(dated, parsed=True), wh.rejected, ["batch_date"])
-    finally:
-        dated.unpersist()
+    replace_partitions(valid_transactions(lines), wh.transactions, "batch_date", days)
+    replace_partitions(rejected_transactions(lines), wh.rejected, "batch_date", days)
 
 
-def load_blacklist(rows: DataFrame, wh: Warehouse) -> None:
-    """Append blacklist rows to the fact by ``batch_date``; entries are never removed."""
+def load_blacklist(rows: DataFrame, wh: Warehouse, days: Sequence[dt.date] = ()) -> None:
+    """Write blacklist rows to the fact by ``batch_date``, as ``load_transactions`` does."""
     out = rows.select("entry_dt", "passport_num", batch_date_of("source_file").alias("batch_date"))
-    write_partitions(out.where(F.col("batch_date").isNotNull()), wh.blacklist, ["batch_date"])
+    replace_partitions(out, wh.blacklist, "batch_date", days)
 
 
-def card_firsts_for(wh: Warehouse, day: dt.date) -> DataFrame:
-    """Per-card first transaction times over every batch up to ``day``, kept by day.
+def load_feeds(inputs, wh: Warehouse, days: F.Column, dates: Sequence[dt.date]) -> None:
+    """Load the transaction and blacklist files whose date satisfies ``days``.
 
-    The state of the latest earlier day is folded with ``day``'s batch only; without an
-    earlier state it is built once from the facts.  The result is written as partition
-    ``as_of = day`` (a rerun replaces it) and read back.
+    ``dates`` are the dates among them whose partitions must not keep older rows.
     """
-    spark = wh.spark
-    tx = wh.read(wh.transactions, schemas.TRANSACTIONS)
-    state = read_or_none(spark, wh.card_firsts)
-    prev_day = None
-    if state is not None:
-        prev_day = state.where(F.col("as_of") < F.lit(day)).agg(F.max("as_of")).first()[0]
-    if prev_day is None:
-        firsts = fraud.card_firsts(tx.where(F.col("batch_date") <= F.lit(day)))
-    else:
-        older = state.where(F.col("as_of") == F.lit(prev_day)).drop("as_of")
-        batch = tx.where((F.col("batch_date") > F.lit(prev_day)) & (F.col("batch_date") <= F.lit(day)))
-        firsts = fraud.combine_card_firsts(older, fraud.card_firsts(batch))
-    write_partitions(firsts.withColumn("as_of", F.lit(day)), wh.card_firsts, ["as_of"])
-    return wh.read(wh.card_firsts, CARD_FIRSTS).where(F.col("as_of") == F.lit(day)).drop("as_of")
+    load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, days, inputs.transaction_feed), wh, dates)
+    load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, days, inputs.blacklist_feed), wh, dates)
+    loaded = wh.read(wh.transactions, schemas.TRANSACTIONS).where(days & F.col("batch_date").isNotNull())
+    replace_partitions(fraud.card_firsts(loaded, "batch_date"), wh.card_firsts, "batch_date", dates)
 
 
 def report_for(wh: Warehouse, as_of: dt.date, report_ts: dt.datetime) -> DataFrame:
-    """Both rules over every loaded batch up to ``as_of``.
-
-    Only the day's batch is read from the transaction fact; earlier batches enter through
-    the per-card state of the previous day.
-    """
-    spark = wh.spark
-    bl = wh.read(wh.blacklist, schemas.BLACKLIST).where(F.col("batch_date") <= F.lit(as_of))
-    clients = spark.read.parquet(wh.clients)
-    accounts = spark.read.parquet(wh.accounts)
-    cards = spark.read.parquet(wh.cards)
-    firsts = card_firsts_for(wh, as_of)
-    return fraud.fraud_report_from_card_firsts(firsts, cards, accounts, clients, bl, as_of, report_ts)
+    """Both rules over every loaded batch up to ``as_of``, from the batches' first times per card."""
+    up_to = F.col("batch_date") <= F.lit(as_of)
+    return fraud.fraud_report_from_card_firsts(
+        fraud.fold_card_firsts(wh.read(wh.card_firsts, CARD_FIRSTS).where(up_to)),
+        wh.cards.read_latest(),
+        wh.accounts.read_latest(),
+        wh.clients.read_latest(),
+        wh.read(wh.blacklist, schemas.BLACKLIST).where(up_to),
+        as_of,
+        report_ts,
+    )
 
 
-def write_report(report: DataFrame, wh: Warehouse) -> None:
-    """Append a day's findings; a rerun of the same ``as_of`` replaces that day."""
-    write_partitions(report, wh.report, ["as_of"])
+def write_report(report: DataFrame, wh: Warehouse, as_of: dt.date) -> None:
+    """Store a day's findings; a rerun of the same ``as_of`` replaces them, even by none."""
+    replace_partitions(report, wh.report, "as_of", [as_of])
 
 
 def _mark_done(wh: Warehouse, day: dt.date) -> None:
@@ -204,8 +190,40 @@ def _mark_done(wh: Warehouse, day: dt.date) -> None:
 
 
 def finished_days(wh: Warehouse) -> set[dt.date]:
+    """Dates whose report is up to date: those run after every earlier date's last run."""
     runs = read_or_none(wh.spark, wh.runs)
-    return set() if runs is None else {r["day"] for r in runs.select("day").distinct().collect()}
+    if runs is None:
+        return set()
+    finished, latest = set(), dt.datetime.min
+    for day, at in runs.groupBy("day").agg(F.max("finished_at")).orderBy("day").collect():
+        latest = max(latest, at)
+        if at == latest:
+            finished.add(day)
+    return finished
+
+
+def merge_terminals(inputs, wh: Warehouse, day: dt.date) -> str:
+    """Merge ``day``'s terminal snapshot into the history, if there is one.
+
+    Files without rows are an empty snapshot, which closes every terminal; a day without files
+    changes nothing, nor does one with a file that cannot be read.
+    """
+    routed = _routed(inputs, schemas.FEED_TERMINALS, F.col("batch_date") == F.lit(day))
+    if routed.isEmpty():
+        return SKIPPED
+    if hasattr(inputs, "unreadable_files") and not inputs.unreadable_files(routed).isEmpty():
+        return UNREADABLE
+    snapshot = _lines(inputs, schemas.FEED_TERMINALS, F.col("batch_date") == F.lit(day), inputs.terminal_feed)
+    return apply_snapshot(
+        wh.terminals_hist, snapshot.select("terminal_id", *schemas.TERMINAL_ATTRS), day,
+        rejected_path=wh.rejected_snapshots,
+    )
+
+
+def _finish_day(inputs, wh: Warehouse, day: dt.date, report_ts: dt.datetime) -> None:
+    merge_terminals(inputs, wh, day)
+    write_report(report_for(wh, day, report_ts), wh, day)
+    _mark_done(wh, day)
 
 
 def run_daily(
@@ -213,42 +231,32 @@ def run_daily(
 ) -> DataFrame:
     """The run for business date ``day``; returns that day's report rows.
 
-    ``refresh_dims=False`` keeps the dimensions already in the warehouse (a backfill
-    refreshes them once from a single extract).
+    ``refresh_dims=False`` keeps the dimensions already in the warehouse.
     """
-    on_day = F.col("batch_date") == F.lit(day)
     if refresh_dims:
         refresh_dimensions(inputs, wh)
-    load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, on_day, inputs.transaction_feed), wh)
-    if _routed(inputs, schemas.FEED_BLACKLIST, on_day).limit(1).count():
-        load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, on_day, inputs.blacklist_feed), wh)
-    if _routed(inputs, schemas.FEED_TERMINALS, on_day).limit(1).count():
-        snapshot = _lines(inputs, schemas.FEED_TERMINALS, on_day, inputs.terminal_feed)
-        apply_snapshot(
-            wh.terminals_hist,
-            snapshot.select("terminal_id", *schemas.TERMINAL_ATTRS),
-            day,
-            rejected_path=wh.rejected_snapshots,
-        )
-    write_report(report_for(wh, day, report_ts), wh)
-    _mark_done(wh, day)
+    load_feeds(inputs, wh, F.col("batch_date") == F.lit(day), [day])
+    _finish_day(inputs, wh, day, report_ts)
     return wh.read(wh.report, REPORT).where(F.col("as_of") == F.lit(day))
 
 
+def _load_earlier_terminals(inputs, wh: Warehouse, day: dt.date) -> None:
+    before = F.col("batch_date") < F.lit(day)
+    snapshots = _lines(inputs, schemas.FEED_TERMINALS, before, inputs.terminal_feed).select(
+        batch_date_of("source_file").alias("snapshot_date"), "terminal_id", *schemas.TERMINAL_ATTRS
+    )
+    load_history(wh.terminals_hist, snapshots, rejected_path=wh.rejected_snapshots)
+
+
 def load_before(inputs, wh: Warehouse, day: dt.date) -> None:
     """Bring a fresh warehouse up to the day before ``day`` in one pass per table.
 
-    Facts of all earlier dates are written in one partitioned write each; the terminal
-    history replays the earlier snapshots in date order.
+    Files without a date are loaded too.  The terminal history replays the earlier snapshots in
+    date order.
     """
-    before = F.col("batch_date") < F.lit(day)
     refresh_dimensions(inputs, wh)
-    load_transactions(_lines(inputs, schemas.FEED_TRANSACTIONS, before, inputs.transaction_feed), wh)
-    load_blacklist(_lines(inputs, schemas.FEED_BLACKLIST, before, inputs.blacklist_feed), wh)
-    snaps = _lines(inputs, schemas.FEED_TERMINALS, before, inputs.terminal_feed).select(
-        batch_date_of("source_file").alias("snapshot_date"), "terminal_id", *schemas.TERMINAL_ATTRS
-    )
-    load_history(wh.terminals_hist, snaps, rejected_path=wh.rejected_snapshots)
+    load_feeds(inputs, wh, (F.col("batch_date") < F.lit(day)) | F.col("batch_date").isNull(), [])
+    _load_earlier_terminals(inputs, wh, day)
 
 
 def backfill(
@@ -256,15 +264,19 @@ def backfill(
 ) -> DataFrame:
     """Run every date from ``start`` to ``end`` in order; resume after the last finished one.
 
-    Each date's facts and report are written before the next date starts, and finished
-    dates are recorded, so a stopped backfill picks up at the first unfinished date.
+    The feeds of all unfinished dates are loaded in one pass, in a fresh warehouse with all
+    batches before ``start``; reports read no batch later than their own date.  Finished dates are
+    recorded, so a stopped backfill picks up at the first unfinished one.
     """
     done = finished_days(wh)
-    refresh_dimensions(inputs, wh)
-    day = start
-    while day <= end:
-        if day not in done:
-            ts = dt.datetime(day.year, day.month, day.day, report_hour)
-            run_daily(inputs, wh, day, ts, refresh_dims=False)
-        day += dt.timedelta(days=1)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    days = [day for day in days if day not in done]
+    if days:
+        refresh_dimensions(inputs, wh)
+        dated = F.col("batch_date")
+        load_feeds(inputs, wh, dated.isin(days) if done else (dated <= F.lit(end)) | dated.isNull(), days)
+        if not done:
+            _load_earlier_terminals(inputs, wh, start)
+    for day in days:
+        _finish_day(inputs, wh, day, dt.datetime(day.year, day.month, day.day, report_hour))
     return wh.read(wh.report, REPORT)

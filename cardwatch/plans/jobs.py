@@ -319,9 +319,7 @@ def load_blacklist(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, df: DataFrame, key: str, name: str) -> DataFrame:
-    path = scratch_path(spark, name)
-    refresh_dimension(df, path, [key])
-    return spark.read.parquet(path)
+    return refresh_dimension(df, VersionedTable(spark, scratch_path(spark, name)), [key])
 
 
 def refresh_clients(spark: SparkSession, root: str) -> DataFrame:
@@ -342,7 +340,7 @@ def fraud_report(spark: SparkSession, root: str) -> DataFrame:
     rows = fraud.fraud_report(
         b.transactions(), b.cards(), b.accounts(), b.clients(), b.blacklist(), P.AS_OF, P.REPORT_TS
     )
-    daily.write_report(rows, wh)
+    daily.write_report(rows, wh, P.AS_OF)
     return wh.read(wh.report, daily.REPORT).where(F.col("as_of") == F.lit(P.AS_OF)).select(*REPORT_COLUMNS)
 
 
@@ -350,7 +348,7 @@ def daily_load(spark: SparkSession, root: str) -> DataFrame:
     """The daily run for the cut-off date, with every earlier date already loaded."""
     b, wh = BankInputs(spark, root), _warehouse(spark)
     daily.load_before(b, wh, P.AS_OF)
-    return daily.run_daily(b, wh, P.AS_OF, P.REPORT_TS).select(*REPORT_COLUMNS)
+    return daily.run_daily(b, wh, P.AS_OF, P.REPORT_TS, refresh_dims=False).select(*REPORT_COLUMNS)
 
 
 def backfill_daily_loads(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +365,7 @@ REPORT_COLUMNS = ["event_dt", "passport", "fio", "phone", "event_type", "report_
 def card_first_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Each card's earliest valid transaction time and how many transactions share it.
 
-    This is the per-card state the daily run folds forward one batch at a time.
+    The daily run keeps the same for each batch and derives its report from that.
     """
     return fraud.card_firsts(BankInputs(spark, root).transactions()).select(
         "card_num", F.col("first_dt").alias("first_trans_date"), F.col("n").alias("transactions_at_first")

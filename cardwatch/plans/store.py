@@ -3,18 +3,19 @@
 Parquet has no UPDATE or MERGE, and overwriting a folder that the same plan reads
 destroys it.  So:
 
-* facts and the report are partitioned by date and written with dynamic partition
-  overwrite - a rerun of a date replaces that date's partition and nothing else;
-* dimensions are fully replaced after their key is checked;
-* the terminal history is a *versioned* table: each merge writes a new folder and then
-  appends one row to the table's commit log; readers take the latest committed folder,
-  so a failed write is never seen and the version being read is never overwritten.
+* facts and the report are partitioned by date; a rerun of a date replaces that date's
+  partition and nothing else, also when it has no rows any more;
+* dimensions and the terminal history are *versioned* tables: each change writes a new folder
+  and then appends one row to the table's commit log; readers take the latest committed folder,
+  so a failed write is never seen and the version being read is never overwritten;
+* a dimension's key is checked before its new version is written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -41,25 +42,42 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     )
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence[dt.date]) -> None:
+    """Write ``df`` so that the partitions ``values`` hold its rows only, or none where it has none.
+
+    Partitions of other values in ``df`` are replaced as well; those it does not name stay.
+    """
+    def overwrite(rows: DataFrame, value: dt.date) -> None:
+        rows.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+    if len(values) == 1:
+        overwrite(df.where(F.col(column) == F.lit(values[0])), values[0])
+        return
+    stored = read_or_none(df.sparkSession, path, df.schema) if values else None
+    if stored is not None:
+        for row in stored.where(F.col(column).isin(list(values))).select(column).distinct().collect():
+            overwrite(stored.limit(0), row[0])
+    write_partitions(df, path, [column])
+
+
+# Conditions that Spark raises where nothing has been written yet.
+_NO_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The table at ``path``, or None where there is none yet; other failures are raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in _NO_TABLE:
+            return None
+        raise
 
 
 class KeyViolation(ValueError):
     """A table's primary key is repeated or NULL."""
 
 
-def refresh_dimension(df: DataFrame, path: str, key: list[str]) -> None:
-    """Fully replace a dimension after checking that ``key`` is unique and never NULL."""
-    bad = duplicate_keys(df, key).limit(5).collect()
-    if bad:
-        raise KeyViolation(f"key {key} of {path} is repeated or NULL: {[tuple(r) for r in bad]}")
-    df.write.mode("overwrite").parquet(path)
-
-
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version_ts", T.TimestampNTZType()),
@@ -104,3 +122,15 @@ class VersionedTable:
         entry = self.spark.createDataFrame([(version_ts, path, next_id, now)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return path
+
+
+def refresh_dimension(df: DataFrame, table: VersionedTable, key: list[str]) -> DataFrame:
+    """Make ``df`` the dimension's new version, once ``key`` proves unique and never NULL; return it.
+
+    Where the key is violated, the version before stays the latest.
+    """
+    bad = duplicate_keys(df, key).limit(5).collect()
+    if bad:
+        raise KeyViolation(f"key {key} of {table.root} is repeated or NULL: {[tuple(r) for r in bad]}")
+    table.commit(df, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return table.read_latest()

@@ -8,11 +8,12 @@ from pyspark.sql import types as T
 
 # End marker of an open history version, and the one-second step used to close one.
 OPEN_END = dt.datetime(2999, 12, 31, 23, 59, 59)
-OPEN_END_TEXT = "2999-12-31 23:59:59"
 
 # Attributes of a terminal whose change opens a new history version.
 TERMINAL_ATTRS = ("terminal_type", "terminal_city", "terminal_address")
 
+TERMINAL_LINE = ("terminal_id", *TERMINAL_ATTRS)
+
 # Rule labels written to the fraud report.
 ACCOUNT_RULE = "account"
 PASSPORT_RULE = "passport"
@@ -72,10 +73,6 @@ TRANSACTION_LINE = T.StructType(
     ]
 )
 
-RAW_TRANSACTIONS = T.StructType(
-    [T.StructField("source_file", T.StringType())] + list(TRANSACTION_LINE.fields)
-)
-
 TRANSACTIONS = T.StructType(
     [
         T.StructField("trans_id", T.StringType()),
@@ -89,35 +86,6 @@ TRANSACTIONS = T.StructType(
     ]
 )
 
-REJECTED = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("trans_id", T.StringType()),
-        T.StructField("trans_date", T.StringType()),
-        T.StructField("amt", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("batch_date", T.DateType()),
-    ]
-)
-
-RAW_TERMINALS = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("terminal_id", T.StringType()),
-        T.StructField("terminal_type", T.StringType()),
-        T.StructField("terminal_city", T.StringType()),
-        T.StructField("terminal_address", T.StringType()),
-    ]
-)
-
-RAW_BLACKLIST = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("entry_dt", T.DateType()),
-        T.StructField("passport_num", T.StringType()),
-    ]
-)
-
 BLACKLIST = T.StructType(
     [
         T.StructField("entry_dt", T.DateType()),
@@ -149,11 +117,3 @@ FRAUD_REPORT = T.StructType(
         T.StructField("report_dt", T.TimestampNTZType()),
     ]
 )
-
-LANDING_FILES = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("size_bytes", T.LongType()),
-        T.StructField("modified_ts", T.TimestampNTZType()),
-    ]
-)

@@ -45,26 +45,3 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = scratch_path(spark, f"materialized/{name}")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-BROADCAST_ROWS_CONF = "cardwatch.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Materialize a derived table and mark it for broadcast only if its size is proven small.
-
-    The table is written to the checkpoint folder first, so its row count is exact and
-    the later join reads the written copy instead of recomputing it.  Above ``max_rows``
-    (setting ``cardwatch.broadcast.maxRows``, one million by default) it is returned
-    unmarked and the planner falls back to a shuffle join.
-    """
-    spark = df.sparkSession
-    if max_rows is None:
-        max_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
-    done = materialize(df, "broadcast_candidate")
-    if done.count() <= max_rows:
-        from pyspark.sql.functions import broadcast
-
-        return broadcast(done)
-    return done

@@ -7,14 +7,12 @@ date, and terminal snapshot rows tagged with their snapshot date.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardwatch.functions import batch_date_of
-from cardwatch.sources.feeds import rejected_transactions, valid_transactions
+from cardwatch.sources.feeds import valid_transactions
 from cardwatch.sources.tables import read_dimension, read_table
 
 # Names of the stored tables in an input folder.
@@ -53,24 +51,15 @@ class BankInputs:
     def landing_files(self) -> DataFrame:
         return read_table(self.spark, self.root, LANDING_FILES)
 
-    def transactions(self, up_to: dt.date | None = None, keep_source: bool = False) -> DataFrame:
-        """Valid, typed transactions; only files dated on or before ``up_to`` if given."""
-        tx = valid_transactions(self.transaction_feed(), keep_source=keep_source)
-        if up_to is not None:
-            tx = tx.where(F.col("batch_date") <= F.lit(up_to))
-        return tx
+    def transactions(self) -> DataFrame:
+        """Valid, typed transactions with their file's business date."""
+        return valid_transactions(self.transaction_feed())
 
-    def rejected(self) -> DataFrame:
-        return rejected_transactions(self.transaction_feed())
-
-    def blacklist(self, up_to: dt.date | None = None) -> DataFrame:
-        """Blacklist rows ``entry_dt, passport_num, batch_date``; files up to ``up_to`` if given."""
-        bl = self.blacklist_feed().select(
+    def blacklist(self) -> DataFrame:
+        """Blacklist rows ``entry_dt, passport_num, batch_date``."""
+        return self.blacklist_feed().select(
             "entry_dt", "passport_num", batch_date_of("source_file").alias("batch_date")
         )
-        if up_to is not None:
-            bl = bl.where(F.col("batch_date") <= F.lit(up_to))
-        return bl
 
     def terminal_snapshots(self) -> DataFrame:
         """Terminal rows tagged with ``snapshot_date`` (their file's business date)."""

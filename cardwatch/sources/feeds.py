@@ -46,16 +46,16 @@ def feed_of(name: F.Column) -> F.Column:
     )
 
 
-def route_feeds(listing: DataFrame, path_col: str = "path") -> DataFrame:
+def route_feeds(listing: DataFrame, path_col: str = "path", keep: tuple[str, ...] = ()) -> DataFrame:
     """Route landed files to their feed by name, with the business date the name carries.
 
     Returns ``path, file_name, feed, batch_date`` for routed files only; other files
     (readme, lock files, backups, upper-case names) give no row.  ``batch_date`` is NULL
-    when the name carries no valid date.
+    when the name carries no valid date.  ``keep`` names columns of the listing to keep.
     """
     name = file_name_of(F.col(path_col))
     return (
-        listing.select(F.col(path_col).alias("path"), name.alias("file_name"))
+        listing.select(F.col(path_col).alias("path"), name.alias("file_name"), *keep)
         .withColumn("feed", feed_of(F.col("file_name")))
         .where(F.col("feed").isNotNull())
         .withColumn("batch_date", name_date_of(F.col("file_name")))
@@ -92,12 +92,11 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_transactions(raw: DataFrame, keep_source: bool = False, parsed: bool = False) -> DataFrame:
+def valid_transactions(raw: DataFrame, keep_source: bool = False) -> DataFrame:
     """Typed transactions: lines whose time and amount both parse.
 
     Identifiers and codes are copied verbatim (case, spaces, leading zeros and NULLs
-    kept); ``trans_date`` and ``amt`` are the parsed values.  ``parsed=True`` says ``raw``
-    already went through ``parse_lines``.
+    kept); ``trans_date`` and ``amt`` are the parsed values.
     """
     cols = [
         "trans_id",
@@ -111,17 +110,16 @@ def valid_transactions(raw: DataFrame, keep_source: bool = False, parsed: bool =
     ]
     if keep_source:
         cols = ["source_file"] + cols
-    lines = raw if parsed else parse_lines(raw)
-    return lines.where(F.col("ts").isNotNull() & F.col("amount").isNotNull()).select(*cols)
+    return parse_lines(raw).where(F.col("ts").isNotNull() & F.col("amount").isNotNull()).select(*cols)
 
 
-def rejected_transactions(raw: DataFrame, parsed: bool = False) -> DataFrame:
+def rejected_transactions(raw: DataFrame) -> DataFrame:
     """Lines that cannot be typed, with their raw text and the reason.
 
     ``bad_date`` when the time is NULL or invalid, otherwise ``bad_amount``.
     """
     return (
-        (raw if parsed else parse_lines(raw))
+        parse_lines(raw)
         .where(F.col("ts").isNull() | F.col("amount").isNull())
         .select(
             "source_file",

@@ -16,7 +16,12 @@ from cardwatch import schemas
 from cardwatch.sources.bank import ACCOUNTS_TABLE, CARDS_TABLE, CLIENTS_TABLE
 from cardwatch.sources.feeds import list_landing, read_transaction_files
 from cardwatch.sources.tables import read_dimension
-from cardwatch.sources.workbooks import read_blacklist_workbooks, read_terminal_workbooks
+from cardwatch.sources.workbooks import (
+    read_blacklist_workbooks,
+    read_terminal_workbooks,
+    unreadable_workbooks,
+    workbook_files,
+)
 
 
 @dataclass
@@ -44,13 +49,21 @@ class LandingInputs:
         reads that day's files instead of the whole landing history.
         """
         paths = [r["source_file"] for r in routed.select("source_file").collect()]
+        if not paths:
+            names = {schemas.FEED_TRANSACTIONS: schemas.TRANSACTION_LINE.names, schemas.FEED_TERMINALS: schemas.TERMINAL_LINE}
+            columns = names.get(feed, ["entry_dt", "passport_num"])
+            kinds = [f"{c} {'date' if c == 'entry_dt' else 'string'}" for c in ["source_file", *columns]]
+            return self.spark.createDataFrame([], ", ".join(kinds))
         if feed == schemas.FEED_TRANSACTIONS:
-            return self.transaction_feed() if not paths else read_transaction_files(self.spark, paths)
+            return read_transaction_files(self.spark, paths)
         reader = read_terminal_workbooks if feed == schemas.FEED_TERMINALS else read_blacklist_workbooks
-        if not paths:
-            return reader(self.spark, self.landing).limit(0)
         return reader(self.spark, paths, name_glob=None)
 
+    def unreadable_files(self, routed: DataFrame) -> DataFrame:
+        """Which of the routed workbooks cannot be read."""
+        paths = [r["source_file"] for r in routed.select("source_file").collect()]
+        return unreadable_workbooks(workbook_files(self.spark, paths))
+
     def transaction_feed(self) -> DataFrame:
         """Lines of every ``*.txt`` file at any depth, header skipped, bound by position."""
         return (

@@ -1,7 +1,7 @@
 """Excel workbooks (XLSX) decoded on the executors.
 
 Spark has no Excel source, so workbooks are read with the ``binaryFile`` source and
-decoded inside ``mapInArrow``: each task opens its files with ``zipfile`` and
+decoded in an Arrow UDF: each task opens its files with ``zipfile`` and
 ``xml.etree``, finds the first sheet, resolves shared and inline strings, fills
 skipped cells with NULL and turns date serials into ISO dates.  A workbook is a zip
 archive and cannot be split, so the unit of parallelism is the file.
@@ -14,16 +14,15 @@ import io
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.functions import batch_date_of
-
 # The decoder runs in Python workers; ship this module's code with the task so executors
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -122,24 +121,49 @@ def decode_xlsx(data: bytes, width: int, date_columns: Sequence[int] = ()) -> li
     return [cells for _, cells in rows[1:]]
 
 
-def _decoder(width: int, date_columns: Sequence[int]):
-    names = ["source_file", "row_num"] + [f"c{i}" for i in range(width)]
+def sheet_rows(content: Column, width: int, date_columns: Sequence[int] = ()) -> Column:
+    """Column expression: rows of a workbook's first sheet as arrays of ``width`` texts.
+
+    NULL where ``content`` is no readable workbook; an empty array where the sheet has a header only.
+    """
+
+    def rows(data: bytes) -> list[list[str | None]] | None:
+        try:
+            return decode_xlsx(data, width, date_columns)
+        except (zipfile.BadZipFile, ET.ParseError, EOFError, KeyError, IndexError, ValueError, AttributeError, zlib.error):
+            return None
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<array<string>>")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                rows = decode_xlsx(content, width, date_columns)
-                cols: list[list] = [[path] * len(rows), list(range(1, len(rows) + 1))]
-                cols += [[r[i] for r in rows] for i in range(width)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cols[0], pa.string()), pa.array(cols[1], pa.int32())]
-                    + [pa.array(c, pa.string()) for c in cols[2:]],
-                    names=names,
-                )
+            yield pa.array([rows(x.as_py() or b"") for x in batch], pa.list_(pa.list_(pa.string())))
+
+    return decode(content)
+
 
-    return decode
+def workbook_files(spark: SparkSession, paths: str | Sequence[str], name_glob: str | None = None) -> DataFrame:
+    """``source_file`` and ``content`` of files, or of all files in folders that match ``name_glob``."""
+    reader = spark.read.format("binaryFile")
+    if name_glob:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
+    files = reader.load(paths if isinstance(paths, str) else list(paths))
+    return files.select(F.col("path").alias("source_file"), "content")
+
+
+def decoded_workbooks(files: DataFrame, width: int, date_columns: Sequence[int] = ()) -> DataFrame:
+    """Rows of workbooks as ``source_file, row_num, c0 .. c{width-1}`` (all text).
+
+    A file that cannot be read gives no row and stops no other; ``unreadable_workbooks`` names it.
+    """
+    rows = files.select("source_file", F.posexplode(sheet_rows(F.col("content"), width, date_columns)))
+    return rows.select(
+        "source_file", (F.col("pos") + 1).alias("row_num"), *[F.col("col")[i].alias(f"c{i}") for i in range(width)]
+    )
+
+
+def unreadable_workbooks(files: DataFrame) -> DataFrame:
+    """``source_file`` of the files that are no readable workbooks."""
+    return files.where(sheet_rows(F.col("content"), 1).isNull()).select("source_file")
 
 
 def decode_workbooks(
@@ -149,17 +173,8 @@ def decode_workbooks(
     date_columns: Sequence[int] = (),
     name_glob: str | None = None,
 ) -> DataFrame:
-    """Decode workbooks into ``source_file, row_num, c0 .. c{width-1}`` (all text).
-
-    ``paths`` are files or folders; with ``name_glob`` folders are searched at any depth
-    for file names matching it.
-    """
-    schema = "source_file string, row_num int, " + ", ".join(f"c{i} string" for i in range(width))
-    reader = spark.read.format("binaryFile")
-    if name_glob:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
-    files = reader.load(paths if isinstance(paths, str) else list(paths)).select("path", "content")
-    return files.mapInArrow(_decoder(width, tuple(date_columns)), schema)
+    """Decode workbook files into rows; with ``name_glob`` folders are searched at any depth."""
+    return decoded_workbooks(workbook_files(spark, paths, name_glob), width, date_columns)
 
 
 def read_terminal_workbooks(
@@ -184,8 +199,3 @@ def read_blacklist_workbooks(
         F.try_to_date(F.col("c0")).alias("entry_dt"),
         F.col("c1").alias("passport_num"),
     )
-
-
-def with_batch_date(feed: DataFrame) -> DataFrame:
-    """Tag feed rows with the business date of their file."""
-    return feed.withColumn("batch_date", batch_date_of("source_file"))

@@ -26,7 +26,7 @@ from cardwatch.functions import batch_date_of
 from cardwatch.operators import fraud
 from cardwatch.plans.history import APPLIED, REJECTED, SKIPPED, apply_snapshot, history_or_empty
 from cardwatch.plans.store import VersionedTable, read_or_none, write_partitions
-from cardwatch.session import broadcast_if_small
+from cardwatch.session import materialize
 from cardwatch.sources.feeds import valid_transactions
 from cardwatch.streaming.ingest import terminal_rows_stream, transaction_lines_stream
 
@@ -86,8 +86,11 @@ class TerminalHistoryStream:
         if top is not None:
             self._apply_ready(through=top)
 
-    def start(self, landing: str, checkpoint: str, once: bool = True, max_files: int | None = None) -> StreamingQuery:
-        return _start(terminal_rows_stream(self.spark, landing, max_files), self._batch, checkpoint, once)
+    def start(
+        self, landing: str, checkpoint: str, once: bool = True, max_files: int | None = None, archive: str | None = None
+    ) -> StreamingQuery:
+        """Read ``landing``; ``archive`` (a folder outside it) takes each workbook once it is committed."""
+        return _start(terminal_rows_stream(self.spark, landing, max_files, archive), self._batch, checkpoint, once)
 
     def drain(self) -> None:
         """Apply every pending date (call when the landing folder has been read to the end)."""
@@ -101,11 +104,6 @@ class TerminalHistoryStream:
 # ---------------------------------------------------------------- account alerts
 
 
-def flagged_cards(cards: DataFrame, accounts: DataFrame, clients: DataFrame, as_of: dt.date) -> DataFrame:
-    """Cards of accounts expired at ``as_of`` with the owner's passport, name and phone."""
-    return fraud.cards_of_expired_accounts(cards, accounts, clients, as_of)
-
-
 class AccountAlertStream:
     """Keeps each passport's first transaction on a card of an expired account.
 
@@ -118,7 +116,8 @@ class AccountAlertStream:
     def __init__(self, spark: SparkSession, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
                  as_of: dt.date, state_root: str):
         self.spark = spark
-        self.flagged = broadcast_if_small(flagged_cards(cards, accounts, clients, as_of))
+        flagged = fraud.cards_of_expired_accounts(cards, accounts, clients, as_of)
+        self.flagged = materialize(flagged.withColumn("event_type", F.lit(schemas.ACCOUNT_RULE)), "flagged_cards")
         self.state_root = state_root
         self.log = f"{state_root}/_commits"
 
@@ -151,4 +150,4 @@ class AccountAlertStream:
             return self.spark.createDataFrame(
                 [], "event_dt timestamp_ntz, passport string, fio string, phone string, event_type string"
             )
-        return fraud.report_from_card_firsts(state, self.flagged, schemas.ACCOUNT_RULE, None)
+        return fraud.report_from_card_firsts(state, self.flagged)

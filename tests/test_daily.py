@@ -56,8 +56,8 @@ def test_daily_report_reads_state_not_fact_history(spark, tmp_dir):
     daily.load_before(inputs, wh, first)
     daily.run_daily(inputs, wh, first, RUN)
     daily.run_daily(inputs, wh, second, RUN)
-    state_days = {r["as_of"] for r in spark.read.parquet(wh.card_firsts).select("as_of").distinct().collect()}
-    assert state_days == {first, second}
+    state_days = {r["batch_date"] for r in spark.read.parquet(wh.card_firsts).select("batch_date").distinct().collect()}
+    assert state_days == {dt.date(2024, 3, i) for i in range(1, 6)}
     plan = daily.report_for(wh, second, RUN)._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "FileScan" in line and "fact_transactions" in line]
     assert [line for line in plan.splitlines() if "FileScan" in line and "state_card_firsts" in line]

@@ -4,11 +4,14 @@ Clients, accounts, cards and transactions below are made up for the test.
 """
 
 import datetime as dt
+import os
 
 import pytest
 
 from cardwatch import schemas
 from cardwatch.operators import fraud
+from cardwatch.sources.bank import BankInputs
+from tests.conftest import data_root
 
 AS_OF = dt.date(2024, 1, 15)
 RUN = dt.datetime(2024, 1, 16, 6, 0, 0)
@@ -108,11 +111,15 @@ def test_orphan_account_hits(bank):
     assert got == [("a6", "9", 1, t(1, 2, 8))]
 
 
-def test_first_events_does_not_shuffle_hits_by_passport(bank):
-    tx, cards, accounts, clients, _ = bank
-    plan = fraud.account_fraud_report(tx, cards, accounts, clients, AS_OF, RUN)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan
-    assert "CartesianProduct" not in plan
+def test_report_scans_once_and_limits_before_the_shuffle(spark):
+    """A hot passport must shrink to its earliest hits within each task."""
+    folder = os.path.join(data_root(), "sf0.001")
+    b = BankInputs(spark, folder)
+    report = fraud.fraud_report(b.transactions(), b.cards(), b.accounts(), b.clients(), b.blacklist(), AS_OF, RUN)
+    plan = report._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert len([x for x in plan if "FileScan" in x and "transaction_feed" in x]) == 1
+    order = [x for x in plan if "WindowGroupLimit" in x or "Exchange hashpartitioning(event_type" in x]
+    assert "Final" in order[0] and "Exchange" in order[1] and "Partial" in order[2]
 
 
 def test_card_firsts_fold_equals_one_pass(spark):
