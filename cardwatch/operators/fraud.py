@@ -23,13 +23,14 @@ from cardwatch.schemas import ACCOUNT_RULE, PASSPORT_RULE
 from cardwatch.session import materialize
 
 
-def client_details(clients: DataFrame) -> DataFrame:
-    """``client_id, passport_num, fio, phone`` for each client."""
+def client_details(clients: DataFrame, *more: str) -> DataFrame:
+    """``client_id, passport_num, fio, phone`` and columns ``more`` of each client."""
     return clients.select(
         "client_id",
         "passport_num",
         full_name("last_name", "first_name", "patronymic").alias("fio"),
         "phone",
+        *more,
     )
 
 
@@ -364,3 +365,63 @@ def fraud_report_from_card_firsts(
     return rows.select(
         "*", F.lit(report_ts).cast("timestamp_ntz").alias("report_dt"), F.lit(as_of).alias("as_of")
     )
+
+
+# ---------------------------------------------------------------- findings by their first day
+
+
+def flagged_since(
+    cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame
+) -> DataFrame:
+    """Cards that a rule flags on some cut-off date, with the first such date (``flagged_from``).
+
+    A flagged card stays flagged: an expired account or passport remains so, and blacklist
+    entries are never removed.
+    """
+    listed = (
+        blacklist.where(F.col("passport_num").isNotNull() & F.col("batch_date").isNotNull())
+        .groupBy("passport_num")
+        .agg(F.min("batch_date").alias("listed_on"))
+    )
+    owners = client_details(clients, "passport_valid_to").join(listed, "passport_num", "left")
+    held = cards.select("card_num", "account_num").join(
+        accounts.select("account_num", "valid_to", F.col("client").alias("client_id")), "account_num"
+    ).join(owners, "client_id")
+    invalid_from = F.when(
+        F.col("passport_valid_to").isNotNull(), F.least(F.date_add("passport_valid_to", 1), F.col("listed_on"))
+    )
+    rules = F.array(
+        F.struct(F.lit(ACCOUNT_RULE).alias("event_type"), F.date_add("valid_to", 1).alias("flagged_from")),
+        F.struct(F.lit(PASSPORT_RULE).alias("event_type"), invalid_from.alias("flagged_from")),
+    )
+    return (
+        held.withColumn("rule", F.explode(rules))
+        .select("card_num", F.col("passport_num").alias("passport"), "fio", "phone", "rule.*")
+        .where(F.col("flagged_from").isNotNull() & F.col("passport").isNotNull())
+    )
+
+
+def new_findings(
+    transactions: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame,
+    start: dt.date, end: dt.date, report_hour: int = 23,
+) -> DataFrame:
+    """Report rows of each day from ``start`` to ``end`` that the day before did not have.
+
+    A passport that a rule reports once is reported on every later day, so a finding is new on one
+    day only: the first on which a batch and a flag of one of its cards meet.  Its rows are the
+    earliest hits known that day.  On ``start`` all standing findings are new.
+    """
+    firsts = card_firsts(transactions.where(F.col("batch_date") <= F.lit(end)), "batch_date")
+    flagged = materialize(flagged_since(cards, accounts, clients, blacklist), "flagged_cards")
+    since = F.greatest(F.col("flagged_from"), F.col("batch_date"), F.lit(start))
+    hits = (
+        firsts.join(flagged, "card_num")
+        .withColumn("as_of", since)
+        .where(F.col("as_of") <= F.lit(end))
+        .withColumn("found", F.struct("as_of", F.col("first_dt").alias("event_dt")))
+    )
+    new = first_events(hits, "event_type", "passport", ts="found")
+    stamp = F.col("as_of").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(report_hour))
+    return new.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))).select(
+        "found.event_dt", "passport", "fio", "phone", "event_type", stamp.alias("report_dt"), "as_of"
+    )

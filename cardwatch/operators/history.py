@@ -162,12 +162,13 @@ def profile(history: DataFrame) -> DataFrame:
     )
 
 
-def version_in_force(transactions: DataFrame, history: DataFrame) -> DataFrame:
+def version_in_force(transactions: DataFrame, history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each transaction with the terminal version in force at its time (NULLs when none).
 
     Versions of one terminal never overlap, so at most one matches.  The join is an
     equi-join on the terminal id with a range condition on the time; the history is written
-    first, so that Spark knows its size when it chooses the join.
+    first, so that Spark knows its size when it chooses the join.  ``keep`` names further
+    transaction columns to return.
     """
     h = materialize(history.select(
         F.col(KEY).alias("_tid"),
@@ -182,8 +183,8 @@ def version_in_force(transactions: DataFrame, history: DataFrame) -> DataFrame:
         & (F.col("trans_date") >= F.col("effective_from"))
         & (F.col("trans_date") <= F.col("effective_to"))
     )
-    return transactions.select("trans_id", "trans_date", "terminal").join(h, cond, "left").select(
-        "trans_id", "trans_date", "terminal", "terminal_version_id", "terminal_type", "terminal_city"
+    return transactions.select("trans_id", "trans_date", "terminal", *keep).join(h, cond, "left").select(
+        "trans_id", "trans_date", "terminal", "terminal_version_id", "terminal_type", "terminal_city", *keep
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.operators import arrivals, checks, fraud
+from cardwatch.operators import arrivals, checks, fraud, settled
 from cardwatch.operators import history as hist
 from cardwatch.plans import daily
 from cardwatch.plans import params as P
@@ -125,6 +125,42 @@ def orphan_account_hits(spark: SparkSession, root: str) -> DataFrame:
     return fraud.orphan_account_hits(b.transactions(), b.cards(), b.accounts(), b.clients(), P.AS_OF)
 
 
+def fraud_report_new_findings(spark: SparkSession, root: str) -> DataFrame:
+    """What each day's report of the month adds to the day before."""
+    b = BankInputs(spark, root)
+    return fraud.new_findings(
+        b.transactions(), b.cards(), b.accounts(), b.clients(), b.blacklist(), P.MONTH_START, P.MONTH_END,
+        P.BACKFILL_REPORT_HOUR,
+    )
+
+
+def settled_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction once, in its latest state."""
+    return settled.settled_transactions(BankInputs(spark, root).transactions())
+
+
+def two_city_fraud_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each passport's first use of a card in two cities within an hour."""
+    b = BankInputs(spark, root)
+    uses = settled.two_city_uses(settled_transactions(spark, root), build_terminal_history(spark, root))
+    return settled.first_uses(uses, b.cards(), b.accounts(), b.clients(), settled.CITY_RULE)
+
+
+def amount_guessing_fraud_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each passport's first success after a run of rejected, ever smaller amounts."""
+    b = BankInputs(spark, root)
+    uses = settled.guessed_amounts(settled_transactions(spark, root))
+    return settled.first_uses(uses, b.cards(), b.accounts(), b.clients(), settled.AMOUNT_RULE)
+
+
+def fraud_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How much money moved on the cards behind each finding at the cut-off date."""
+    b = BankInputs(spark, root)
+    return settled.fraud_exposure(
+        settled_transactions(spark, root), b.cards(), b.accounts(), b.clients(), b.blacklist(), P.AS_OF
+    )
+
+
 # ---------------------------------------------------------------- terminal history
 
 
