@@ -15,7 +15,7 @@ from cardwatch.operators import arrivals, checks, fraud, settled
 from cardwatch.operators import history as hist
 from cardwatch.plans import daily
 from cardwatch.plans import params as P
-from cardwatch.plans.history import history_or_empty, load_history
+from cardwatch.plans.history import apply_workbooks, history_or_empty, load_history
 from cardwatch.plans.store import VersionedTable, refresh_dimension
 from cardwatch.session import scratch_path
 from cardwatch.sources.bank import BankInputs
@@ -213,6 +213,12 @@ def terminals_history_null_safe(spark: SparkSession, root: str) -> DataFrame:
     return build_terminal_history(spark, root, null_safe=True)
 
 
+def terminal_feed_empty_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """What each day's landed terminal workbooks, or their absence, did to a fresh history."""
+    table = VersionedTable(spark, scratch_path(spark, "terminals_hist"))
+    return apply_workbooks(table, BankInputs(spark, root).landing_contents())
+
+
 def terminals_current(spark: SparkSession, root: str) -> DataFrame:
     return hist.current(build_terminal_history(spark, root))
 

@@ -23,6 +23,7 @@ TRANSACTION_FEED = "transaction_feed"
 TERMINAL_FEED = "terminal_feed"
 BLACKLIST_FEED = "blacklist_feed"
 LANDING_FILES = "landing_files"
+LANDING_CONTENTS = "landing_contents"
 
 
 @dataclass
@@ -51,6 +52,10 @@ class BankInputs:
     def landing_files(self) -> DataFrame:
         return read_table(self.spark, self.root, LANDING_FILES)
 
+    def landing_contents(self) -> DataFrame:
+        """Landed files with their bytes: ``path, content``."""
+        return read_table(self.spark, self.root, LANDING_CONTENTS)
+
     def transactions(self) -> DataFrame:
         """Valid, typed transactions with their file's business date."""
         return valid_transactions(self.transaction_feed())
