@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardwatch import schemas
 from cardwatch.functions import batch_date_of
 from cardwatch.operators import fraud
+from cardwatch.operators.history import midnight
 from cardwatch.plans.history import APPLIED, REJECTED, SKIPPED, apply_snapshot, history_or_empty
 from cardwatch.plans.store import VersionedTable, read_or_none, write_partitions
 from cardwatch.session import materialize
@@ -41,6 +42,7 @@ def _start(df: DataFrame, fn, checkpoint: str, once: bool) -> StreamingQuery:
 
 # What happened to a landed snapshot date.
 OUTCOME = {APPLIED: "applied", REJECTED: "rejected", SKIPPED: "rejected_not_later"}
+LATE = "late_file"  # it arrived when its date had been dealt with
 
 
 class TerminalHistoryStream:
@@ -69,9 +71,18 @@ class TerminalHistoryStream:
                 "terminal_id", *schemas.TERMINAL_ATTRS
             )
             status = OUTCOME[apply_snapshot(self.table, rows, day, null_safe=self.null_safe)]
-            self.spark.createDataFrame([(day, status)], "snapshot_date date, status string").write.mode(
-                "append"
-            ).parquet(self.outcomes)
+            if status == OUTCOME[SKIPPED] and self.table.latest()[0] == midnight(day):
+                status = OUTCOME[APPLIED]  # a run that stopped right after the merge left no note of it
+            self._note([(day, status)])
+
+    def _note(self, outcomes: list[tuple[dt.date, str]]) -> None:
+        noted = self.spark.createDataFrame(outcomes, "snapshot_date date, status string")
+        noted.write.mode("append").parquet(self.outcomes)
+
+    def report(self) -> DataFrame:
+        """What became of each snapshot date; ``late_file`` where one came after that."""
+        noted = read_or_none(self.spark, self.outcomes)
+        return self.spark.createDataFrame([], "snapshot_date date, status string") if noted is None else noted.distinct()
 
     def _batch(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(
@@ -81,6 +92,10 @@ class TerminalHistoryStream:
             F.lit(epoch_id).alias("epoch"),
         ).where(F.col("snapshot_date").isNotNull())
         write_partitions(rows, self.pending, ["snapshot_date", "epoch"])
+        arrived = rows.select("snapshot_date").distinct()
+        late = arrived.join(self.report().select("snapshot_date"), "snapshot_date", "left_semi").distinct().collect()
+        if late:
+            self._note([(row["snapshot_date"], LATE) for row in late])
         latest = read_or_none(self.spark, self.pending)
         top = latest.agg(F.max("snapshot_date")).first()[0] if latest is not None else None
         if top is not None:
