@@ -16,6 +16,7 @@ from cardwatch.operators import history as hist
 from cardwatch.plans import daily
 from cardwatch.plans import params as P
 from cardwatch.plans.history import apply_workbooks, history_or_empty, load_history
+from cardwatch.plans.intake import Intake
 from cardwatch.plans.store import VersionedTable, refresh_dimension
 from cardwatch.session import scratch_path
 from cardwatch.sources.bank import BankInputs
@@ -340,6 +341,11 @@ def blacklisted_passports(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.blacklisted_passports(BankInputs(spark, root).blacklist(), P.AS_OF)
 
 
+def intake_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Load every landed file into its feed's table and report what each brought."""
+    return Intake(spark, scratch_path(spark, "intake")).run(BankInputs(spark, root).landing_contents())
+
+
 # ---------------------------------------------------------------- loads and daily runs
 
 
