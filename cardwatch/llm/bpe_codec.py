@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.bpe import Vocabulary, is_stable_cut
-from cardwatch.llm.shared import Shared
+from cardwatch.llm.shared import Shared, slices
 
 LEAF_CHARS = 16_384
 WINDOW_CHARS = 32
@@ -78,7 +78,7 @@ def encoded(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([encode_text(shared.value, t.as_py() or "").tobytes() for t in batch], pa.binary())
 
     return encode(text)
@@ -90,7 +90,7 @@ def decoded(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array(
                 [decode_ids(shared.value, np.frombuffer(x.as_py() or b"", "<u4")) for x in batch], pa.binary()
             )

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.shared import Shared
+from cardwatch.llm.shared import Shared, slices
 
 SHINGLE = 5
 OVERLAP = 0.8
@@ -240,7 +240,7 @@ def _leaks_of_index(text: Column, shared: Shared) -> Column:
 
     @F.arrow_udf(LEAKS)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([shared.value.leaks(t.as_py() or "") for t in batch], kind)
 
     return search(text)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.sampling import labelled_sample
-from cardwatch.llm.shared import Shared
+from cardwatch.llm.shared import Shared, slices
 
 ORDER = 3
 START = b"\n" * ORDER  # what stands before a text
@@ -161,7 +161,7 @@ def predicted_language(spark: SparkSession, text: Column, model: LanguageModel |
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         languages = shared.value.languages
-        for batch in batches:
+        for batch in slices(batches):
             names, scores = [], []
             for text in batch:
                 bits = shared.value.code_lengths(text.as_py() or "")

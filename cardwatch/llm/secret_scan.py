@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.bpe import Vocabulary
-from cardwatch.llm.shared import Shared
+from cardwatch.llm.shared import Shared, slices
 
 #: Kinds of spans in the order in which those with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -72,7 +72,7 @@ def secret_spans(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> C
 
     @F.arrow_udf(SPANS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             spans = (find_secrets(shared.value, t.as_py() or "") for t in batch)
             yield pa.array([[dict(zip(("kind", "start", "end"), s)) for s in x] for x in spans], kind)
 
@@ -85,7 +85,7 @@ def masked_text(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Co
 
     @F.arrow_udf("string")
     def mask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = (t.as_py() for t in batch)
             yield pa.array([t and mask_secrets(t, find_secrets(shared.value, t)) for t in texts], pa.string())
 

@@ -1,11 +1,13 @@
-"""Objects of this package that every task needs, sent to each executor once."""
+"""What the column functions of this package share: read-only objects and small batches."""
 
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 from functools import cached_property
 from typing import Any
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
@@ -26,3 +28,17 @@ class Shared:
     @cached_property
     def value(self) -> Any:
         return pickle.loads(self._sent.value)
+
+
+SLICE_ROWS = 256
+
+
+def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of ``batches`` a few at a time.
+
+    Spark hands over thousands of rows at once.  Returning results for small slices keeps those of
+    long texts from piling up in a worker.
+    """
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
+from cardwatch.llm.shared import slices
 from cardwatch.session import materialize
 
 SEED = 42
@@ -58,7 +59,7 @@ def fingerprint_column(text: Column, words_per_shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([fingerprint(t.as_py(), words_per_shingle) for t in batch], pa.int64())
 
     return fingerprints(text)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.bpe import Vocabulary, is_stable_cut
-from cardwatch.llm.shared import Shared
+from cardwatch.llm.shared import Shared, slices
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
@@ -63,7 +63,7 @@ def token_count(spark: SparkSession, text: Column, vocabulary: Vocabulary, chunk
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([count_tokens(shared.value, t.as_py() or "", chunk) for t in batch], pa.int64())
 
     return count(text)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.sampling import labelled_sample
-from cardwatch.llm.shared import Shared
+from cardwatch.llm.shared import Shared, slices
 from cardwatch.session import materialize
 
 #: Cyrillic and Greek small letters that look like Latin ones.
@@ -222,7 +222,7 @@ def toxicity_score(spark: SparkSession, text: Column, lexicon: Lexicon) -> Colum
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.array([shared.value.score(t.as_py() or "") for t in batch], pa.float64())
 
     return score(text)

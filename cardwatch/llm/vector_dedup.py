@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.components import connected_components
+from cardwatch.llm.shared import slices
 from cardwatch.session import materialize
 
 BLOCKS = 4
@@ -53,7 +54,7 @@ def _slabs_column(vector, allowed: float):
 
     @F.arrow_udf("array<int>")
     def slabs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in slices(batches):
             sizes = np.asarray(batch.value_lengths())
             found = np.empty(len(batch), dtype=object)
             for dims in np.unique(sizes).tolist():
