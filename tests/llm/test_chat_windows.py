@@ -49,6 +49,19 @@ def test_system_turn_and_history_are_repeated_without_being_learned(spark):
     assert sum(len(r["loss"]) for r in rows) == 8
 
 
+def test_long_conversations_are_worked_on_in_parts(spark, monkeypatch):
+    """Wherever blocks and parts of a conversation end, its windows are the same."""
+    turns = spark.createDataFrame(_turns(7, 40), TURNS)
+
+    def windows():
+        return sorted(map(str, cw.chat_windows(turns, budget=60, history=25).collect()))
+
+    whole = windows()
+    monkeypatch.setattr(cw, "BLOCK_TURNS", 3)
+    monkeypatch.setattr(cw, "STRETCHES", 0)
+    assert windows() == whole
+
+
 def test_odd_turns(spark):
     odd = [(None, None, None, None, ""), (2, 1, "user", "b", ""), (2, 1, "user", "a", ""), (2, 1, "user", "a", "")]
     windows = cw.chat_windows(spark.createDataFrame(odd, TURNS))
