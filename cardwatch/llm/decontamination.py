@@ -4,7 +4,8 @@ Test items go into a BM25 inverted index.  Every passage of every text is a quer
 overlap so that each stretch as long as the longest item lies whole in one of them.  An item's
 score is the share of its own full score that a passage reaches, and a block-max WAND search
 finds all items above a threshold.  These are then verified: both the question and the answer
-must share most of their five-word shingles with the passage.
+must share most of their five-word shingles with the passage.  Where an item's answer is only
+taken to be its last sentence, it is enough that the item as a whole shares most of its shingles.
 
 Most passages are turned away before any search.  Words found in many items cannot bring any
 item far; the index knows how far at most.  The search runs only where rarer words bring some
@@ -52,10 +53,13 @@ class ItemIndex:
     """BM25 inverted index over items given as ``(id, question, answer)``.
 
     A posting's weight is its part of the item's full score, so every item scores 1 at most.
+    With ``whole_counts``, an item also counts as found when question and answer taken together
+    are there, however the differences fall on the two.
     """
 
-    def __init__(self, items: list[tuple[Any, str, str]], least: float = SCORE):
+    def __init__(self, items: list[tuple[Any, str, str]], least: float = SCORE, whole_counts: bool = False):
         self.least = least
+        self.whole_counts = whole_counts
         self.ids = [str(item) for item, _, _ in items]
         self.parts = [(words(question), words(answer)) for _, question, answer in items]
         texts = [Counter(question + answer) for question, answer in self.parts]
@@ -178,8 +182,12 @@ class ItemIndex:
             hits = self.search(set(passage))
             there = shingles(passage) if hits else set()
             for item, score in hits:
-                shares = [self._share(part, passage, there) for part in self.parts[item]]
-                if min(shares) >= overlap and score > found.get(item, {"score": 0})["score"]:
+                question, answer = self.parts[item]
+                shares = [self._share(part, passage, there) for part in (question, answer)]
+                held = min(shares)
+                if self.whole_counts:
+                    held = max(held, self._share(question + answer, passage, there))
+                if held >= overlap and score > found.get(item, {"score": 0})["score"]:
                     found[item] = {
                         "item": self.ids[item], "score": score,
                         "question_overlap": shares[0], "answer_overlap": shares[1],
@@ -210,8 +218,8 @@ def item_indexes(
 ) -> Iterator[ItemIndex]:
     """Indexes over all items, each with about ``per_index`` of them so that it fits a broadcast.
 
-    Without an answer column, the last sentence of an item is its answer.  Items without words
-    are left out.
+    Without an answer column, the last sentence of an item is its answer, and the item as a whole
+    counts too.  Items without words are left out.
     """
     columns = [F.col(id_col).cast("string").alias("id"), F.col(question_col).alias("question")]
     columns.append((F.col(answer_col) if answer_col else F.lit(None).cast("string")).alias("answer"))
@@ -223,7 +231,7 @@ def item_indexes(
             (r["id"], *((r["question"] or "", r["answer"] or "") if answer_col else _question_and_answer(r["question"] or "")))
             for r in rows
         ]
-        yield ItemIndex([x for x in split if words(x[1] + " " + x[2])])
+        yield ItemIndex([x for x in split if words(x[1] + " " + x[2])], whole_counts=answer_col is None)
 
 
 def leaks_column(spark: SparkSession, text: Column, indexes: list[ItemIndex]) -> Column:

@@ -54,6 +54,15 @@ def test_question_without_its_answer_is_no_leak(spark):
     assert [r["doc_id"] for r in got] == [0]
 
 
+def test_one_changed_word_in_a_short_last_sentence_still_leaks(spark):
+    long = " ".join(f"{w}{i}" for i, w in enumerate(WORDS[:40]))
+    items = spark.createDataFrame([(1, f"{long}. Is it so?")], "item_id int, text string")
+    docs = documents(spark, f"{long}. Is it thus?", f"{' '.join(long.split()[:25])}. Is it so?")
+    assert [r["doc_id"] for r in d.contaminated(docs, items).collect()] == [0]
+    apart = spark.createDataFrame([(1, long, "Is it so?")], "item_id int, text string, answer string")
+    assert d.contaminated(docs, apart, answer_col="answer").count() == 0
+
+
 def test_odd_documents_and_items(spark):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "one two three four five one two"), (3, "a b")], "item_id int, text string")
     got = sorted((r["doc_id"], r["item_id"]) for r in d.contaminated(odd_documents(spark), items).collect())
