@@ -2,7 +2,9 @@
 
 A vocabulary learned from ordinary text covers words with few tokens and random strings with
 many.  A long string with few characters per token is therefore reported as ``random``,
-unless it has the form of a digest or of an identifier, which are no secrets.
+unless it has the form of a digest or of an identifier, which are no secrets.  Where a known
+form covers a part of a long string, such as an access id joined to its key, the rest is judged
+by itself.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+LONG = 20
+_LONG = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LONG},}}")
 #: MD5, SHA-1 and SHA-2 digests in hex, subresource digests, UUIDs, and plain numbers.
 _HARMLESS = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
@@ -37,6 +40,20 @@ _HARMLESS = re.compile(
 )
 
 
+def _uncovered(text: str, start: int, end: int, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """Long parts of a string that no known span covers, without the character that joins them to one.
+
+    ``known`` holds the spans that overlap the string, by start.
+    """
+    at = start
+    for _, s, e in [*known, ("", end, end)]:
+        first = at + (at > start and at < s and not text[at].isalnum())
+        last = s - (s < end and first < s and not text[s - 1].isalnum())
+        if last - first >= LONG:
+            yield first, last
+        at = max(at, e)
+
+
 def find_secrets(vocabulary: Vocabulary, text: str, limit: float = MAX_CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by start and then by kind."""
     found = []
@@ -45,13 +62,15 @@ def find_secrets(vocabulary: Vocabulary, text: str, limit: float = MAX_CHARS_PER
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     long = list(_LONG.finditer(text))
     found += [("hex", *h.span()) for m in long for h in _HEX.finditer(text, *m.span())]
-    known = list(found)
+    known = sorted(found, key=lambda x: x[1])
     for m in long:
-        start, end = m.span()
-        if _HARMLESS.fullmatch(m[0]) or any(s < end and start < e for _, s, e in known):
+        if _HARMLESS.fullmatch(m[0]):
             continue
-        if end - start < limit * len(vocabulary.encoding.encode_ordinary(m[0])):
-            found.append(("random", start, end))
+        over = [x for x in known if x[1] < m.end() and m.start() < x[2]]
+        for start, end in _uncovered(text, *m.span(), over):
+            part = text[start:end]
+            if not _HARMLESS.fullmatch(part) and end - start < limit * len(vocabulary.encoding.encode_ordinary(part)):
+                found.append(("random", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

@@ -42,6 +42,13 @@ def test_hex_inside_an_assignment_is_listed_too(vocabulary):
     assert mask_secrets(text, find_secrets(vocabulary, text)) == '<secret>"'
 
 
+@pytest.mark.parametrize("joint", ["/", "+", "=", "_", "-"])
+def test_a_key_joined_to_its_access_id_is_found(vocabulary, joint):
+    access, key = "AKIAABCDEFGHIJKL", RANDOM + "q7WzE2/sV5+uXk9D"  # made up
+    assert find_secrets(vocabulary, f"{access}{joint}{key}") == [("access", 0, 16), ("random", 17, 57)]
+    assert find_secrets(vocabulary, f"{key}{joint}{access}") == [("random", 0, 40), ("access", 41, 57)]
+
+
 def test_odd_documents(spark, vocabulary):
     rows = scan_secrets(odd_documents(spark), vocabulary).collect()
     assert len(rows) == 6 and all(r["secrets"] == [] for r in rows)
