@@ -4,11 +4,13 @@ A vocabulary learned from ordinary text covers words with few tokens and random
 many.  A long string with few characters per token is therefore reported as ``random``,
 unless it has the form of a digest or of an identifier, which are no secrets.  Where a known
 form covers a part of a long string, such as an access id joined to its key, the rest is judged
-by itself.
+by itself.  So that ordinary words in a path or a name hide no random string beside them, the
+pieces between separators are judged too.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -38,6 +40,10 @@ _HARMLESS = re.compile(
     r"|sha(?:256|384|512)-[A-Za-z0-9+/]+=*"
     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_-]+)"
 )
+#: What a long string is made of: a UUID, what stands between separators, or a ruled line.
+_PIECE = re.compile(
+    r"(?<![A-Za-z0-9])[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}(?![A-Za-z0-9])|[A-Za-z0-9]+|[+/_=-]{4,}"
+)
 
 
 def _uncovered(text: str, start: int, end: int, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
@@ -54,6 +60,35 @@ def _uncovered(text: str, start: int, end: int, known: list[tuple[str, int, int]
         at = max(at, e)
 
 
+def _random_pieces(vocabulary: Vocabulary, text: str, limit: float) -> Iterator[tuple[int, int]]:
+    """Long stretches of pieces of ``text`` that together have fewer characters per token than ``limit``.
+
+    A random string may hold separators itself, so neighbouring pieces count together: a stretch
+    ends where its tokens are furthest ahead of its characters.  Of the separators around it, one
+    on each side is taken as its joint and the others as its own.
+    """
+    pieces = [m.span() for m in _PIECE.finditer(text)]
+    tokens = vocabulary.encoding.encode_ordinary
+    ahead = [
+        -math.inf if not text[a].isalnum() or (b - a >= LONG and _HARMLESS.fullmatch(text, a, b))
+        else limit * len(tokens(text[a:b])) - (b - a)
+        for a, b in pieces
+    ]
+    first = 0
+    while first < len(pieces):
+        total, most, last, i = 0.0, 0.0, first, first
+        while i < len(pieces) and total + ahead[i] >= 0:
+            total += ahead[i]
+            if total >= most:
+                most, last = total, i
+            i += 1
+        start = min(pieces[first][0], pieces[first - 1][1] + 1) if first else 0
+        end = max(pieces[last][1], pieces[last + 1][0] - 1) if last + 1 < len(pieces) else len(text)
+        if most > 0 and end - start >= LONG and not _HARMLESS.fullmatch(text, start, end):
+            yield start, end
+        first = last + 1
+
+
 def find_secrets(vocabulary: Vocabulary, text: str, limit: float = MAX_CHARS_PER_TOKEN) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` in code points, by start and then by kind."""
     found = []
@@ -69,8 +104,12 @@ def find_secrets(vocabulary: Vocabulary, text: str, limit: float = MAX_CHARS_PER
         over = [x for x in known if x[1] < m.end() and m.start() < x[2]]
         for start, end in _uncovered(text, *m.span(), over):
             part = text[start:end]
-            if not _HARMLESS.fullmatch(part) and end - start < limit * len(vocabulary.encoding.encode_ordinary(part)):
+            if _HARMLESS.fullmatch(part):
+                continue
+            if end - start < limit * len(vocabulary.encoding.encode_ordinary(part)):
                 found.append(("random", start, end))
+            else:
+                found += [("random", start + a, start + b) for a, b in _random_pieces(vocabulary, part, limit)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

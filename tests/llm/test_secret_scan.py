@@ -49,6 +49,20 @@ def test_a_key_joined_to_its_access_id_is_found(vocabulary, joint):
     assert find_secrets(vocabulary, f"{key}{joint}{access}") == [("random", 0, 40), ("access", 41, 57)]
 
 
+@pytest.mark.parametrize("secret", [RANDOM, "xK9vQ2mZr7L/T4wYb8NcJ3h", "+K9vQ2mZr7LpT4wYb8Nc"])  # made up
+@pytest.mark.parametrize("before", ["/account/password/reset/confirm/", "database_connection_credential="])
+def test_ordinary_words_hide_no_random_string(vocabulary, before, secret):
+    start = len(before)
+    assert find_secrets(vocabulary, f"{before}{secret}/account/settings/profile") == [("random", start, start + len(secret))]
+
+
+def test_digests_and_identifiers_in_a_path_are_no_secrets(vocabulary):
+    path = "/account/password/reset/confirm/{}/account/settings/profile/password/confirm"
+    for harmless in ("3F2504E0-4F89-41D3-9A0C-0305E82C3301", "D41D8CD98F00B204E9800998ECF8427E", "12345678901234567890123"):
+        assert find_secrets(vocabulary, path.format(harmless)) == []
+    assert find_secrets(vocabulary, "Mul" + "-" * 20 + "+") == []
+
+
 def test_odd_documents(spark, vocabulary):
     rows = scan_secrets(odd_documents(spark), vocabulary).collect()
     assert len(rows) == 6 and all(r["secrets"] == [] for r in rows)
