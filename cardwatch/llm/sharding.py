@@ -3,7 +3,7 @@
 Documents with the same link key, such as copies of a text, are neighbours.  Balanced label
 propagation starts from a placement by hash.  In each round a join brings every linked document
 its group's fullest shard with room left, and it moves there if more neighbours are there than
-around it.  Quotas hold back what would overfill a shard.  Documents without neighbours go
+around it, or as many and more room.  Quotas hold back what would overfill a shard.  Documents without neighbours go
 wherever they are needed, so after the last round they even out the counts exactly.
 
 A group larger than a shard fills one shard after another.  Rows of a group are never gathered;
@@ -51,17 +51,14 @@ def propagate(linked: DataFrame, quotas: list[int], rounds: int = ROUNDS) -> Dat
         if not any(placed) or not any(room):
             break
         cells = materialize(linked.groupBy("group", "shard").agg(F.count("*").alias("here")), "shard_cells")
-        best = cells.where(_by_number(room, F.col("shard")) > 0).groupBy("group").agg(
-            F.max(F.struct("here", (-F.col("shard")).alias("shard"))).alias("best")
-        )
-        wish = cells.join(best, "group").select(
-            "group", "shard", "here", (-F.col("best.shard")).alias("target"), F.col("best.here").alias("there")
-        )
-        # Between equal numbers of neighbours the smaller shard wins, so that two halves do not swap.
+        # Between equal numbers of neighbours the emptier shard wins, so that rows can leave a full one,
+        # and then the smaller number: all rows of a group agree, and two halves do not swap.
+        free = _by_number(room, F.col("shard"))
+        rank = F.struct("here", free.alias("room"), (-F.col("shard")).alias("shard"))
+        best = cells.where(free > 0).groupBy("group").agg(F.max(rank).alias("best"))
         wish = materialize(
-            wish.where(
-                (F.col("there") > F.col("here")) | ((F.col("there") == F.col("here")) & (F.col("target") < F.col("shard")))
-            ),
+            cells.withColumn("rank", rank).join(best, "group").where(F.col("best") > F.col("rank"))
+            .select("group", "shard", "here", (-F.col("best.shard")).alias("target")),
             "shard_wishes",
         )
         wanted = {r["target"]: r["n"] for r in wish.groupBy("target").agg(F.sum("here").alias("n")).collect()}

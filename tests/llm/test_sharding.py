@@ -30,6 +30,15 @@ def test_small_groups_stay_together(spark):
     assert sum(len(s) > 1 for s in homes.values()) <= 1
 
 
+def test_pairs_leave_full_shards_for_those_with_room(spark):
+    rows = _sharded(spark, [f"pair{i % 1600}" for i in range(3200)] + [f"single{i}" for i in range(800)])
+    _check_places(rows, 8, 4000)
+    homes = {}
+    for r in rows:
+        homes.setdefault(r["key"], set()).add(r["shard"])
+    assert sum(len(s) > 1 for s in homes.values()) <= 8
+
+
 def test_a_group_larger_than_a_shard_fills_few(spark):
     rows = _sharded(spark, ["hot"] * 400 + [f"single{i}" for i in range(600)])
     _check_places(rows, 8, 1000)
