@@ -9,9 +9,9 @@ A snapshot is every terminal row of one business date.  Merging it into the hist
   a version with the new values opens.  By default a comparison involving NULL is not a
   difference (SQL ``<>``); ``null_safe=True`` counts a change to or from NULL.
 
-All three diffs come from one full outer join of the open versions with the snapshot
-(one shuffle on ``terminal_id``).  Ids continue from the history's maximum: new ids
-first, then changed ones, each ordered by ``terminal_id``.
+Any number of snapshots is applied at once, by one ordered fold per terminal (one shuffle on
+``terminal_id``).  Ids continue from the history's maximum, load by load: new ids first, then
+changed ones, each ordered by ``terminal_id``.
 """
 
 from __future__ import annotations
@@ -85,61 +85,94 @@ def changed_rows(snapshot: DataFrame, current: DataFrame, null_safe: bool = Fals
     return s.join(c, cond, "inner").select(*[F.col(f"s.{a}").alias(a) for a in COLS])
 
 
-def merge_snapshot(
-    history: DataFrame,
-    snapshot: DataFrame,
-    load_ts: dt.datetime,
-    null_safe: bool = False,
-    next_id: int | None = None,
-) -> tuple[DataFrame, int]:
-    """Apply one full snapshot (``terminal_id`` + attributes, ids unique) at ``load_ts``.
+def fold_snapshots(
+    snapshots: DataFrame, loads: list[dt.datetime], opened: DataFrame | None = None, null_safe: bool = False
+) -> DataFrame:
+    """Versions that the snapshots of ``loads`` leave, from one ordered fold per terminal.
 
-    Returns the merged history and the first id free for the next merge.
+    ``snapshots`` has a ``snapshot_date`` beside the terminal columns; an id occurs at most once in each.
+    ``loads`` are the snapshots' load times, those of snapshots without rows included, and one per date,
+    so they are few.  ``opened`` has the versions open before the first of them.  The result has their rows
+    as they are afterwards, and those of new versions with a NULL ``id``; ``opened_by`` is 0 where a terminal
+    was new and 1 where it had changed.
+
+    A terminal's rows, one per snapshot at most, are put in order and folded in one task.  The fold carries
+    the open version and the load after the last one that listed the terminal; where the next row is not of
+    that load, the terminal was gone in between.
     """
-    close_ts = load_ts - dt.timedelta(seconds=1)
-    hist = history.select(*TERMINALS_HIST.names)
-    opened = hist.where(is_open()).select(*[F.col(c).alias(f"o_{c}") for c in TERMINALS_HIST.names])
-    closed = hist.where(~is_open())
-    snap = snapshot.select(*[F.col(c).alias(f"s_{c}") for c in COLS])
-    j = opened.join(snap, F.col(f"o_{KEY}") == F.col(f"s_{KEY}"), "full_outer")
-    in_o, in_s = F.col(f"o_{KEY}").isNotNull(), F.col(f"s_{KEY}").isNotNull()
-    change = in_o & in_s & differs("o_{}", "s_{}", TERMINAL_ATTRS, null_safe)
-    j = j.withColumn(
-        "_action",
-        F.when(in_o & ~in_s, F.lit("delete"))
-        .when(~in_o & in_s, F.lit("new"))
-        .when(change, F.lit("change"))
-        .otherwise(F.lit("keep")),
-    )
-    j = materialize(j, "snapshot_diff")
-    kept = j.where(F.col("_action") != "new").select(
-        F.col("o_id").alias("id"),
-        *[F.col(f"o_{a}").alias(a) for a in COLS],
-        F.col("o_effective_from").alias("effective_from"),
-        F.when(F.col("_action") == "keep", F.col("o_effective_to"))
-        .otherwise(_ts(close_ts))
-        .alias("effective_to"),
-        F.when(F.col("_action") == "delete", F.lit(1))
-        .otherwise(F.col("o_deleted_flg"))
-        .cast("int")
-        .alias("deleted_flg"),
+    spark = snapshots.sparkSession
+    loads = sorted(loads)
+    calendar = spark.createDataFrame(
+        list(zip(loads, [*loads[1:], None])), "effective_from timestamp_ntz, following timestamp_ntz"
     )
-    inserted = j.where(F.col("_action").isin("new", "change")).select(
-        *[F.col(f"s_{a}").alias(a) for a in COLS],
-        F.when(F.col("_action") == "new", F.lit(0)).otherwise(F.lit(1)).alias("_kind"),
+    seen = (
+        snapshots.withColumn("effective_from", F.col("snapshot_date").cast("timestamp_ntz"))
+        .join(F.broadcast(calendar), "effective_from")
+        .withColumn("id", F.lit(None).cast("long"))
     )
-    if next_id is None:
-        top = history.agg(F.max("id")).first()[0]
-        next_id = (top or 0) + 1
-    numbered, count = number_rows(inserted, ["_kind", KEY], next_id)
-    numbered = numbered.select(
-        "id",
-        *COLS,
-        _ts(load_ts).alias("effective_from"),
-        _ts(OPEN_END).alias("effective_to"),
-        F.lit(0).cast("int").alias("deleted_flg"),
+    columns = ["effective_from", "following", *TERMINAL_ATTRS, "id"]
+    if opened is not None:
+        seen = seen.select(KEY, *columns).unionByName(
+            opened.withColumn("following", _ts(loads[0])).select(KEY, *columns)
+        )
+    steps = seen.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("steps"))
+
+    def version(row: F.Column, opened_by: F.Column, until: F.Column, deleted: F.Column) -> F.Column:
+        return F.struct(
+            row["id"].alias("id"),
+            *[row[a].alias(a) for a in TERMINAL_ATTRS],
+            row["effective_from"].alias("effective_from"),
+            until.alias("effective_to"),
+            deleted.cast("int").alias("deleted_flg"),
+            opened_by.alias("opened_by"),
+        )
+
+    def started(row: F.Column, opened_by: F.Column) -> F.Column:
+        return version(row, opened_by, _ts(OPEN_END), F.lit(0))
+
+    def closed(row: F.Column, load: F.Column, deleted: F.Column) -> F.Column:
+        return version(row, row["opened_by"], load - F.expr("INTERVAL 1 SECOND"), deleted)
+
+    def state(done: F.Column, live: F.Column, following: F.Column) -> F.Column:
+        return F.struct(done.alias("done"), live.alias("live"), following.alias("following"))
+
+    def step(before: F.Column, row: F.Column) -> F.Column:
+        live = before["live"]
+        gone = before["following"] < row["effective_from"]
+        changed = F.lit(False)
+        for a in TERMINAL_ATTRS:
+            changed = changed | (~live[a].eqNullSafe(row[a]) if null_safe else F.coalesce(live[a] != row[a], F.lit(False)))
+        ended = F.when(gone, closed(live, before["following"], F.lit(1))).otherwise(
+            closed(live, row["effective_from"], F.lit(0))
+        )
+        return F.when(
+            gone | changed,
+            state(F.concat(before["done"], F.array(ended)), started(row, F.when(gone, 0).otherwise(1)), row["following"]),
+        ).otherwise(state(before["done"], live, row["following"]))
+
+    def finish(last: F.Column) -> F.Column:
+        end = F.when(last["following"].isNull(), last["live"]).otherwise(
+            closed(last["live"], last["following"], F.lit(1))
+        )
+        return F.concat(last["done"], F.array(end))
+
+    first = started(F.col("steps")[0], F.lit(0))
+    nothing = F.slice(F.array(first), 1, 0)
+    later = F.slice("steps", F.lit(2), F.size("steps"))
+    folded = F.aggregate(later, state(nothing, first, F.col("steps")[0]["following"]), step, finish)
+    return steps.select(KEY, F.inline(folded)).select(*TERMINALS_HIST.names, "opened_by")
+
+
+def number_versions(versions: DataFrame, next_id: int) -> tuple[DataFrame, int]:
+    """Give the new ``versions`` of a fold their ids, by load, new terminals first, then by ``terminal_id``.
+
+    Returns all versions and the first id free for the next load.
+    """
+    numbered, count = number_rows(
+        versions.where(F.col("id").isNull()).drop("id"), ["effective_from", "opened_by", KEY], next_id
     )
-    return closed.unionByName(kept).unionByName(numbered), next_id + count
+    known = versions.where(F.col("id").isNotNull())
+    return known.unionByName(numbered).select(*TERMINALS_HIST.names), next_id + count
 
 
 def as_of(history: DataFrame, ts: dt.datetime) -> DataFrame:

@@ -84,13 +84,18 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("next_id", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("settled_path", T.StringType()),
     ]
 )
 
 
 @dataclass
 class VersionedTable:
-    """A table whose every version is a separate folder, listed in a commit log."""
+    """A table whose every version is a folder of its own, listed in a commit log.
+
+    Rows that no later version changes can be committed as *settled*: they are written once and
+    belong to every later version as well.
+    """
 
     spark: SparkSession
     root: str
@@ -100,26 +105,39 @@ class VersionedTable:
         return f"{self.root}/_commits"
 
     def latest(self) -> tuple[dt.datetime, str, int] | None:
-        """``(version_ts, path, next_id)`` of the last committed version, or None."""
-        log = read_or_none(self.spark, self.log_path)
+        """``(version_ts, path, next_id)`` of the last committed version, or None.
+
+        ``path`` holds the version's rows that are not settled.
+        """
+        log = read_or_none(self.spark, self.log_path, _LOG_SCHEMA)
         if log is None:
             return None
         row = log.orderBy(F.col("version_ts").desc(), F.col("committed_at").desc()).first()
         return (row["version_ts"], row["path"], row["next_id"]) if row else None
 
     def read_latest(self) -> DataFrame | None:
+        """All rows of the last committed version, or None."""
         last = self.latest()
-        return self.spark.read.parquet(last[1]) if last else None
+        if last is None:
+            return None
+        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        settled = [r[0] for r in log.where(F.col("settled_path").isNotNull()).select("settled_path").collect()]
+        return self.spark.read.parquet(last[1], *settled)
 
-    def commit(self, df: DataFrame, version_ts: dt.datetime, next_id: int = 1) -> str:
+    def commit(self, df: DataFrame, version_ts: dt.datetime, next_id: int = 1, settled: DataFrame | None = None) -> str:
         """Write ``df`` as a new version stamped ``version_ts`` and record it in the log.
 
-        ``next_id`` is the first surrogate id the next version may use.
+        ``next_id`` is the first surrogate id the next version may use; ``settled`` are further rows of
+        this version, which all later ones keep.
         """
         path = f"{self.root}/v_{version_ts:%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
+        settled_path = None
+        if settled is not None:
+            settled_path = f"{path}_settled"
+            settled.write.mode("errorifexists").parquet(settled_path)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(version_ts, path, next_id, now)], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(version_ts, path, next_id, now, settled_path)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return path
 
