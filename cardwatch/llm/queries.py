@@ -6,14 +6,29 @@ from the folder in the environment variable TOKENIZER_DIR unless another is give
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm import bpe_codec, chat_windows, decontamination, language_id, secret_scan, sharding, simhash_dedup, toxicity, vector_dedup
+from cardwatch.llm import (
+    bpe_codec,
+    centroid_clusters,
+    chat_windows,
+    decontamination,
+    language_id,
+    lexical_search,
+    secret_scan,
+    sharding,
+    simhash_dedup,
+    toxicity,
+    vector_dedup,
+    weighted_fingerprints,
+)
 from cardwatch.llm import token_counts as counts
 from cardwatch.llm.bpe import Vocabulary
+from cardwatch.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -142,3 +157,46 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    ranked = lexical_search.search(_table(spark, folder, "benchmark"), _table(spark, folder, "documents"))
+    return ranked.select("item_id", "rank", "doc_id", "score")
+
+
+def compared_fingerprints(texts: DataFrame) -> DataFrame:
+    """How alike the fingerprints of texts, of edited versions and of other texts are.
+
+    ``texts`` has ``doc_id, text, edited`` (the edited text) and ``next_id``, the document to compare with.
+    """
+    mark = weighted_fingerprints.fingerprint
+    marked = materialize(
+        texts.select(
+            "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+            mark(F.col("text")).alias("mark"), mark(F.col("edited")).alias("edited_mark"),
+        ),
+        "fingerprints",
+    )
+    following = marked.select(F.col("doc_id").alias("next_id"), F.col("mark").alias("next_mark"))
+    return marked.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256",
+        F.lower(F.hex("mark")).alias("fingerprint"), F.lower(F.hex("edited_mark")).alias("edited_fingerprint"),
+        weighted_fingerprints.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
+        weighted_fingerprints.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster and squared distance, how tight the clusters are, and their centroids' digests."""
+    assigned, centroids = centroid_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+    assigned = materialize(assigned, "clusters")
+    spread = {r["cluster"]: r["inertia"] for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
+    of_clusters = spark.createDataFrame(
+        [(k, n, sum(spread.values()), digests[k]) for k, n in spread.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return assigned.join(F.broadcast(of_clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
