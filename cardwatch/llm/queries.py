@@ -168,22 +168,18 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def compared_fingerprints(texts: DataFrame) -> DataFrame:
     """How alike the fingerprints of texts, of edited versions and of other texts are.
 
-    ``texts`` has ``doc_id, text, edited`` (the edited text) and ``next_id``, the document to compare with.
+    ``texts`` has ``doc_id`` and three texts: ``text``, ``edited`` and ``next_text``.
     """
-    mark = weighted_fingerprints.fingerprint
-    marked = materialize(
-        texts.select(
-            "doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-            mark(F.col("text")).alias("mark"), mark(F.col("edited")).alias("edited_mark"),
-        ),
-        "fingerprints",
+    marks = weighted_fingerprints.fingerprints(F.col("text"), F.col("edited"), F.col("next_text"))
+    marked = texts.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), marks.alias("marks")
     )
-    following = marked.select(F.col("doc_id").alias("next_id"), F.col("mark").alias("next_mark"))
-    return marked.join(following, "next_id").select(
+    own, edited, following = (F.col("marks")[i] for i in range(3))
+    return marked.select(
         "doc_id", "n_chars", "edited_sha256",
-        F.lower(F.hex("mark")).alias("fingerprint"), F.lower(F.hex("edited_mark")).alias("edited_fingerprint"),
-        weighted_fingerprints.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
-        weighted_fingerprints.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"),
+        F.lower(F.hex(own)).alias("fingerprint"), F.lower(F.hex(edited)).alias("edited_fingerprint"),
+        weighted_fingerprints.likeness(own, edited).alias("near_edited"),
+        weighted_fingerprints.likeness(own, following).alias("near_next"),
     )
 
 

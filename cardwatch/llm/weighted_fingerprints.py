@@ -18,35 +18,62 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.shared import slices
+from cardwatch.llm.shared import SLICE_ROWS
 
 SAMPLES = 128
 #: Weighted words whose draws a task keeps; each takes eight bytes a sample.
-KEPT_DRAWS = 1 << 15
+KEPT_DRAWS = 1 << 17
+
+
+def _exponentials(keys: np.ndarray, samples: int, which: int) -> np.ndarray:
+    """Exponential variables that depend on the key, the sample and ``which`` of a word's variables it is."""
+    x = keys ^ _mixed(np.arange(which * samples + 1, (which + 1) * samples + 1, dtype=np.uint64))
+    x = _mixed(x)
+    x >>= np.uint64(11)
+    u = x.astype(np.float64)
+    u += 0.5
+    u *= 2.0**-53
+    np.log(u, out=u)
+    return np.negative(u, out=u)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """The splitmix64 finaliser: 64 well-mixed bits for each number."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def draws(words: list[tuple[bytes, int]], samples: int = SAMPLES) -> np.ndarray:
     """For each weighted word and sample its score, the smallest of which wins.
 
+    Both gamma variables of shape 2 are sums of two exponential ones.  Chosen as here, a word that occurs
+    once scores just the first of them, so most words need no more.
+
     The lowest 16 bits of a score hold the mark of the word and its quantised weight; as the last bits of
     a 64-bit float they do not affect which score is smaller.
     """
     keys = np.array([xxhash.xxh64_intdigest(w) for w, _ in words], np.uint64)[:, None]
-    log_weight = np.log(np.array([n for _, n in words], np.float64))[:, None]
-    lane = _mixed(np.arange(1, 5 * samples + 1, dtype=np.uint64)).reshape(5, samples)
-    u = [((_mixed(keys ^ row) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53 for row in lane]
-    rate = -np.log(u[0] * u[1])  # gamma(2, 1), as is the one below
-    step = np.floor(log_weight / rate + u[4])
-    score = np.log(-np.log(u[2] * u[3])) - rate * (step - u[4] + 1)
-    mark = _mixed(keys ^ _mixed(step.astype(np.int64).astype(np.uint64) + np.uint64(1))) >> np.uint64(48)
-    return ((score.view(np.uint64) & ~np.uint64(0xFFFF)) | mark).view(np.float64)
+    weights = np.array([n for _, n in words], np.float64)
+    score = _exponentials(keys, samples, 0)
+    bits = score.view(np.uint64)
+    marks = np.broadcast_to(_mixed(keys ^ _mixed(np.ones(1, np.uint64))) >> np.uint64(48), bits.shape)
+    often = np.flatnonzero(weights > 1)
+    if len(often):
+        marks = marks.copy()
+        part, once = keys[often], score[often]
+        gamma = once + _exponentials(part, samples, 1)
+        rest = _exponentials(part, samples, 2)
+        rate = np.log(gamma / once) + rest  # the other gamma variable; rest / rate is uniform
+        step = np.floor((np.log(weights[often])[:, None] + rest) / rate)
+        score[often] = gamma * np.exp(rest - rate * (step + 1))
+        marks[often] = _mixed(part ^ _mixed(step.astype(np.uint64) + np.uint64(1))) >> np.uint64(48)
+    bits &= ~np.uint64(0xFFFF)
+    bits |= marks
+    return score
 
 
 class Sampler:
@@ -57,48 +84,60 @@ class Sampler:
         self.rows: dict[tuple[bytes, int], int] = {}
         self.scores = np.empty((kept, samples))
 
-    def _places(self, words: list[tuple[bytes, int]]) -> list[int]:
-        """Rows of ``scores`` that hold the draws of ``words``, at most ``kept`` of them."""
+    def _draw(self, words: list[tuple[bytes, int]]) -> None:
+        """Make ``scores`` hold the draws of ``words``, of which there are at most ``kept``."""
         new = [w for w in words if w not in self.rows]
         if len(self.rows) + len(new) > self.kept:
             self.rows, new = {}, words
         start = len(self.rows)
-        for at in range(0, len(new), 1024):
-            part = new[at : at + 1024]
+        for at in range(0, len(new), 512):
+            part = new[at : at + 512]
             self.scores[start + at : start + at + len(part)] = draws(part, self.samples)
         self.rows.update((w, start + i) for i, w in enumerate(new))
-        return [self.rows[w] for w in words]
 
     def fingerprints(self, texts: list[str]) -> list[bytes]:
         """The marks of each text's winners, as little-endian unsigned 16-bit integers."""
         weighted = [list(Counter(t.encode().split()).items()) for t in texts]
-        news = {w for words in weighted for w in words} if sum(map(len, weighted)) <= self.kept else ()
-        if news:
-            self._places(list(news))
-        return [self._fingerprint(words) for words in weighted]
+        together = set().union(*weighted)
+        at_once = len(together) <= self.kept
+        if at_once:
+            self._draw(list(together))
+        return [self._fingerprint(words, drawn=at_once) for words in weighted]
 
-    def _fingerprint(self, words: list[tuple[bytes, int]]) -> bytes:
+    def _fingerprint(self, words: list[tuple[bytes, int]], drawn: bool) -> bytes:
         best = np.full(self.samples, np.inf)
         for at in range(0, len(words), self.kept // 8):
-            part = self._places(words[at : at + self.kept // 8])
-            np.minimum(best, self.scores[part].min(axis=0), out=best)
+            part = words[at : at + self.kept // 8]
+            if not drawn:
+                self._draw(part)
+            np.minimum(best, self.scores[[self.rows[w] for w in part]].min(axis=0), out=best)
         return (best.view(np.uint64) & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
 
-def fingerprint(text: Column, samples: int = SAMPLES) -> Column:
-    """Column expression: the fingerprint of ``text``, two bytes a sample.
+def fingerprints(*texts: Column, samples: int = SAMPLES) -> Column:
+    """Column expression: an array with the fingerprint of each of ``texts``, two bytes a sample.
 
     Words are what white space of ASCII parts.  NULL, empty and blank texts have no words and share the
     fingerprint of zeros, so they are alike.
     """
 
-    @F.arrow_udf("binary")
-    def marks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<binary>")
+    def marks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         sampler = Sampler(samples)
-        for batch in slices(batches):
-            yield pa.array(sampler.fingerprints([t or "" for t in batch.to_pylist()]), pa.binary())
+        for batch in batches:
+            batch = batch if isinstance(batch, tuple) else (batch,)  # Spark passes a single column as it is
+            for at in range(0, len(batch[0]), SLICE_ROWS):
+                given = [[t or "" for t in column.slice(at, SLICE_ROWS).to_pylist()] for column in batch]
+                different = list(set().union(*given))
+                marked = dict(zip(different, sampler.fingerprints(different)))
+                yield pa.array([[marked[t] for t in row] for row in zip(*given)], pa.list_(pa.binary()))
 
-    return marks(text)
+    return marks(*texts)
+
+
+def fingerprint(text: Column, samples: int = SAMPLES) -> Column:
+    """Column expression: the fingerprint of one text."""
+    return fingerprints(text, samples=samples)[0]
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -47,7 +47,7 @@ def test_odd_rows_and_empty_table(spark):
 
 def test_comparison_columns(spark):
     texts = spark.createDataFrame(
-        [(1, "a b c d", "a b c x", 2), (2, "q r s t", "q r s t", 1)], "doc_id long, text string, edited string, next_id long"
+        [(1, "a b c d", "a b c x", "q r s t"), (2, "q r s t", "q r s t", "a b c d")], "doc_id long, text string, edited string, next_text string"
     )
     first, second = queries.compared_fingerprints(texts).orderBy("doc_id").collect()
     assert first["n_chars"] == 7 and 0.3 < first["near_edited"] < 0.9 and first["near_next"] == second["near_next"] < 0.1
