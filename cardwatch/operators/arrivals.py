@@ -1,12 +1,14 @@
-"""How feeds arrive: late rows, late files, per-file load counts and the blacklist as of a date."""
+"""How feeds arrive: late rows, late and missing files, per-file load counts and the blacklist as of a date."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.schemas import FEED_TRANSACTIONS
+from cardwatch.session import materialize
 from cardwatch.sources.feeds import parse_lines, route_feeds
 
 
@@ -57,3 +59,30 @@ def blacklisted_passports(blacklist: DataFrame, as_of: dt.date) -> DataFrame:
         .groupBy("passport_num")
         .agg(F.min("batch_date").alias("first_listed"), F.count(F.lit(1)).alias("times_listed"))
     )
+
+
+def transaction_feed_gaps(listing: DataFrame) -> DataFrame:
+    """Branches without a transaction file for a business day on which others sent one.
+
+    ``listing`` has the ``path`` of every file; the branch is its second folder.  A day is a business day when
+    any branch sent a file for it.  Days before a branch's first file are no gaps; days after its last are.
+    Business days are numbered, so that gaps follow from neighbouring files without a join by range.
+    """
+    counted = route_feeds(listing).where(
+        (F.col("feed") == FEED_TRANSACTIONS) & F.col("batch_date").isNotNull() & (F.size(F.split("path", "/")) > 2)
+    )
+    sent = counted.select(F.split_part("path", F.lit("/"), F.lit(2)).alias("branch"), "batch_date").distinct()
+    days = materialize(
+        sent.groupBy("batch_date").agg(F.count(F.lit(1)).alias("sent_by"))
+        .withColumn("place", F.row_number().over(Window.orderBy("batch_date"))),  # one row per business day
+        "business_days",
+    )
+    last = days.agg(F.coalesce(F.max("place"), F.lit(0))).first()[0]
+    following = F.lead("place", 1, last + 1).over(Window.partitionBy("branch").orderBy("place"))
+    gaps = (
+        sent.join(days.select("batch_date", "place"), "batch_date")
+        .select("branch", F.col("batch_date").alias("last_sent"), "place", following.alias("following"))
+        .where(F.col("following") > F.col("place") + 1)
+        .select("branch", "last_sent", F.explode(F.sequence(F.col("place") + 1, F.col("following") - 1)).alias("place"))
+    )
+    return gaps.join(days, "place").select("branch", "batch_date", "sent_by", "last_sent")

@@ -7,16 +7,21 @@ jobs only wire inputs to operators with the review's parameters
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.operators import arrivals, checks, fraud, settled
+from cardwatch.operators import arrivals, checks, compromise, fraud, matching, settled, spending
 from cardwatch.operators import history as hist
 from cardwatch.plans import daily
 from cardwatch.plans import params as P
 from cardwatch.plans.history import apply_workbooks, history_or_empty, load_history
 from cardwatch.plans.intake import Intake
+from cardwatch.plans.profiles import DailyProfiles
+from cardwatch.plans.statements import StatementTable
+from cardwatch.plans.statements import card_statements as statement_lines
 from cardwatch.plans.store import VersionedTable, refresh_dimension
 from cardwatch.session import scratch_path
 from cardwatch.sources.bank import BankInputs
@@ -162,6 +167,41 @@ def fraud_exposure(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def common_fraud_terminals(spark: SparkSession, root: str) -> DataFrame:
+    """Terminals that the cards behind both fraud rules share more often than chance explains."""
+    b = BankInputs(spark, root)
+    flagged = fraud.cards_of_expired_accounts(b.cards(), b.accounts(), b.clients(), P.AS_OF).select("card_num").unionByName(
+        fraud.cards_of_invalid_clients(b.cards(), b.accounts(), b.clients(), b.blacklist(), P.AS_OF).select("card_num")
+    )
+    return compromise.common_fraud_terminals(settled_transactions(spark, root), flagged)
+
+
+def likely_blacklist_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Clients whose passport is one character away from a blacklisted one."""
+    b = BankInputs(spark, root)
+    return matching.likely_blacklist_matches(b.clients(), b.blacklist())
+
+
+def card_spending_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cards whose typical amount has risen since the middle of the month, and since when."""
+    return spending.spending_changes(settled_transactions(spark, root), P.SPENDING_SINCE)
+
+
+def card_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every card's monthly statements, written to a table that is laid out by card."""
+    lines = statement_lines(settled_transactions(spark, root), BankInputs(spark, root).cards(), build_terminal_history(spark, root))
+    table = StatementTable(spark, f"card_statements_{uuid.uuid4().hex[:12]}")
+    table.write(lines)
+    return table.read()
+
+
+def period_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Cards and amounts of every period, from one summary per business date."""
+    profiles = DailyProfiles(spark, scratch_path(spark, "daily_profiles"))
+    profiles.load(BankInputs(spark, root).transactions())
+    return profiles.periods()
+
+
 # ---------------------------------------------------------------- terminal history
 
 
@@ -315,6 +355,11 @@ def late_landed_files(spark: SparkSession, root: str) -> DataFrame:
     return arrivals.late_landed_files(BankInputs(spark, root).landing_files())
 
 
+def transaction_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Branches that sent no transaction file for a business day on which others did."""
+    return arrivals.transaction_feed_gaps(BankInputs(spark, root).branch_landings())
+
+
 def parse_transactions(spark: SparkSession, root: str) -> DataFrame:
     return valid_transactions(BankInputs(spark, root).transaction_feed(), keep_source=True)
 

@@ -16,3 +16,5 @@ TERMINALS_AT = dt.datetime(2024, 3, 18, 12, 0, 0)
 MONTH_START = dt.date(2024, 3, 1)
 MONTH_END = dt.date(2024, 3, 31)
 BACKFILL_REPORT_HOUR = 23
+# From this day on a card's spending is compared with what it was before.
+SPENDING_SINCE = dt.date(2024, 3, 15)

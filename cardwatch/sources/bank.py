@@ -24,6 +24,7 @@ TERMINAL_FEED = "terminal_feed"
 BLACKLIST_FEED = "blacklist_feed"
 LANDING_FILES = "landing_files"
 LANDING_CONTENTS = "landing_contents"
+BRANCH_LANDINGS = "branch_landings"
 
 
 @dataclass
@@ -56,6 +57,10 @@ class BankInputs:
         """Landed files with their bytes: ``path, content``."""
         return read_table(self.spark, self.root, LANDING_CONTENTS)
 
+    def branch_landings(self) -> DataFrame:
+        """Listing of the files that all branches sent: ``path, size_bytes, modified_ts``."""
+        return read_table(self.spark, self.root, BRANCH_LANDINGS)
+
     def transactions(self) -> DataFrame:
         """Valid, typed transactions with their file's business date."""
         return valid_transactions(self.transaction_feed())

@@ -13,7 +13,7 @@ from tests.conftest import data_root
 
 TABLES = [
     "bank_clients", "bank_accounts", "bank_cards", "transaction_feed",
-    "terminal_feed", "blacklist_feed", "landing_files",
+    "terminal_feed", "blacklist_feed", "landing_files", "branch_landings",
 ]
 SLOW = {"backfill_daily_loads"}
 
