@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 import unicodedata
 from functools import cached_property
 
@@ -21,6 +22,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 WHITE_SPACE = frozenset("\t\n\v\f\r \x85\xa0     　") | {chr(c) for c in range(0x2000, 0x200B)}
 
 
+#: A run of white space so long that the pattern, which looks for its last character, might exhaust its stack.
+_LONG_BLANKS = re.compile(f"[{''.join(sorted(WHITE_SPACE))}]{{10000,}}")
+
+
 class Vocabulary:
     """Ranks and special tokens of a vocabulary; small enough to broadcast (about 1 MB)."""
 
@@ -65,6 +70,30 @@ class Vocabulary:
 
         return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=self.special)
 
+    @cached_property
+    def _single_piece(self):
+        """An encoder that takes any text as one match of the pattern."""
+        import tiktoken
+
+        return tiktoken.Encoding("piece", pat_str=r"[\s\S]+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode(self, text: str):
+        """Token ids of ``text`` as an array; special strings become their tokens.
+
+        The pattern takes a run of white space before other text but for its last character, and one at the end
+        whole.  Very long runs are encoded so without the pattern.
+        """
+        import numpy as np
+
+        parts, at = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts.append(self.encoding.encode_to_numpy(text[at : run.start()], allowed_special="all"))
+            parts.append(self._single_piece.encode_to_numpy(text[run.start() : end], disallowed_special=()))
+            at = end
+        last = self.encoding.encode_to_numpy(text[at:], allowed_special="all")
+        return np.concatenate([*parts, last]) if parts else last
+
     @cached_property
     def token_bytes(self):
         """Length in bytes of each token id."""

@@ -24,10 +24,9 @@ WINDOW_CHARS = 32
 
 def encode_text(vocabulary: Vocabulary, text: str, leaf: int = LEAF_CHARS, window: int = WINDOW_CHARS) -> np.ndarray:
     """Token ids of ``text`` as unsigned 32-bit integers."""
-    encoding = vocabulary.encoding
 
     def encode(start: int, end: int) -> np.ndarray:
-        return encoding.encode_to_numpy(text[start:end], disallowed_special=()).astype("<u4")
+        return vocabulary.encode(text[start:end]).astype("<u4")
 
     def tree(start: int, end: int) -> np.ndarray:
         if end - start <= leaf:

@@ -97,11 +97,14 @@ def find_secrets(vocabulary: Vocabulary, text: str, limit: float = MAX_CHARS_PER
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     long = list(_LONG.finditer(text))
     found += [("hex", *h.span()) for m in long for h in _HEX.finditer(text, *m.span())]
-    known = sorted(found, key=lambda x: x[1])
+    known, passed, over = sorted(found, key=lambda x: x[1]), 0, []
     for m in long:
+        while passed < len(known) and known[passed][1] < m.end():
+            over.append(known[passed])
+            passed += 1
+        over = [x for x in over if m.start() < x[2]]
         if _HARMLESS.fullmatch(m[0]):
             continue
-        over = [x for x in known if x[1] < m.end() and m.start() < x[2]]
         for start, end in _uncovered(text, *m.span(), over):
             part = text[start:end]
             if _HARMLESS.fullmatch(part):

@@ -3,8 +3,10 @@
 Documents with the same link key, such as copies of a text, are neighbours.  Balanced label
 propagation starts from a placement by hash.  In each round a join brings every linked document
 its group's fullest shard with room left, and it moves there if more neighbours are there than
-around it, or as many and more room.  Quotas hold back what would overfill a shard.  Documents without neighbours go
-wherever they are needed, so after the last round they even out the counts exactly.
+around it, or as many and more room.  Quotas, somewhat above an equal share so that there is always room
+to move, hold back what would overfill a shard.  After the last round the counts are evened out exactly:
+documents without neighbours leave a shard in excess first, then groups, one after another, so that only
+those at the borders are cut.
 
 A group larger than a shard fills one shard after another.  Rows of a group are never gathered;
 the driver sees counts per pair of shards only.
@@ -21,6 +23,10 @@ from cardwatch.operators.ids import number_rows
 from cardwatch.session import materialize
 
 ROUNDS = 10
+#: How far a shard may fill beyond its share while groups move; the last step gives the excess away by whole groups.
+MOVING_ROOM = 1.25
+#: A group is large from this part of a shard on.  Large groups are placed first, within the exact shares.
+LARGE_GROUP = 16
 
 
 def _counts(rows: DataFrame, shards: int) -> list[int]:
@@ -104,19 +110,22 @@ def balanced_shards(rows: DataFrame, id_col: str, group_col: str, shards: int =
         ),
         "unsharded",
     )
-    several = materialize(
-        packed.where(F.col("group").isNotNull()).groupBy("group").count().where("count > 1").select("group", F.lit(True).alias("linked")),
-        "linked_groups",
-    )
-    packed = materialize(packed.join(several, "group", "left").withColumn("linked", F.col("linked").isNotNull()), "linked")
     total = packed.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    placed = propagate(packed.where("linked"), quotas, rounds).unionByName(packed.where("NOT linked"))
-
-    # Number each shard's rows, linked ones first; those past its quota fill the gaps of other shards.
-    placed = materialize(placed.withColumn("alone", ~F.col("linked")), "placed")
+    groups = packed.where(F.col("group").isNotNull()).groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    packed = packed.join(materialize(groups, "linked_groups"), "group", "left")
+    # 0: part of a group that takes much of a shard, 1: of another one, 2: without neighbours.
+    kind = F.when(F.col("size") * LARGE_GROUP > total / shards, 0).when(F.col("size").isNotNull(), 1).otherwise(2)
+    packed = materialize(packed.withColumn("kind", kind).drop("size"), "linked")
+    large = propagate(packed.where("kind = 0"), quotas, rounds)
+    moving = [math.ceil(MOVING_ROOM * (quota - n)) for quota, n in zip(quotas, _counts(large, shards))]
+    small = propagate(packed.where("kind = 1"), moving, rounds)
+    placed = large.unionByName(small).unionByName(packed.where("kind = 2"))
+
+    # Number each shard's rows, large groups first; those past its quota fill the gaps of other shards.
+    placed = materialize(placed, "placed")
     sizes = _counts(placed, shards)
-    numbered, _ = number_rows(placed, ["shard", "alone", "group", "id"], 0, "place")
+    numbered, _ = number_rows(placed, ["shard", "kind", "group", "id"], 0, "place")
     place = F.col("place") - _by_number([sum(sizes[:s]) for s in range(shards)], F.col("shard"))
     over = [max(0, n - quota) for n, quota in zip(sizes, quotas)]
     spare = place - _by_number(quotas, F.col("shard")) + _by_number([sum(over[:s]) for s in range(shards)], F.col("shard"))

@@ -27,11 +27,11 @@ def count_tokens(vocabulary: Vocabulary, text: str, chunk: int = CHUNK_CHARS, ov
     encoding, special = vocabulary.encoding, tuple(vocabulary.special)
 
     def encode(start: int, end: int) -> tuple[list[int], list[int]]:
-        ids = encoding.encode(text[start:end], allowed_special="all")
+        ids = vocabulary.encode(text[start:end]).tolist()
         return ids, [start + at for at in encoding.decode_with_offsets(ids)[1]]
 
     if len(text) <= chunk:
-        return len(encoding.encode(text, allowed_special="all"))
+        return len(vocabulary.encode(text))
     total, start, end = 0, 0, chunk
     ids, offsets = encode(start, end)
     since = 0  # tokens of this chunk before `since` were counted with the previous one

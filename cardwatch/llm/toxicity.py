@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -84,7 +86,10 @@ class Lexicon:
             else:
                 found.append((start, weight))
         if allowed:
-            found = [(at, w) for at, w in found if not any(a <= at < b for a, b in allowed)]
+            allowed.sort()
+            starts = [a for a, _ in allowed]
+            reach = list(accumulate((b for _, b in allowed), max))  # how far the exceptions up to each one go
+            found = [(at, w) for at, w in found if not (i := bisect_right(starts, at)) or reach[i - 1] <= at]
         return found
 
     def density(self, text: str) -> float:

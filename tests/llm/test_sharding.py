@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from cardwatch.llm.sharding import balanced_shards
 
 ROWS = "doc_id long, key string, shard string, slot string"
@@ -52,3 +54,15 @@ def test_odd_rows(spark):
     _check_places(balanced_shards(rows, "doc_id", "key", shards=3).collect(), 3, 6)
     assert _sharded(spark, ["only"])[0]["slot"] == 0
     assert balanced_shards(rows.limit(0), "doc_id", "key").count() == 0
+
+
+@pytest.mark.parametrize("size,groups", [(2, 2000), (10, 400)])
+def test_groups_stay_whole_where_every_row_is_linked(spark, size, groups):
+    rows = spark.range(size * groups).selectExpr("id AS doc_id", f"CAST(id % {groups} AS string) AS text")
+    got = balanced_shards(rows, "doc_id", "text").collect()
+    shards = {}
+    for r in got:
+        shards.setdefault(r["text"], set()).add(r["shard"])
+    counts = Counter(r["shard"] for r in got)
+    assert max(counts.values()) - min(counts.values()) <= 1
+    assert sum(len(s) > 1 for s in shards.values()) <= groups / 100
