@@ -28,7 +28,10 @@ KEPT_DRAWS = 1 << 17
 def _exponentials(keys: np.ndarray, samples: int, which: int) -> np.ndarray:
     """Exponential variables that depend on the key, the sample and ``which`` of a word's variables it is."""
     x = keys ^ _mixed(np.arange(which * samples + 1, (which + 1) * samples + 1, dtype=np.uint64))
-    x = _mixed(x)
+    # Keys are hashes already, and only the upper bits are used, so less mixing than below will do.
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0x94D049BB133111EB)
     x >>= np.uint64(11)
     u = x.astype(np.float64)
     u += 0.5
@@ -86,7 +89,7 @@ class Sampler:
 
     def _draw(self, words: list[tuple[bytes, int]]) -> None:
         """Make ``scores`` hold the draws of ``words``, of which there are at most ``kept``."""
-        new = [w for w in words if w not in self.rows]
+        new = words if not self.rows else [w for w in words if w not in self.rows]
         if len(self.rows) + len(new) > self.kept:
             self.rows, new = {}, words
         start = len(self.rows)
@@ -110,7 +113,7 @@ class Sampler:
             part = words[at : at + self.kept // 8]
             if not drawn:
                 self._draw(part)
-            np.minimum(best, self.scores[[self.rows[w] for w in part]].min(axis=0), out=best)
+            np.minimum(best, self.scores.take([self.rows[w] for w in part], axis=0).min(axis=0), out=best)
         return (best.view(np.uint64) & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
 
