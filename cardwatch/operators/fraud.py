@@ -425,3 +425,48 @@ def new_findings(
     return new.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))).select(
         "found.event_dt", "passport", "fio", "phone", "event_type", stamp.alias("report_dt"), "as_of"
     )
+
+
+def late_findings(
+    transactions: DataFrame, cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame,
+    start: dt.date, end: dt.date,
+) -> DataFrame:
+    """Findings that the report of a day from ``start`` to ``end`` missed, or dated too late, for want of a file.
+
+    A day's report knows the transactions in files dated up to that day.  It should also have known
+    those that had happened by then but came in a later or undated file.  One row per day, rule and
+    passport where this changes the first hit: ``reported_dt`` (NULL where the report lacks the
+    passport), ``actual_dt``, and the date of the file that brings it (``known_from``, NULL if undated).
+
+    Both first hits only change on days when a file, a transaction or a flag is new.  They are carried
+    from one such day to the next, and only days on which they differ are written out.
+    """
+    arrived = transactions.groupBy("card_num", "batch_date", F.to_date("trans_date").alias("day")).agg(
+        F.min("trans_date").alias("event_dt")
+    )
+    flagged = materialize(flagged_since(cards, accounts, clients, blacklist), "flagged_cards")
+    hit = F.struct("event_dt", F.isnull("batch_date").alias("undated"), "batch_date")
+    views = F.array(
+        F.struct(F.col("batch_date").alias("seen"), F.col("event_dt").alias("reported"), F.lit(None).alias("actual")),
+        F.struct(F.least("batch_date", "day").alias("seen"), F.lit(None).alias("reported"), hit.alias("actual")),
+    )
+    changes = (
+        arrived.withColumn("view", F.explode(views))
+        .where(F.col("view.seen") <= F.lit(end))
+        .join(flagged.where(F.col("flagged_from") <= F.lit(end)), "card_num")
+        .groupBy("event_type", "passport", F.greatest("flagged_from", "view.seen", F.lit(start)).alias("since"))
+        .agg(F.min("view.reported").alias("reported"), F.min("view.actual").alias("actual"))
+    )
+    days = Window.partitionBy("event_type", "passport").orderBy("since")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    standing = changes.select(
+        "event_type", "passport", "since",
+        F.coalesce(F.date_sub(F.lead("since").over(days), 1), F.lit(end)).alias("until"),
+        F.min("reported").over(so_far).alias("reported_dt"),
+        F.min("actual").over(so_far).alias("actual"),
+    )
+    wrong = standing.where(F.col("reported_dt").isNull() | (F.col("actual.event_dt") < F.col("reported_dt")))
+    return wrong.select(
+        F.explode(F.sequence("since", "until")).alias("as_of"), "passport", "event_type", "reported_dt",
+        F.col("actual.event_dt").alias("actual_dt"), F.col("actual.batch_date").alias("known_from"),
+    )

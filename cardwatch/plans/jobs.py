@@ -140,6 +140,14 @@ def fraud_report_new_findings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def findings_missed_by_late_files(spark: SparkSession, root: str) -> DataFrame:
+    """Findings that each day's report of the month missed or dated too late, as transactions came in later files."""
+    b = BankInputs(spark, root)
+    return fraud.late_findings(
+        b.transactions(), b.cards(), b.accounts(), b.clients(), b.blacklist(), P.MONTH_START, P.MONTH_END
+    )
+
+
 def settled_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Every transaction once, in its latest state."""
     return settled.settled_transactions(BankInputs(spark, root).transactions())

@@ -142,3 +142,27 @@ def test_report_from_card_firsts_equals_report_from_hits(bank):
     direct = fraud.fraud_report(tx, cards, accounts, clients, blacklist, AS_OF, RUN)
     via_state = fraud.fraud_report_from_card_firsts(fraud.card_firsts(tx), cards, accounts, clients, blacklist, AS_OF, RUN)
     assert sorted(tuple(r) for r in direct.collect()) == sorted(tuple(r) for r in via_state.collect())
+
+
+def test_findings_that_later_files_bring(spark, bank):
+    """One made-up card: seen late, then earlier still in an undated file, then in time."""
+    _, cards, accounts, clients, blacklist = bank
+    rows = [
+        ("k1", t(1, 12, 9), d(1, 17)),  # happened on the 12th, known on the 17th
+        ("k1", t(1, 16, 9), d(1, 16)),
+        ("k1", t(1, 18, 9), None),
+        ("k4", t(1, 10, 9), None),  # its client is blacklisted from the 14th, its file has no date
+        ("k4", t(1, 10, 9), d(1, 16)),
+    ]
+    tx = spark.createDataFrame(
+        [(str(i), ts, None, card, "PAYMENT", "SUCCESS", "T1", batch) for i, (card, ts, batch) in enumerate(rows)],
+        schemas.TRANSACTIONS,
+    )
+    found = fraud.late_findings(tx, cards, accounts, clients, blacklist, d(1, 14), d(1, 20))
+    assert sorted(map(tuple, found.collect())) == [
+        (d(1, 14), "P4", "passport", None, t(1, 10, 9), d(1, 16)),
+        (d(1, 15), "P1", "account", None, t(1, 12, 9), d(1, 17)),
+        (d(1, 15), "P4", "passport", None, t(1, 10, 9), d(1, 16)),
+        (d(1, 16), "P1", "account", t(1, 16, 9), t(1, 12, 9), d(1, 17)),
+    ]
+    assert fraud.late_findings(tx.limit(0), cards, accounts, clients, blacklist, d(1, 14), d(1, 20)).isEmpty()
