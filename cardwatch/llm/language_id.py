@@ -6,13 +6,14 @@ it never followed there, an escape is paid and the next shorter context is asked
 equal chance for all 256 bytes.  The language with the shortest code for the whole text wins.
 
 The statistics are frozen after training, so the cost of a byte depends only on the three
-bytes before it.  ``LanguageModel`` lays all costs out in one table and scoring is a lookup.
+bytes before it.  ``LanguageModel`` holds costs only for what a language has seen, so all contexts
+fit however many languages there are.  The different four-byte runs of many texts are looked up
+once each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,56 +26,67 @@ from cardwatch.llm.shared import Shared, slices
 ORDER = 3
 START = b"\n" * ORDER  # what stands before a text
 SLICE_BYTES = 1 << 20
+UNSEEN_BITS = 8.0  # a byte that a language has never seen
 UNDETERMINED = "und"
 
 
 class LanguageModel:
     """Code lengths in bits by context, byte and language.
 
-    ``byte_class`` numbers the bytes seen in training (others share class 0), ``contexts`` has
-    the classes of each kept context, padded on the left with -1, and ``bits`` its costs.
+    ``levels`` has four arrays for each context length, shortest first: what was seen (context and
+    next byte), its cost, the contexts, and the cost of an escape from them.  Bytes are packed into a
+    number, which is multiplied by the count of languages and added to the language's own number.
     """
 
-    def __init__(self, languages: list[str], byte_class: np.ndarray, contexts: np.ndarray, bits: np.ndarray):
-        self.languages, self.byte_class, self.contexts, self.bits = languages, byte_class, contexts, bits
-
-    def __getstate__(self):
-        return {k: getattr(self, k) for k in ("languages", "byte_class", "contexts", "bits")}
-
-    @cached_property
-    def deepest(self) -> np.ndarray:
-        """Row of the longest kept context for every three preceding byte classes."""
-        size = int(self.byte_class.max()) + 1
-        rows = np.zeros((size,) * ORDER, dtype=np.int32)
-        a, b, c = self.contexts.T
-        for length in range(1, ORDER + 1):
-            at = np.flatnonzero((self.contexts >= 0).sum(axis=1) == length)
-            if length == 1:
-                rows[:, :, c[at]] = at
-            elif length == 2:
-                rows[:, b[at], c[at]] = at
-            else:
-                rows[a[at], b[at], c[at]] = at
-        return rows.ravel()
-
-    def code_lengths(self, text: str) -> np.ndarray:
-        """Bits that each language needs for the whole text."""
-        total, size = np.zeros(len(self.languages)), int(self.byte_class.max()) + 1
-        classes = self.byte_class[np.frombuffer(START + text.encode(), np.uint8)]
-        for at in range(ORDER, len(classes), SLICE_BYTES):
-            now = classes[at - ORDER : at + SLICE_BYTES]
-            before = (now[:-3] * size + now[1:-2]) * size + now[2:-1]
-            total += self.bits[self.deepest[before], now[3:]].sum(axis=0, dtype=np.float64)
+    def __init__(self, languages: list[str], levels: list[tuple[np.ndarray, ...]]):
+        self.languages, self.levels = languages, levels
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """Bits for the last of each four packed bytes after the other three, by language."""
+        number = np.arange(len(self.languages))
+        bits = np.full((len(grams), len(number)), UNSEEN_BITS)
+        for length, (seen, cost, contexts, escape) in enumerate(self.levels):
+            end = grams & (1 << 8 * (length + 1)) - 1
+            place, found = _find(seen, end[:, None] * len(number) + number)
+            out, known = _find(contexts, (end >> 8)[:, None] * len(number) + number)
+            bits = np.where(found, cost[place], bits + np.where(known, escape[out], 0))
+        return bits
+
+    def code_lengths(self, texts: list[str]) -> np.ndarray:
+        """Bits that each language needs for each whole text: a row per text, a column per language."""
+        padded = [START + text.encode() for text in texts]
+        data, ends = np.frombuffer(b"".join(padded), np.uint8), np.cumsum([len(p) for p in padded])
+        total = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(data) - ORDER, SLICE_BYTES):
+            grams = _packed(data[at : at + SLICE_BYTES + ORDER])
+            place = np.arange(at, at + len(grams))
+            text = np.searchsorted(ends, place, side="right")
+            within = place + ORDER < ends[text]
+            distinct, which = np.unique(grams[within], return_inverse=True)
+            costs = self.costs(distinct.astype(np.int64))
+            for k in range(len(self.languages)):
+                total[:, k] += np.bincount(text[within], costs[which, k], minlength=len(texts))
         return total
 
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands in sorted ``keys``, and whether it is there at all."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
+
+
+def _packed(data: np.ndarray) -> np.ndarray:
+    """Every four neighbouring bytes as one number."""
+    b = data.astype(np.uint32)
+    return b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
+
+
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each four bytes follow each other, by language, over the rows of one task."""
     found: dict[str, list[np.ndarray]] = {}
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            b = np.frombuffer(START + text.encode(), np.uint8).astype(np.uint32)
-            found.setdefault(lang, []).append(b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:])
+            found.setdefault(lang, []).append(_packed(np.frombuffer(START + text.encode(), np.uint8)))
     for lang, grams in found.items():
         gram, n = np.unique(np.concatenate(grams), return_counts=True)
         yield pa.RecordBatch.from_arrays(
@@ -85,12 +97,9 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-    per_language: int = 200, table_mb: int = 32,
+    per_language: int = 200,
 ) -> LanguageModel | None:
-    """Fit a model on about ``per_language`` documents of each language; None when there are none.
-
-    ``table_mb`` bounds the cost table: the most frequent contexts are kept.
-    """
+    """Fit a model on about ``per_language`` documents of each language; None when there are none."""
     sample = labelled_sample(docs.where(F.length(text_col) > 0), lang_col, id_col, per_language)
     counts = (
         sample.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -103,52 +112,18 @@ def train(
         return None
     languages = sorted(counts["lang"].unique().to_pylist())
     lang = np.searchsorted(np.array(languages), np.array(counts["lang"].to_pylist()))
-    gram, n = counts["gram"].to_numpy(), counts["n"].to_numpy().astype(np.float64)
-    seen = np.unique(gram & 255)
-    byte_class = np.zeros(256, dtype=np.int32)
-    byte_class[seen] = np.arange(1, len(seen) + 1)
-    byte_class[ord("\n")] = byte_class[ord("\n")] or byte_class.max() + 1
-    size = int(byte_class.max()) + 1
-    past = np.stack([byte_class[gram >> shift & 255] for shift in (24, 16, 8)], axis=1)
-    symbol = byte_class[gram & 255]
-
-    room = max(1, table_mb * 2**20 // (4 * size * len(languages)))
-    contexts = [np.full((1, ORDER), -1)]
-    bits = np.full((1, size, len(languages)), 8.0, dtype=np.float32)
-    row_of = {(-1,) * ORDER: 0}
-    bits = _refine(bits, bits, np.zeros(len(gram), dtype=np.int64), symbol, lang, n)
-    for length in range(1, ORDER + 1):
-        known = past.copy()
-        known[:, : ORDER - length] = -1
-        distinct, at, = np.unique(known, axis=0, return_inverse=True)
-        at = at.ravel()
-        weight = np.bincount(at, n)
-        kept = np.argsort(-weight, kind="stable")[: max(0, room - len(bits))]
-        place = np.full(len(distinct), -1)
-        place[kept] = np.arange(len(kept))
-        shorter = distinct[kept].copy()
-        shorter[:, ORDER - length] = -1
-        parents = np.array([row_of.get(tuple(c), 0) for c in shorter.tolist()], dtype=np.int64)
-        use = place[at] >= 0
-        base = bits[parents]
-        deeper = _refine(base.copy(), base, place[at][use], symbol[use], lang[use], n[use])
-        row_of |= {tuple(c): len(bits) + i for i, c in enumerate(distinct[kept].tolist())}
-        contexts.append(distinct[kept])
-        bits = np.concatenate([bits, deeper])
-    return LanguageModel(languages, byte_class, np.concatenate(contexts), bits)
-
-
-def _refine(
-    bits: np.ndarray, shorter: np.ndarray, row: np.ndarray, symbol: np.ndarray, lang: np.ndarray, n: np.ndarray
-) -> np.ndarray:
-    """Costs in contexts whose next shorter ones cost ``shorter``, given counts ``n`` of what followed."""
-    count = np.zeros(bits.shape, dtype=np.float32)
-    np.add.at(count, (row, symbol, lang), n)
-    kinds = (count > 0).sum(axis=1, keepdims=True)
-    total = count.sum(axis=1, keepdims=True) + kinds
-    with np.errstate(divide="ignore", invalid="ignore"):
-        found, escape = -np.log2(count / total), -np.log2(kinds / total)
-    return np.where(kinds == 0, shorter, np.where(count > 0, found, escape + shorter)).astype(np.float32)
+    gram, n = counts["gram"].to_numpy(), counts["n"].to_numpy()
+    levels = []
+    for length in range(ORDER + 1):
+        end = gram & (1 << 8 * (length + 1)) - 1
+        seen, at = np.unique(end * len(languages) + lang, return_inverse=True)
+        times = np.bincount(at, n)
+        inside = (seen // len(languages) >> 8) * len(languages) + seen % len(languages)
+        contexts, at = np.unique(inside, return_inverse=True)
+        kinds = np.bincount(at)
+        total = np.bincount(at, times) + kinds
+        levels.append((seen, -np.log2(times / total[at]), contexts, -np.log2(kinds / total)))
+    return LanguageModel(languages, levels)
 
 
 def predicted_language(spark: SparkSession, text: Column, model: LanguageModel | None) -> Column:
@@ -163,8 +138,7 @@ def predicted_language(spark: SparkSession, text: Column, model: LanguageModel |
         languages = shared.value.languages
         for batch in slices(batches):
             names, scores = [], []
-            for text in batch:
-                bits = shared.value.code_lengths(text.as_py() or "")
+            for bits in shared.value.code_lengths([text.as_py() or "" for text in batch]):
                 best = int(bits.argmin())
                 names.append(languages[best])
                 scores.append(float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum()))

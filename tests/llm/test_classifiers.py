@@ -53,7 +53,21 @@ def test_code_lengths_follow_the_escape_rule(spark):
     for text in ("abc", "cab", "zab", "b"):
         padded = "\n\n\n" + text
         want = sum(bits(padded[i - 3 : i], padded[i]) for i in range(3, len(padded)))
-        assert abs(model.code_lengths(text)[0] - want) < 1e-3
+        assert abs(model.code_lengths(["x", text, ""])[1, 0] - want) < 1e-6
+
+
+def test_every_context_of_many_languages_counts(spark):
+    """Fifty made-up languages with letters of their own: each text costs what a model of its language alone says."""
+    rng = random.Random(8)
+    letters = [[chr(0x4E00 + 40 * k + i) for i in range(40)] for k in range(50)]
+    rows = [(i, "".join(rng.choices(letters[k], k=60)), f"l{k:02}") for k in range(50) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.train(docs)
+    for k in (0, 49):
+        alone = language_id.train(docs.where(docs.lang == f"l{k:02}"))
+        texts = ["".join(rng.choices(letters[k], k=30)) for _ in range(5)]
+        assert abs(model.code_lengths(texts)[:, k] - alone.code_lengths(texts)[:, 0]).max() < 1e-9
+        assert set(model.code_lengths(texts).argmin(axis=1)) == {k}
 
 
 def test_languages_of_odd_documents(spark):
