@@ -10,6 +10,9 @@ taken to be its last sentence, it is enough that the item as a whole shares most
 Most passages are turned away before any search.  Words found in many items cannot bring any
 item far; the index knows how far at most.  The search runs only where rarer words bring some
 item over the rest of the threshold, which is added up for all passages of a text at once.
+
+A large benchmark is searched as several indexes, one after another.  Words are counted over all
+items beforehand, so what is found does not depend on how they are divided.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -27,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm.shared import Shared, slices
+from cardwatch.session import materialize
 
 SHINGLE = 5
 OVERLAP = 0.8
@@ -49,30 +54,48 @@ def shingles(of: list[str]) -> set[tuple[str, ...]]:
     return {tuple(of[i : i + SHINGLE]) for i in range(max(1, len(of) - SHINGLE + 1))}
 
 
+@dataclass(frozen=True)
+class WordCounts:
+    """Of all items with words: how many there are, their mean and greatest length, and how many have a word."""
+
+    items: int
+    mean: float
+    longest: int
+    spread: dict[str, int]
+
+    @classmethod
+    def of(cls, texts: list[list[str]]) -> WordCounts:
+        sizes = [len(t) for t in texts]
+        spread = Counter(w for t in texts for w in set(t))
+        return cls(len(texts), sum(sizes) / max(1, len(sizes)), max(sizes, default=0), spread)
+
+
 class ItemIndex:
     """BM25 inverted index over items given as ``(id, question, answer)``.
 
     A posting's weight is its part of the item's full score, so every item scores 1 at most.
     With ``whole_counts``, an item also counts as found when question and answer taken together
-    are there, however the differences fall on the two.
+    are there, however the differences fall on the two.  ``counts`` covers all items where these are
+    only some of them.
     """
 
-    def __init__(self, items: list[tuple[Any, str, str]], least: float = SCORE, whole_counts: bool = False):
+    def __init__(
+        self, items: list[tuple[Any, str, str]], least: float = SCORE, whole_counts: bool = False,
+        counts: WordCounts | None = None,
+    ):
         self.least = least
         self.whole_counts = whole_counts
         self.ids = [str(item) for item, _, _ in items]
         self.parts = [(words(question), words(answer)) for _, question, answer in items]
-        texts = [Counter(question + answer) for question, answer in self.parts]
-        sizes = [sum(t.values()) for t in texts]
-        self.longest = max(sizes, default=0)
-        spread = Counter(w for t in texts for w in t)
-        mean = sum(sizes) / max(1, len(sizes))
+        texts = [question + answer for question, answer in self.parts]
+        counts = counts or WordCounts.of(texts)
+        self.longest = counts.longest
         self.postings: dict[str, list[tuple[int, float]]] = {}
-        for item, (text, size) in enumerate(zip(texts, sizes)):
+        for item, text in enumerate(texts):
             weight = {
-                w: math.log(1 + (len(texts) - spread[w] + 0.5) / (spread[w] + 0.5))
-                * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean))
-                for w, n in text.items()
+                w: math.log(1 + (counts.items - counts.spread[w] + 0.5) / (counts.spread[w] + 0.5))
+                * n * (K1 + 1) / (n + K1 * (1 - B + B * len(text) / counts.mean))
+                for w, n in Counter(text).items()
             }
             whole = sum(weight.values())
             for w, x in weight.items():
@@ -134,6 +157,7 @@ class ItemIndex:
     def search(self, query: set[str]) -> list[tuple[int, float]]:
         """All items that score at least the threshold for the words of ``query``, by block-max WAND."""
         lists = [(w, self.postings[w]) for w in sorted(query) if w in self.postings]
+        possible = self.least - 1e-9  # bounds are sums in another order than scores
         at = {w: 0 for w, _ in lists}
         found = []
         while True:
@@ -142,7 +166,7 @@ class ItemIndex:
             bound, last = 0.0, None
             for k, (w, _) in enumerate(lists):
                 bound += self.top[w]
-                if bound >= self.least:
+                if bound >= possible:
                     last = k
                     break
             if last is None:
@@ -156,13 +180,14 @@ class ItemIndex:
                 if place < len(p):
                     block_bound += self.blocks[w][place // BLOCK]
                     block_end = min(block_end, p[min(len(p), (place // BLOCK + 1) * BLOCK) - 1][0] + 1)
-            if block_bound >= self.least:
-                score = 0.0
+            if block_bound >= possible:
+                reached = []
                 for w, p in lists[: last + 1]:
                     at[w] = bisect_left(p, (pivot,), at[w])
                     if at[w] < len(p) and p[at[w]][0] == pivot:
-                        score += p[at[w]][1]
+                        reached.append(p[at[w]][1])
                         at[w] += 1
+                score = math.fsum(reached)
                 if score >= self.least:
                     found.append((pivot, score))
             else:  # no item can pass before the first of these blocks ends or another list begins
@@ -223,21 +248,31 @@ def item_indexes(
     """
     columns = [F.col(id_col).cast("string").alias("id"), F.col(question_col).alias("question")]
     columns.append((F.col(answer_col) if answer_col else F.lit(None).cast("string")).alias("answer"))
-    items = items.select(*columns)
-    parts = -(-items.count() // per_index)
+    items = items.select(*columns, _words_of(F.concat_ws(" ", "question", "answer")).alias("words")).where(F.size("words") > 0)
+    items = materialize(items.withColumn("hash", F.xxhash64("id", "question")), "benchmark_items")
+    size = F.size("words")
+    count, total, longest = items.agg(F.count(size), F.sum(size), F.max(size)).first()
+    said = items.select("hash", F.explode(F.array_distinct("words")).alias("word"))
+    spread = materialize(said.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "benchmark_words")
+    parts = -(-count // per_index)
     for part in range(parts):
-        rows = items.where(F.pmod(F.xxhash64("id", "question"), F.lit(parts)) == part).orderBy("id", "question").collect()
+        within = F.pmod("hash", F.lit(parts)) == part
+        rows = items.where(within).select("id", "question", "answer").orderBy("id", "question").collect()
         split = [
-            (r["id"], *((r["question"] or "", r["answer"] or "") if answer_col else _question_and_answer(r["question"] or "")))
+            (r["id"], *((r["question"] or "", r["answer"] or "") if answer_col else _question_and_answer(r["question"])))
             for r in rows
         ]
-        yield ItemIndex([x for x in split if words(x[1] + " " + x[2])], whole_counts=answer_col is None)
+        known = spread.join(said.where(within).select("word").distinct(), "word", "left_semi")
+        counts = WordCounts(count, total / count, longest, dict(map(tuple, known.collect())))
+        yield ItemIndex(split, whole_counts=answer_col is None, counts=counts)
 
 
-def leaks_column(spark: SparkSession, text: Column, indexes: list[ItemIndex]) -> Column:
-    """Column expression: the test items found in ``text``, as an array."""
-    found = [_leaks_of_index(text, Shared(spark, index)) for index in indexes]
-    return F.concat(*found) if found else F.array().cast(LEAKS)
+def _words_of(text: Column) -> Column:
+    @F.arrow_udf("array<string>")
+    def split(batch: pa.Array) -> pa.Array:
+        return pa.array([words(t.as_py()) for t in batch], pa.list_(pa.string()))
+
+    return split(text)
 
 
 def _leaks_of_index(text: Column, shared: Shared) -> Column:
@@ -257,6 +292,7 @@ def _leaks_of_index(text: Column, shared: Shared) -> Column:
 def contaminated(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None,
+    per_index: int = ITEMS_PER_INDEX,
 ) -> DataFrame:
     """One row per document and test item found in it, with score and overlaps.
 
@@ -265,12 +301,31 @@ def contaminated(
     items there are no rows; repeated documents and repeated items give repeated rows.  Other
     columns are ignored, so their names cannot clash.
     """
-    indexes = list(item_indexes(items, item_id_col, question_col, answer_col))
-    found = docs.select(
-        F.col(id_col), F.explode(leaks_column(docs.sparkSession, F.col(text_col), indexes)).alias("leak")
-    )
-    return found.select(
-        F.col(id_col),
-        F.col("leak.item").cast(items.schema[item_id_col].dataType).alias(item_id_col),
+    spark = docs.sparkSession
+    columns = [
+        F.col(id_col), F.col("leak.item").cast(items.schema[item_id_col].dataType).alias(item_id_col),
         "leak.score", "leak.question_overlap", "leak.answer_overlap",
-    )
+    ]
+    found = docs.select(F.col(id_col), F.explode(F.array().cast(LEAKS)).alias("leak")).select(*columns)
+    for index in item_indexes(items, item_id_col, question_col, answer_col, per_index):
+        shared = Shared(spark, index)
+        leaks = docs.select(F.col(id_col), F.explode(_leaks_of_index(F.col(text_col), shared)).alias("leak"))
+        found = found.unionByName(materialize(leaks.select(*columns), "benchmark_leaks"))
+        shared.release()
+    return found
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, text_col: str = "text",
+    item_id_col: str = "item_id", question_col: str = "text", answer_col: str | None = None,
+    per_index: int = ITEMS_PER_INDEX,
+) -> DataFrame:
+    """The documents that hold no test item, with all their columns; NULL and empty texts stay."""
+    shared = None
+    for index in item_indexes(items, item_id_col, question_col, answer_col, per_index):
+        if shared:
+            docs = materialize(docs, "uncontaminated")
+            shared.release()
+        shared = Shared(docs.sparkSession, index)
+        docs = docs.where(F.size(_leaks_of_index(F.col(text_col), shared)) == 0)
+    return docs

@@ -34,10 +34,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 LONG = 20
 _LONG = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{LONG},}}")
-#: MD5, SHA-1 and SHA-2 digests in hex, subresource digests, UUIDs, and plain numbers.
+#: MD5, SHA-1 and SHA-2 digests in hex, subresource digests, UUIDs, ULIDs, IPFS content ids, plain
+#: numbers, DNA and protein sequences, and formulas or paths of very short names.
 _HARMLESS = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-    r"|sha(?:256|384|512)-[A-Za-z0-9+/]+=*"
+    r"|sha(?:1|256|384|512)-[A-Za-z0-9+/]+=*"
+    r"|0[0-9A-HJKMNP-TV-Z]{25}|Qm[1-9A-HJ-NP-Za-km-z]{44}|baf[a-z2-7]{56}"
+    r"|[acgtun]+|[ACDEFGHIKLMNPQRSTVWY]+|(?:[A-Za-z0-9]{0,3}[+/_=-])+[A-Za-z0-9]{0,3}"
     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_-]+)"
 )
 #: What a long string is made of: a UUID, what stands between separators, or a ruled line.

@@ -25,6 +25,10 @@ class Shared:
     def __getstate__(self):
         return {"_sent": self._sent}
 
+    def release(self) -> None:
+        """Free the object everywhere, once no table that needs it is still to be computed."""
+        self._sent.destroy()
+
     @cached_property
     def value(self) -> Any:
         return pickle.loads(self._sent.value)

@@ -1,5 +1,6 @@
 """Test items in texts, found by the index as by comparing everything with everything."""
 
+import math
 import random
 
 from cardwatch.llm import decontamination as d
@@ -42,9 +43,52 @@ def test_planted_items_are_found_wherever_they_stand(spark):
     table = spark.createDataFrame(items, "item_id int, text string")
     got = d.contaminated(documents(spark, *texts), table)
     assert {(r["doc_id"], r["item_id"]) for r in got.collect()} >= want
-    one = next(d.item_indexes(table))
-    several = list(d.item_indexes(table, per_index=30))
-    assert len(several) == 3 and sorted(x for i in several for x in i.ids) == sorted(one.ids)
+    assert len(list(d.item_indexes(table, per_index=30))) == 3
+    docs = documents(spark, *texts)
+    split = d.contaminated(docs, table, per_index=30)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, got.collect()))
+    clean = {r["doc_id"] for r in docs.collect()} - {r["doc_id"] for r in got.collect()}
+    for per_index in (30, 100):
+        kept = d.drop_contaminated(docs, table, per_index=per_index)
+        assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == clean
+
+
+def test_leaks_equal_comparing_every_passage_with_every_item(spark):
+    """Without index or pruning: BM25 parts of each item by its definition, over all passages."""
+    rng = random.Random(3)
+    items = _items(rng, 40)
+    said = {i: d.words(t) for i, t in items}
+    mean, longest = sum(map(len, said.values())) / len(said), max(map(len, said.values()))
+
+    def weight(word, item):
+        having = sum(word in s for s in said.values())
+        n = said[item].count(word)
+        return math.log(1 + (len(said) - having + 0.5) / (having + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(said[item]) / mean))
+
+    weights = {i: {w: weight(w, i) for w in set(s)} for i, s in said.items()}
+    texts, want = [], set()
+    for doc in range(60):
+        planted = d.words(rng.choice(items)[1])
+        if doc % 2:  # a near copy
+            planted[rng.randrange(len(planted))] = "other"
+        texts.append(" ".join([_text(rng, rng.randint(0, 90)), *planted, _text(rng, rng.randint(0, 90))]))
+        text = d.words(texts[-1])
+        for at in range(0, len(text), longest):
+            passage = text[at : at + 2 * longest]
+            runs = {n: {tuple(passage[i : i + n]) for i in range(len(passage) - n + 1)} for n in range(1, 6)}
+
+            def share(part):
+                n = min(5, len(part))
+                own = {tuple(part[i : i + n]) for i in range(len(part) - n + 1)} if part else set()
+                return len(own & runs[n]) / len(own) if own else 1.0
+
+            for item, whole in items:
+                score = sum(x for w, x in weights[item].items() if w in passage) / sum(weights[item].values())
+                question, answer = (d.words(part) for part in whole.split(". "))
+                if score >= 0.6 and max(share(said[item]), min(share(question), share(answer))) >= 0.8:
+                    want.add((doc, item))
+    got = d.contaminated(documents(spark, *texts), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want and len(want) > 40
 
 
 def test_question_without_its_answer_is_no_leak(spark):

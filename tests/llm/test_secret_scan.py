@@ -1,6 +1,9 @@
 """Secrets by pattern and by token efficiency.  All credentials here are made up."""
 
 import os
+import random
+import re
+import string
 
 import pytest
 
@@ -63,6 +66,56 @@ def test_digests_and_identifiers_in_a_path_are_no_secrets(vocabulary):
     assert find_secrets(vocabulary, "Mul" + "-" * 20 + "+") == []
 
 
+@pytest.mark.parametrize(
+    "harmless",
+    [
+        "ACGTACGTTAGCCATGCATGCCATAG", "acgtacgttagccatgcatgccatag", "MKTAYIAKQRQISFVKSHFSRQLEERLGLI",
+        "x1+x2+x3+x4+x5+x6+x7=y1", "a/b/c/d/e/f/g/h/i/j/k/l", "01ARZ3NDEKTSV4RRFFQ69G5FAV",
+        "QmYwAPJzv5CZsnA625s3Xf2nemtYgPpHdWEz79ojWWU3Rk", "sha1-2jmj7l5rSw0yVb/vlWAYkK/YBwk=",
+    ],
+)
+def test_sequences_formulas_and_identifiers_are_no_secrets(vocabulary, harmless):
+    assert find_secrets(vocabulary, f"see {harmless} here") == []
+
+
+@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/"])
+def test_random_keys_are_found(vocabulary, alphabet):
+    rng = random.Random(4)  # made-up keys
+    keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(500)]
+    found = [find_secrets(vocabulary, f"key {k} end") for k in keys]
+    assert sum(any(kind == "random" for kind, _, _ in spans) for spans in found) >= 495
+
+
+def _known_forms(text):
+    """The three known forms by plain rules: every place is tried in turn, the next after the end of a match."""
+    rules = [
+        ("assign", r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", lambda m: len(m[2]) >= 8),
+        ("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
+        ("hex", r"[0-9a-f]+", lambda m: len(m[0]) >= 32),
+    ]
+    spans = []
+    for order, (kind, form, counts) in enumerate(rules):
+        at = 0
+        while at < len(text):
+            m = re.compile(form).match(text, at)
+            if m and counts(m):
+                spans.append((m.start(), order, kind, m.end()))
+            at = m.end() if m else at + 1
+    return [(kind, start, end) for start, _, kind, end in sorted(spans)]
+
+
+def test_known_forms_equal_plain_rules(vocabulary):
+    """Texts put together at random from made-up parts of credentials."""
+    rng = random.Random(6)
+    parts = [
+        "password", "Token", "api_key", "apikey", "secret", "=", ":", " ", "'", '"', "AKIA", "ABCDEFGH2345", "0123456789abcdef",
+        "deadbeef", "-", "/", "é", "K", "\n", "x.y=z", "hunter2hunter2",
+    ]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
+        assert [s for s in find_secrets(vocabulary, text) if s[0] != "random"] == _known_forms(text), text
+
+
 def test_odd_documents(spark, vocabulary):
     rows = scan_secrets(odd_documents(spark), vocabulary).collect()
     assert len(rows) == 6 and all(r["secrets"] == [] for r in rows)
