@@ -41,8 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    indexes = list(decontamination.item_indexes(spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
-    return docs.where(F.size(decontamination.leaks_column(spark, F.col("text"), indexes)) == 0)
+    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
