@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon that tolerates disguised spelling.
 
-Texts are folded first: lower case, letters of other scripts that look Latin, and digits that
-stand for letters all become one spelling.  An Aho-Corasick automaton then finds the lexicon's
+Texts are folded first: lower case, decorated letters, letters of other scripts that look Latin,
+and digits that stand for letters all become one spelling, and invisible characters go.  Accented
+letters stay, as they tell words apart.  An Aho-Corasick automaton then finds the lexicon's
 word beginnings in one pass; hits inside an exception phrase do not count.  The summed weights,
 divided by the square root of the number of words, give the score through a logistic curve.
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cached_property
@@ -37,16 +39,26 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 #: The digit 1 stands for i and for l, so both become i.
 MERGED = {"l": "i", "ӏ": "i"}
 
-_FOLD = str.maketrans(
-    {chr(0xFF01 + i): chr(0x21 + i) for i in range(94)} | HOMOGLYPHS | SUBSTITUTES | MERGED
-)
+_SPELLING = HOMOGLYPHS | SUBSTITUTES | MERGED
+
+
+class _Folding(dict):
+    """Translation table that works out the folded spelling of a character when it is first seen."""
+
+    def __missing__(self, code: int) -> str:
+        plain = unicodedata.normalize("NFKC", chr(code)).lower()
+        self[code] = "".join(_SPELLING.get(c, c) for c in plain if unicodedata.category(c) not in ("Mn", "Me", "Cf"))
+        return self[code]
+
+
+_FOLD = _Folding()
 _WORD = re.compile(r"[^\W_]+")
 PREFIX_CHARS = range(3, 13)
 
 
 def fold(text: str) -> str:
     """Words of ``text`` in folded spelling, each with one space before it and one after the last."""
-    return " " + " ".join(_WORD.findall(text.lower().translate(_FOLD))) + " "
+    return " " + " ".join(_WORD.findall(text.translate(_FOLD))) + " "
 
 
 class Lexicon:
@@ -125,6 +137,14 @@ def _frequencies(
     return {r["feature"]: (r["toxic"], r["other"]) for r in counts.collect()}
 
 
+def _likelihood_ratio(found: tuple[int, int], sizes: tuple[int, int]) -> float:
+    """Statistic (G) for a feature being equally frequent in two groups of texts; large when it is not."""
+    share = sum(found) / sum(sizes)
+    cells = [(n, size * share) for n, size in zip(found, sizes)]
+    cells += [(size - n, size * (1 - share)) for n, size in zip(found, sizes)]
+    return 2 * sum(n * math.log(n / expected) for n, expected in cells if n)
+
+
 def _beginnings(text: str) -> set[str]:
     words = set(fold(text).split())
     return {" " + w[:n] for w in words for n in PREFIX_CHARS if n <= len(w)}
@@ -159,13 +179,15 @@ def _distinct_texts(sample: DataFrame) -> DataFrame:
 
 def learn_lexicon(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-    per_label: int = 3000, least_share: float = 0.01, least_weight: float = 3.0,
+    per_label: int = 3000, least_share: float = 0.01, least_weight: float = 3.0, least_evidence: float = 20.0,
 ) -> Lexicon:
     """Fit a lexicon to about ``per_label`` toxic and as many other labelled documents.
 
     An entry is a word beginning that at least ``least_share`` of the toxic texts hold (three at
     least) and that is ``exp(least_weight)`` times as frequent there as elsewhere; copies of a
-    text count once.  A phrase of two words with a hit becomes an exception when three other
+    text count once.  The difference must have a likelihood ratio statistic of ``least_evidence``,
+    which chance alone gives to about one beginning in 100,000.  Of beginnings nested in one another
+    the one with most evidence is the entry, the longest in ties.  A phrase of two words with a hit becomes an exception when three other
     texts or more hold it and toxic ones do not hold it more often.  Without labelled documents
     the lexicon is empty.
     """
@@ -188,13 +210,14 @@ def learn_lexicon(
         return math.log((found[0] + 0.5) / (toxic + 1)) - math.log((found[1] + 0.5) / (other + 1))
 
     found = _frequencies(sample, _beginnings, F.col("toxic") >= max(3, math.ceil(least_share * toxic)))
-    telling = {entry: n for entry, n in found.items() if weight(n) >= least_weight}
-    # Of beginnings nested in one another, the longest one before the words part is the entry.
-    longer = {entry[:-1] for entry, n in telling.items() if n[0] >= 0.95 * telling.get(entry[:-1], (math.inf,))[0]}
+    evidence = {e: _likelihood_ratio(n, (toxic, other)) for e, n in found.items() if weight(n) >= least_weight}
     weights: dict[str, float] = {}
-    for entry in sorted(telling, key=len):
-        if entry not in longer and not any(entry[:n] in weights for n in range(2, len(entry))):
-            weights[entry] = weight(telling[entry])
+    extended: set[str] = set()
+    for entry in sorted(evidence, key=lambda e: (-evidence[e], -len(e), e)):
+        beginnings = {entry[:n] for n in range(2, len(entry) + 1)}
+        if evidence[entry] >= least_evidence and entry not in extended and not beginnings & weights.keys():
+            weights[entry] = weight(found[entry])
+            extended |= beginnings
     lexicon = Lexicon(weights)
     phrases = _frequencies(sample, _phrases(lexicon), F.col("other") >= 3)
     lexicon = Lexicon(weights, [phrase for phrase, n in phrases.items() if weight(n) <= 0])

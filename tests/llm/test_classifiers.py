@@ -100,6 +100,34 @@ def test_exception_phrases_do_not_count():
     assert lexicon.density("the trash can") == 0 < lexicon.density("trash talk")
 
 
+def test_decorated_spelling_is_folded():
+    assert toxicity.fold("Ｍ𝐨𝓇0\u200bn, m\u00adoro\u0336n") == " moron moron "
+    assert toxicity.fold("été") != toxicity.fold("ete")
+
+
+def test_hits_equal_those_of_a_plain_search():
+    """Every entry at every place, but for those that start inside an exception phrase."""
+    rng = random.Random(4)
+    for _ in range(300):
+        text = toxicity.fold("".join(rng.choices("ab  ", k=40)))
+        entries = {" " + "".join(rng.choices("ab", k=rng.randint(1, 3))): rng.random() for _ in range(3)}
+        phrases = {f" {x} {y} " for x, y in zip(rng.choices(["a", "b", "ab"], k=2), rng.choices(["a", "b", "ba"], k=2))}
+        covered = {i for p in phrases for at in range(len(text)) if text.startswith(p, at) for i in range(at, at + len(p) - 1)}
+        want = [(at, w) for at in range(len(text)) for e, w in entries.items() if text.startswith(e, at) and at not in covered]
+        assert sorted(toxicity.Lexicon(entries, sorted(phrases)).hits(text)) == sorted(want)
+
+
+def test_chance_words_of_few_labels_stay_out(spark):
+    """Random made-up words of 40 toxic and 200 other texts; one insult alone is telling."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("bcdfgkmpqrvwz", k=5)) for _ in range(6000)]
+    texts = [" ".join(rng.choices(words, k=40)) + " moron" * (i < 40) for i in range(240)]
+    docs = documents(spark, *texts)
+    labels = docs.selectExpr("doc_id", "int(doc_id < 40) toxic")
+    assert set(toxicity.learn_lexicon(docs, labels).weights) == {" moron"}
+    assert len(toxicity.learn_lexicon(docs, labels, least_evidence=0).weights) > 1
+
+
 def test_toxicity_of_odd_documents(spark):
     rows = toxicity.score_toxicity(odd_documents(spark), _lexicon(spark)).collect()
     assert len(rows) == 6 and {r["predicted"] for r in rows} == {0}
