@@ -6,9 +6,9 @@ the blacklist.  The report keeps, per passport, the hits at its earliest time (a
 
 Plan shape: the dimensions are filtered and joined first, and the flagged cards are written once,
 so that Spark knows their size and chooses how to join them with the transaction fact.  The fact
-is scanned once, with only ``card_num`` and ``trans_date``.  The first hits per passport are those
-of rank 1; Spark applies that limit within each task before the shuffle, so a passport that holds
-a large share of all transactions reaches its task with its earliest hits only.
+is scanned once, with only ``card_num`` and ``trans_date``.  A report needs each card's earliest
+transactions alone.  Those are of rank 1; Spark applies that limit within each task before the shuffle,
+so a card that holds a large share of all transactions reaches its task with its earliest ones only.
 """
 
 from __future__ import annotations
@@ -99,6 +99,15 @@ def first_events(hits: DataFrame, *keys: str, ts: str = "event_dt") -> DataFrame
     return known.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def _first_hits(transactions: DataFrame, flagged: DataFrame, report_ts: dt.datetime) -> DataFrame:
+    """First hits per rule (``event_type``) and passport on the ``flagged`` cards, with the run time.
+
+    Only each card's earliest transactions can be a passport's first hit, so only those meet the flagged cards.
+    """
+    rows = report_from_card_firsts(card_firsts(transactions), flagged)
+    return rows.withColumn("report_dt", F.lit(report_ts).cast("timestamp_ntz"))
+
+
 def report_rows(hits: DataFrame, report_ts: dt.datetime) -> DataFrame:
     """First hits per rule (``event_type``) and passport, with the run time."""
     return first_events(hits, "event_type", "passport").select(
@@ -114,8 +123,8 @@ def account_fraud_report(
     as_of: dt.date,
     report_ts: dt.datetime,
 ) -> DataFrame:
-    hits = account_hits(transactions, cards, accounts, clients, as_of)
-    return report_rows(hits.withColumn("event_type", F.lit(ACCOUNT_RULE)), report_ts)
+    flagged = cards_of_expired_accounts(cards, accounts, clients, as_of)
+    return _first_hits(transactions, flagged.withColumn("event_type", F.lit(ACCOUNT_RULE)), report_ts)
 
 
 def first_hit_time(

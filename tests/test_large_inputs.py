@@ -36,3 +36,9 @@ def _bank(spark):
 def test_two_city_rule_has_no_sliding_frame(large):
     plan = _plan(settled.two_city_uses(_bank(large)[0], empty_history(large)))
     assert "specifiedwindowframe" in plan and "-3600" not in plan
+
+
+def test_only_first_transactions_meet_the_flagged_cards(large):
+    # as a tree, so what feeds the join stands below it; without this limit a busy card is sorted whole
+    plan = _plan(fraud.account_fraud_report(*_bank(large), DAY, dt.datetime(2024, 3, 21)))
+    assert "WindowGroupLimit" in plan[plan.index("Join [card_num"):]
