@@ -108,13 +108,6 @@ def _first_hits(transactions: DataFrame, flagged: DataFrame, report_ts: dt.datet
     return rows.withColumn("report_dt", F.lit(report_ts).cast("timestamp_ntz"))
 
 
-def report_rows(hits: DataFrame, report_ts: dt.datetime) -> DataFrame:
-    """First hits per rule (``event_type``) and passport, with the run time."""
-    return first_events(hits, "event_type", "passport").select(
-        *HIT, "event_type", F.lit(report_ts).cast("timestamp_ntz").alias("report_dt")
-    )
-
-
 def account_fraud_report(
     transactions: DataFrame,
     cards: DataFrame,
@@ -245,8 +238,8 @@ def passport_fraud_report(
     report_ts: dt.datetime,
     include_open_ended: bool = False,
 ) -> DataFrame:
-    hits = passport_hits(transactions, cards, accounts, clients, blacklist, as_of, include_open_ended)
-    return report_rows(hits.withColumn("event_type", F.lit(PASSPORT_RULE)), report_ts)
+    flagged = cards_of_invalid_clients(cards, accounts, clients, blacklist, as_of, include_open_ended)
+    return _first_hits(transactions, flagged.withColumn("event_type", F.lit(PASSPORT_RULE)), report_ts)
 
 
 def flagged_cards(
@@ -282,8 +275,8 @@ def fraud_report(
 
     Each rule takes its own first hits, so one passport may appear under both labels.
     """
-    hits = rule_hits(transactions, cards, accounts, clients, blacklist, as_of)
-    return report_rows(hits, report_ts).withColumn("as_of", F.lit(as_of))
+    flagged = flagged_cards(cards, accounts, clients, blacklist, as_of)
+    return _first_hits(transactions, flagged, report_ts).withColumn("as_of", F.lit(as_of))
 
 
 def fraud_rule_overlap(
