@@ -42,3 +42,7 @@ def test_only_first_transactions_meet_the_flagged_cards(large):
     # as a tree, so what feeds the join stands below it; without this limit a busy card is sorted whole
     plan = _plan(fraud.account_fraud_report(*_bank(large), DAY, dt.datetime(2024, 3, 21)))
     assert "WindowGroupLimit" in plan[plan.index("Join [card_num"):]
+
+
+def test_settling_exchanges_the_rows_once(large):
+    assert _plan(settled.settled_transactions(_bank(large)[0].where("amt > 0"))).count("Exchange") <= 1
