@@ -66,7 +66,8 @@ def _hits(transactions: DataFrame, flagged_cards: DataFrame, *more: str) -> Data
     cards = materialize(
         flagged_cards.select("card_num", F.col("passport_num").alias("passport"), "fio", "phone", *more), "flagged_cards"
     )
-    return tx.join(cards, "card_num").select(*HIT, *more)
+    # Hashing the cards spares sorting the transactions, of which one card may hold a large share.
+    return tx.join(cards.hint("shuffle_hash"), "card_num").select(*HIT, *more)
 
 
 def account_hits(

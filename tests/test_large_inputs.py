@@ -46,3 +46,7 @@ def test_only_first_transactions_meet_the_flagged_cards(large):
 
 def test_settling_exchanges_the_rows_once(large):
     assert _plan(settled.settled_transactions(_bank(large)[0].where("amt > 0"))).count("Exchange") <= 1
+
+
+def test_hits_are_found_without_sorting(large):
+    assert "Sort" not in _plan(fraud.account_hits(*_bank(large), DAY))
