@@ -42,9 +42,9 @@ def repeated_values(df: DataFrame, col: str, extra: dict[str, F.Column] | None =
 
 def _unmatched(counts: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Rows of ``counts`` whose non-NULL ``col`` matches no parent value."""
-    p = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+    p = parent.select(F.col(parent_col).alias("_pk")).where(F.col("_pk").isNotNull())
     c = counts.where(F.col(col).isNotNull())
-    return c.join(p, c[col] == p["_pk"], "left_anti")
+    return c.join(p.hint("shuffle_hash"), c[col] == p["_pk"], "left_anti")  # no side needs sorting
 
 
 def unmatched_counts(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:

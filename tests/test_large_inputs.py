@@ -50,3 +50,8 @@ def test_settling_exchanges_the_rows_once(large):
 
 def test_hits_are_found_without_sorting(large):
     assert "Sort" not in _plan(fraud.account_hits(*_bank(large), DAY))
+
+
+def test_unmatched_values_are_found_without_sorting(large):
+    transactions, cards, *_ = _bank(large)
+    assert "Sort" not in _plan(checks.unmatched_counts(transactions, "card_num", cards, "card_num"))
