@@ -9,8 +9,8 @@ idempotent and a restart neither loses nor repeats input.
   a file of a later date has arrived (files land in date order), and ``drain`` applies
   what is left when the landing folder has been read to the end.
 * Account alerts: per card the earliest transaction time and the number of lines at that
-  time.  A micro-batch is reduced with partial aggregates before it meets the state, so
-  a hot card never reaches one task whole.
+  time.  Each micro-batch adds a table of its own and leaves the earlier ones as they are;
+  they are folded into one when the alerts are read.
 """
 
 from __future__ import annotations
@@ -122,10 +122,9 @@ class TerminalHistoryStream:
 class AccountAlertStream:
     """Keeps each passport's first transaction on a card of an expired account.
 
-    The state is one row per card: its earliest valid transaction time and how many lines
-    share it (``fraud.card_firsts``).  It does not depend on the cut-off date, so each
-    micro-batch is reduced on its own (partial aggregates) and folded into the previous
-    state; the alerts join the state with the flagged cards when they are read.
+    The state is one row per micro-batch and card: its earliest valid transaction time and how
+    many lines share it (``fraud.card_firsts``).  It does not depend on the cut-off date; the
+    alerts fold it and join it with the flagged cards when they are read.
     """
 
     def __init__(self, spark: SparkSession, cards: DataFrame, accounts: DataFrame, clients: DataFrame,
@@ -136,21 +135,17 @@ class AccountAlertStream:
         self.state_root = state_root
         self.log = f"{state_root}/_commits"
 
-    def _latest(self, before: int | None = None) -> DataFrame | None:
+    def _state(self) -> DataFrame | None:
+        """The tables of all committed micro-batches, folded into one row per card."""
         log = read_or_none(self.spark, self.log)
         if log is None:
             return None
-        if before is not None:
-            log = log.where(F.col("epoch") < before)
-        row = log.orderBy(F.col("epoch").desc()).first()
-        return self.spark.read.parquet(row["path"]) if row else None
+        paths = [row["path"] for row in log.select("path").distinct().collect()]
+        return fraud.fold_card_firsts(self.spark.read.parquet(*paths))
 
     def _batch(self, batch: DataFrame, epoch_id: int) -> None:
-        update = fraud.card_firsts(valid_transactions(batch))
-        prev = self._latest(before=epoch_id)
-        state = update if prev is None else fraud.combine_card_firsts(prev, update)
-        path = f"{self.state_root}/epoch={epoch_id:012d}"
-        state.write.mode("overwrite").parquet(path)
+        path = f"{self.state_root}/firsts_{epoch_id:012d}"
+        fraud.card_firsts(valid_transactions(batch)).write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([(epoch_id, path)], "epoch long, path string").coalesce(1).write.mode(
             "append"
         ).parquet(self.log)
@@ -160,7 +155,7 @@ class AccountAlertStream:
 
     def alerts(self) -> DataFrame:
         """Each passport's hits at its earliest time (all ties), as of the last committed batch."""
-        state = self._latest()
+        state = self._state()
         if state is None:
             return self.spark.createDataFrame(
                 [], "event_dt timestamp_ntz, passport string, fio string, phone string, event_type string"

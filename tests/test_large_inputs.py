@@ -38,6 +38,18 @@ def test_two_city_rule_has_no_sliding_frame(large):
     assert "specifiedwindowframe" in plan and "-3600" not in plan
 
 
+def test_stream_state_has_only_what_each_batch_brought(spark, tmp_dir):
+    _, *dimensions = _bank(spark)
+    job = AccountAlertStream(spark, *dimensions, DAY, tmp_dir + "/state")
+    os.makedirs(tmp_dir + "/landing")
+    for i in (1, 2):
+        with open(f"{tmp_dir}/landing/transactions_0{i}032024.txt", "w", encoding="utf-8") as file:
+            file.write(f"header\n{i};2024-03-0{i} 10:00:00;1,00;card{i};PAYMENT;SUCCESS;t1\n")
+        job.start(tmp_dir + "/landing", tmp_dir + "/checkpoint").awaitTermination()
+    paths = [r["path"] for r in spark.read.parquet(job.log).orderBy("epoch").collect()]
+    assert [[r["card_num"] for r in spark.read.parquet(p).collect()] for p in paths] == [["card1"], ["card2"]]
+
+
 def test_only_first_transactions_meet_the_flagged_cards(large):
     # as a tree, so what feeds the join stands below it; without this limit a busy card is sorted whole
     plan = _plan(fraud.account_fraud_report(*_bank(large), DAY, dt.datetime(2024, 3, 21)))
