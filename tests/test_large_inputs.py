@@ -8,9 +8,11 @@ import os
 import pytest
 
 from cardwatch import schemas
-from cardwatch.operators import checks, fraud, settled
+from cardwatch.operators import arrivals, checks, fraud, settled
 from cardwatch.operators.history import empty_history
-from cardwatch.streaming.stateful import AccountAlertStream
+from cardwatch.plans.statements import BUCKETS, StatementTable
+from cardwatch.sources.feeds import valid_transactions
+from cardwatch.streaming.stateful import AccountAlertStream, TerminalHistoryStream
 
 DAY = dt.date(2024, 3, 20)
 
@@ -67,3 +69,20 @@ def test_hits_are_found_without_sorting(large):
 def test_unmatched_values_are_found_without_sorting(large):
     transactions, cards, *_ = _bank(large)
     assert "Sort" not in _plan(checks.unmatched_counts(transactions, "card_num", cards, "card_num"))
+
+
+def test_statements_have_one_file_a_bucket(spark):
+    lines = spark.range(2000).selectExpr(
+        "CAST(id AS string) AS card_num", "'a' AS account_num", "DATE'2024-03-01' AS month", "1L AS line_no",
+        "TIMESTAMP_NTZ'2024-03-01 10:00:00' AS trans_date", "'t' AS trans_id", "'PAYMENT' AS oper_type",
+        "CAST(1 AS decimal(10,2)) AS amt", "'Omsk' AS terminal_city", "CAST(1 AS decimal(20,2)) AS running_total",
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many tasks as a large table has
+    try:
+        table = StatementTable(spark, "statements_files_test")
+        table.write(lines)
+        assert len(table.read().inputFiles()) == BUCKETS
+        table.write(lines)
+        assert len(table.read().inputFiles()) == BUCKETS
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
