@@ -52,24 +52,23 @@ class TerminalHistoryStream:
         self.spark = spark
         self.table = VersionedTable(spark, history_root)
         self.pending = f"{work_root}/pending"
+        self.dates = f"{work_root}/dates"
         self.outcomes = f"{work_root}/outcomes"
         self.null_safe = null_safe
 
     def _apply_ready(self, through: dt.date | None) -> None:
-        pend = read_or_none(self.spark, self.pending)
-        if pend is None:
+        dates = read_or_none(self.spark, self.dates)
+        if dates is None:
             return
         done = read_or_none(self.spark, self.outcomes)
-        dates = pend.select("snapshot_date").distinct()
+        dates = dates.distinct()
         if done is not None:
             dates = dates.join(done.select("snapshot_date"), "snapshot_date", "left_anti")
         if through is not None:
             dates = dates.where(F.col("snapshot_date") < F.lit(through))
         for row in dates.orderBy("snapshot_date").collect():
             day = row["snapshot_date"]
-            rows = pend.where(F.col("snapshot_date") == F.lit(day)).select(
-                "terminal_id", *schemas.TERMINAL_ATTRS
-            )
+            rows = self.spark.read.parquet(f"{self.pending}/snapshot_date={day}").select("terminal_id", *schemas.TERMINAL_ATTRS)
             status = OUTCOME[apply_snapshot(self.table, rows, day, null_safe=self.null_safe)]
             if status == OUTCOME[SKIPPED] and self.table.latest()[0] == midnight(day):
                 status = OUTCOME[APPLIED]  # a run that stopped right after the merge left no note of it
@@ -92,14 +91,20 @@ class TerminalHistoryStream:
             F.lit(epoch_id).alias("epoch"),
         ).where(F.col("snapshot_date").isNotNull())
         write_partitions(rows, self.pending, ["snapshot_date", "epoch"])
-        arrived = rows.select("snapshot_date").distinct()
-        late = arrived.join(self.report().select("snapshot_date"), "snapshot_date", "left_semi").distinct().collect()
+        arrived = {row[0] for row in rows.select("snapshot_date").distinct().collect()}
+        late = self.report().where(F.col("snapshot_date").isin(list(arrived))).select("snapshot_date").distinct().collect()
         if late:
             self._note([(row["snapshot_date"], LATE) for row in late])
-        latest = read_or_none(self.spark, self.pending)
-        top = latest.agg(F.max("snapshot_date")).first()[0] if latest is not None else None
-        if top is not None:
-            self._apply_ready(through=top)
+        # The dates are kept apart, so that a batch need not list the files of all batches before it.
+        noted = read_or_none(self.spark, self.dates)
+        known = set() if noted is None else {row[0] for row in noted.distinct().collect()}
+        if noted is None and (pending := read_or_none(self.spark, self.pending)) is not None:
+            arrived = {row[0] for row in pending.select("snapshot_date").distinct().collect()}
+        if arrived - known:
+            new = [(day,) for day in sorted(arrived - known)]
+            self.spark.createDataFrame(new, "snapshot_date date").coalesce(1).write.mode("append").parquet(self.dates)
+        if arrived | known:
+            self._apply_ready(through=max(arrived | known))
 
     def start(
         self, landing: str, checkpoint: str, once: bool = True, max_files: int | None = None, archive: str | None = None

@@ -86,3 +86,19 @@ def test_statements_have_one_file_a_bucket(spark):
         assert len(table.read().inputFiles()) == BUCKETS
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_terminal_stream_leaves_applied_snapshots_alone(spark, tmp_dir):
+    job = TerminalHistoryStream(spark, tmp_dir + "/history", tmp_dir + "/work")
+
+    def land(day):
+        row = (f"terminals_{day:02d}032024.xlsx", "T1", "ATM", "Omsk", f"Street {day}")
+        job._batch(spark.createDataFrame([row], ["source_file", *schemas.TERMINAL_LINE]), day)
+
+    land(1)
+    land(2)
+    with open(f"{job.pending}/snapshot_date=2024-03-01/epoch=1/part-damaged.parquet", "w") as f:
+        f.write("made up for the test: whoever reads this folder again fails")
+    land(3)
+    job.drain()
+    assert job.history().count() == 3
