@@ -336,6 +336,20 @@ def fold_card_firsts(parts: DataFrame) -> DataFrame:
     return best.select("card_num", F.col("m.first_dt").alias("first_dt"), F.col("m.n").alias("n"))
 
 
+def standing_card_firsts(parts: DataFrame) -> DataFrame:
+    """What ``fold_card_firsts`` gives for the batches up to each date, for all dates at once.
+
+    ``parts`` has one row per card and ``batch_date``.  A result row holds from its ``batch_date`` until the day
+    before ``until``, or for good where that is NULL.  Batches that change nothing for a card give no row.
+    """
+    so_far = Window.partitionBy("card_num").orderBy("batch_date")
+    same_time = Window.partitionBy("card_num", "first_dt").orderBy("batch_date")
+    changes = parts.withColumn("earliest", F.min("first_dt").over(so_far)).where(F.col("first_dt") == F.col("earliest"))
+    return changes.select(
+        "card_num", "first_dt", F.sum("n").over(same_time).alias("n"), "batch_date", F.lead("batch_date").over(so_far).alias("until")
+    )
+
+
 def combine_card_firsts(older: DataFrame, newer: DataFrame) -> DataFrame:
     """Fold two per-card tables into one."""
     return fold_card_firsts(older.select("card_num", "first_dt", "n").unionByName(newer.select("card_num", "first_dt", "n")))

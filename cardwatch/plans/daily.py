@@ -31,6 +31,7 @@ from cardwatch.functions import batch_date_of
 from cardwatch.operators import fraud
 from cardwatch.plans.history import SKIPPED, UNREADABLE, apply_snapshot, load_history
 from cardwatch.plans.store import VersionedTable, read_or_none, refresh_dimension, replace_partitions
+from cardwatch.session import materialize
 from cardwatch.sources.feeds import rejected_transactions, route_feeds, valid_transactions
 
 
@@ -164,11 +165,18 @@ def load_feeds(inputs, wh: Warehouse, days: F.Column, dates: Sequence[dt.date])
     replace_partitions(fraud.card_firsts(loaded, "batch_date"), wh.card_firsts, "batch_date", dates)
 
 
-def report_for(wh: Warehouse, as_of: dt.date, report_ts: dt.datetime) -> DataFrame:
-    """Both rules over every loaded batch up to ``as_of``, from the batches' first times per card."""
+def report_for(wh: Warehouse, as_of: dt.date, report_ts: dt.datetime, standing: DataFrame | None = None) -> DataFrame:
+    """Both rules over every loaded batch up to ``as_of``, from the batches' first times per card.
+
+    ``standing`` has those times folded for every date already (``fraud.standing_card_firsts``).
+    """
     up_to = F.col("batch_date") <= F.lit(as_of)
+    if standing is None:
+        firsts = fraud.fold_card_firsts(wh.read(wh.card_firsts, CARD_FIRSTS).where(up_to))
+    else:
+        firsts = standing.where(up_to & (F.col("until").isNull() | (F.col("until") > F.lit(as_of)))).select("card_num", "first_dt", "n")
     return fraud.fraud_report_from_card_firsts(
-        fraud.fold_card_firsts(wh.read(wh.card_firsts, CARD_FIRSTS).where(up_to)),
+        firsts,
         wh.cards.read_latest(),
         wh.accounts.read_latest(),
         wh.clients.read_latest(),
@@ -220,9 +228,9 @@ def merge_terminals(inputs, wh: Warehouse, day: dt.date) -> str:
     )
 
 
-def _finish_day(inputs, wh: Warehouse, day: dt.date, report_ts: dt.datetime) -> None:
+def _finish_day(inputs, wh: Warehouse, day: dt.date, report_ts: dt.datetime, standing: DataFrame | None = None) -> None:
     merge_terminals(inputs, wh, day)
-    write_report(report_for(wh, day, report_ts), wh, day)
+    write_report(report_for(wh, day, report_ts, standing), wh, day)
     _mark_done(wh, day)
 
 
@@ -277,6 +285,9 @@ def backfill(
         load_feeds(inputs, wh, dated.isin(days) if done else (dated <= F.lit(end)) | dated.isNull(), days)
         if not done:
             _load_earlier_terminals(inputs, wh, start)
+        # Folded once for all days: a fold for each would read the batches of all days before it again.
+        batches = wh.read(wh.card_firsts, CARD_FIRSTS).where(F.col("batch_date") <= F.lit(end))
+        standing = materialize(fraud.standing_card_firsts(batches), "standing_firsts")
     for day in days:
-        _finish_day(inputs, wh, day, dt.datetime(day.year, day.month, day.day, report_hour))
+        _finish_day(inputs, wh, day, dt.datetime(day.year, day.month, day.day, report_hour), standing)
     return wh.read(wh.report, REPORT)

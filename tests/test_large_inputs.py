@@ -102,3 +102,13 @@ def test_terminal_stream_leaves_applied_snapshots_alone(spark, tmp_dir):
     land(3)
     job.drain()
     assert job.history().count() == 3
+
+
+def test_first_times_stand_as_folded_for_each_date(spark):
+    rows = [(f"c{i % 7}", dt.datetime(2024, 3, 1 + i * 5 % 4), 1 + i % 3, dt.date(2024, 3, 1 + i // 7)) for i in range(42) if i % 5]
+    parts = spark.createDataFrame(rows, "card_num string, first_dt timestamp_ntz, n long, batch_date date")
+    standing = fraud.standing_card_firsts(parts).cache()
+    for day in sorted({r[3] for r in rows}):
+        want = fraud.fold_card_firsts(parts.where(parts.batch_date <= day)).collect()
+        got = standing.where((standing.batch_date <= day) & (standing.until.isNull() | (standing.until > day)))
+        assert sorted(got.select("card_num", "first_dt", "n").collect()) == sorted(want)
