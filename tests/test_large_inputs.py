@@ -112,3 +112,12 @@ def test_first_times_stand_as_folded_for_each_date(spark):
         want = fraud.fold_card_firsts(parts.where(parts.batch_date <= day)).collect()
         got = standing.where((standing.batch_date <= day) & (standing.until.isNull() | (standing.until > day)))
         assert sorted(got.select("card_num", "first_dt", "n").collect()) == sorted(want)
+
+
+def _lines(spark):
+    return spark.createDataFrame([], "source_file string, " + ", ".join(f"{c} string" for c in schemas.TRANSACTION_LINE.names))
+
+
+def test_lines_are_parsed_once(large):
+    plan = valid_transactions(_lines(large))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp_ntz") == 1 and plan.count("as decimal(10,2)") == 1
