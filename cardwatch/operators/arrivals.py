@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardwatch.functions import batch_date_of
 from cardwatch.schemas import FEED_TRANSACTIONS
 from cardwatch.session import materialize
 from cardwatch.sources.feeds import parse_lines, route_feeds
@@ -26,15 +27,22 @@ def late_transactions(raw: DataFrame) -> DataFrame:
 
 
 def transaction_file_summary(raw: DataFrame) -> DataFrame:
-    """Per transaction file: lines read, accepted, rejected and distinct transaction ids."""
-    p = parse_lines(raw)
+    """Per transaction file: lines read, accepted, rejected and distinct transaction ids.
+
+    Hardly any id repeats, so lines are dealt out by id before they are grouped.  Grouping them where they
+    are read would hold nearly every line of a split in memory and save nothing.
+    """
     valid = F.col("ts").isNotNull() & F.col("amount").isNotNull()
-    return p.groupBy("source_file", "batch_date").agg(
+    lines = parse_lines(raw).select("source_file", "trans_id", valid.alias("valid")).repartition("source_file", "trans_id")
+    per_file = lines.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_if(valid).alias("valid_count"),
-        F.count_if(~valid).alias("rejected_count"),
+        F.count_if("valid").alias("valid_count"),
+        F.count_if(~F.col("valid")).alias("rejected_count"),
         F.count_distinct("trans_id").alias("distinct_ids"),
     )
+    return per_file.select(
+        "source_file", batch_date_of("source_file").alias("batch_date"), "row_count", "valid_count", "rejected_count", "distinct_ids"
+    )
 
 
 def late_landed_files(listing: DataFrame) -> DataFrame:

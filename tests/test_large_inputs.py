@@ -121,3 +121,8 @@ def _lines(spark):
 def test_lines_are_parsed_once(large):
     plan = valid_transactions(_lines(large))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("as timestamp_ntz") == 1 and plan.count("as decimal(10,2)") == 1
+
+
+def test_file_summary_groups_after_dealing_out(large):
+    plan = _plan(arrivals.transaction_file_summary(_lines(large)))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]  # the last one is the lowest
