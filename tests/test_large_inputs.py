@@ -126,3 +126,13 @@ def test_lines_are_parsed_once(large):
 def test_file_summary_groups_after_dealing_out(large):
     plan = _plan(arrivals.transaction_file_summary(_lines(large)))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]  # the last one is the lowest
+
+
+def test_exposure_does_not_sort_for_its_join(large):
+    blacklist = large.createDataFrame([], schemas.BLACKLIST)
+    assert "SortMergeJoin" not in _plan(settled.fraud_exposure(*_bank(large), blacklist, DAY))
+
+
+
+def test_settling_does_not_group_rows_after_ordering_them(large):
+    assert "Aggregate" not in _plan(settled.settled_transactions(_bank(large)[0]))
