@@ -38,12 +38,11 @@ def common_fraud_terminals(transactions: DataFrame, flagged_cards: DataFrame) ->
 
     How often a card was used does not matter.  Rows without a card or terminal are left out.
     """
-    uses = materialize(
-        transactions.where(F.col("card_num").isNotNull() & F.col("terminal").isNotNull()).select("terminal", "card_num").distinct(),
-        "terminal_cards",
-    )
+    known = transactions.where(F.col("card_num").isNotNull() & F.col("terminal").isNotNull()).select("terminal", "card_num")
     marks = flagged_cards.select("card_num").distinct().withColumn("flagged", F.lit(1))
-    marked = uses.join(marks, "card_num", "left")
+    # Dealt out by card once, uses are made distinct and marked where they are; both counts then need partial sums only.
+    uses = known.repartition("card_num").distinct()
+    marked = materialize(uses.join(marks.hint("shuffle_hash"), "card_num", "left"), "terminal_cards")
     cards = marked.groupBy("card_num").agg(F.max("flagged").alias("flagged"))
     population, flagged = cards.agg(F.count(F.lit(1)), F.count("flagged")).first()
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from cardwatch import schemas
-from cardwatch.operators import arrivals, checks, fraud, settled
+from cardwatch.operators import arrivals, checks, compromise, fraud, settled
 from cardwatch.operators.history import empty_history
 from cardwatch.plans.statements import BUCKETS, StatementTable
 from cardwatch.sources.feeds import valid_transactions
@@ -136,3 +136,9 @@ def test_exposure_does_not_sort_for_its_join(large):
 
 def test_settling_does_not_group_rows_after_ordering_them(large):
     assert "Aggregate" not in _plan(settled.settled_transactions(_bank(large)[0]))
+
+
+
+def test_terminals_are_counted_without_moving_uses_again(large):
+    transactions, cards, *_ = _bank(large)
+    assert "Join" not in _plan(compromise.common_fraud_terminals(transactions, cards))
