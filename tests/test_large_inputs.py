@@ -8,7 +8,7 @@ import os
 import pytest
 
 from cardwatch import schemas
-from cardwatch.operators import arrivals, checks, compromise, fraud, settled
+from cardwatch.operators import arrivals, checks, compromise, fraud, settled, spending
 from cardwatch.operators.history import empty_history
 from cardwatch.plans.statements import BUCKETS, StatementTable
 from cardwatch.sources.feeds import valid_transactions
@@ -142,3 +142,15 @@ def test_settling_does_not_group_rows_after_ordering_them(large):
 def test_terminals_are_counted_without_moving_uses_again(large):
     transactions, cards, *_ = _bank(large)
     assert "Join" not in _plan(compromise.common_fraud_terminals(transactions, cards))
+
+
+
+def test_spending_steps_move_once_for_baselines_and_sums(large, monkeypatch):
+    plans, write = [], spending.materialize
+    monkeypatch.setattr(spending, "materialize", lambda df, name: plans.append(_plan(df)) or write(df, name))
+    large.conf.set("spark.sql.adaptive.enabled", "false")  # else plans name shared exchanges only once they have run
+    try:
+        spending.spending_changes(_bank(large)[0], DAY)
+    finally:
+        large.conf.unset("spark.sql.adaptive.enabled")
+    assert "ReusedExchange" in plans[0]
