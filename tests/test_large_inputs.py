@@ -8,6 +8,7 @@ import os
 import pytest
 
 from cardwatch import schemas
+from cardwatch.functions import batch_date_of
 from cardwatch.operators import arrivals, checks, compromise, fraud, settled, spending
 from cardwatch.operators.history import empty_history
 from cardwatch.plans.statements import BUCKETS, StatementTable
@@ -133,18 +134,15 @@ def test_exposure_does_not_sort_for_its_join(large):
     assert "SortMergeJoin" not in _plan(settled.fraud_exposure(*_bank(large), blacklist, DAY))
 
 
-
 def test_settling_does_not_group_rows_after_ordering_them(large):
     assert "Aggregate" not in _plan(settled.settled_transactions(_bank(large)[0]))
 
 
-
 def test_terminals_are_counted_without_moving_uses_again(large):
     transactions, cards, *_ = _bank(large)
     assert "Join" not in _plan(compromise.common_fraud_terminals(transactions, cards))
 
 
-
 def test_spending_steps_move_once_for_baselines_and_sums(large, monkeypatch):
     plans, write = [], spending.materialize
     monkeypatch.setattr(spending, "materialize", lambda df, name: plans.append(_plan(df)) or write(df, name))
@@ -154,3 +152,8 @@ def test_spending_steps_move_once_for_baselines_and_sums(large, monkeypatch):
     finally:
         large.conf.unset("spark.sql.adaptive.enabled")
     assert "ReusedExchange" in plans[0]
+
+
+def test_file_dates_are_searched_for_once(large):
+    plan = _lines(large).select(batch_date_of("source_file").alias("day"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") == 1
