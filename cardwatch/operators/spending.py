@@ -3,7 +3,7 @@
 A card's sum starts at 0, grows with amounts above its baseline, shrinks with those below and never goes
 under 0; once it exceeds a limit, spending has changed.  Such a sum equals the plain running total less
 the smallest total so far.  Totals and minima can be put together from parts, so each card's steps are
-summed up day by day and the days then chained.  No task holds more than a card's day.
+summed up day by day and the days then chained.  No window holds more than a card's day.
 """
 
 from __future__ import annotations
